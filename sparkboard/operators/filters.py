@@ -14,9 +14,10 @@ Semantics follow the column's logical type:
 A filter naming no column or with an empty value is *skipped*. A filter the
 column type cannot serve (``contains`` on a number, ``in`` on a date) or
 whose literal does not parse is *ignored*: it selects every row and is
-reported. Literals are parsed with the same Column parsers as the data and
-wrapped in ``lit``; Catalyst folds them to constants, so a date bound on a
-stored timestamp still reaches the Parquet scan.
+reported. Literals are parsed with the same Column parsers as the data, in
+one small Spark job for all literals of a plan (``parse_literals``); the
+predicates then compare against plain typed literals, so a date bound on a
+stored timestamp reaches the Parquet scan.
 """
 
 from __future__ import annotations
@@ -36,6 +37,37 @@ from sparkboard.specs import COMPARISONS, DateRange, Filter
 APPLIED, SKIPPED, IGNORED = "applied", "skipped", "ignored"
 
 
+@dataclass(frozen=True)
+class Literals:
+    """Parsed values of filter literals: numbers (format guessed) and date-times."""
+
+    numbers: dict[str, float | None]
+    dates: dict[tuple[str, bool], object]
+    clocks: dict[str, bool]
+
+
+def parse_literals(spark: SparkSession, numbers=(), dates=()) -> Literals:
+    """Parses literal texts with the column parsers, all in one small job.
+
+    ``dates`` holds (text, dayfirst) pairs.
+    """
+    rows = [(str(t), None) for t in numbers] + [(str(t), bool(d)) for t, d in dates]
+    if not rows:
+        return Literals({}, {}, {})
+    df = spark.createDataFrame(rows, "text string, dayfirst boolean")
+    parsed = df.select("text", "dayfirst", parse_number_guessed(F.col("text")).alias("number"),
+                       parse_timestamp(F.col("text"), F.coalesce(F.col("dayfirst"), F.lit(True))).alias("ts"),
+                       has_clock_time(F.col("text")).alias("clock")).collect()
+    out = Literals({}, {}, {})
+    for r in parsed:
+        if r["dayfirst"] is None:
+            out.numbers[r["text"]] = r["number"]
+        else:
+            out.dates[(r["text"], r["dayfirst"])] = r["ts"]
+            out.clocks[r["text"]] = bool(r["clock"])
+    return out
+
+
 @dataclass(frozen=True)
 class ResolvedFilter:
     """A filter bound to a dataset column, with its outcome."""
@@ -48,8 +80,11 @@ class ResolvedFilter:
     status: str
     reason: str
     predicate: Column | None = None
-    literal_ok: Column | None = None
-    literal: Column | None = None
+
+
+def ntz_literal(moment) -> Column:
+    """A ``timestamp_ntz`` literal, built from text so no time zone applies."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def compare(value: Column, operator: str, literal: Column) -> Column:
@@ -63,69 +98,84 @@ def compare(value: Column, operator: str, literal: Column) -> Column:
     }[operator]
 
 
-def _when_usable(usable: Column, predicate: Column) -> Column:
-    """The predicate when the literal parsed, else a filter that keeps all rows."""
-    return F.when(usable, predicate).otherwise(F.lit(True))
-
-
 def _is_blank(value) -> bool:
     return value is None or str(value).strip(SPACE_SEPARATORS + "\t\r\n") == ""
 
 
-def resolve_filter(ds: Dataset, flt: Filter, index: int = 0, dayfirst: bool = True) -> ResolvedFilter:
+def _items(flt: Filter) -> list:
+    return [v for v in flt.items() if v is not None]
+
+
+def literal_texts(ds: Dataset, filters=(), date_range: DateRange | None = None,
+                  dayfirst: bool = True) -> tuple[list[str], list[tuple[str, bool]]]:
+    """The number and date literal texts a plan over ``ds`` needs parsed."""
+    numbers: list[str] = []
+    dates: list[tuple[str, bool]] = []
+    for flt in filters:
+        column = ds.resolve(flt.column)
+        if column is None:
+            continue
+        if ds.kind(column) == "number":
+            numbers.extend(str(v) for v in _items(flt))
+        elif ds.kind(column) == "date":
+            dates.extend((str(v), dayfirst) for v in _items(flt)[:1])
+    if date_range is not None and date_range.is_on():
+        for bound in (date_range.start, date_range.end):
+            if str(bound or "").strip():
+                dates.append((str(bound).strip(), dayfirst))
+    return numbers, dates
+
+
+def resolve_filter(ds: Dataset, flt: Filter, literals: Literals, index: int = 0,
+                   dayfirst: bool = True) -> ResolvedFilter:
     """Binds one filter to ``ds`` and builds its predicate."""
     op = flt.normalized_operator()
     column = ds.resolve(flt.column)
-    items = [v for v in flt.items() if v is not None]
+    items = _items(flt)
     if column is None:
         return ResolvedFilter(index, flt, None, None, op, SKIPPED, "unknown column")
-    if not items or all(str(v) == "" for v in items):
-        return ResolvedFilter(index, flt, column, ds.kind(column), op, SKIPPED, "empty value")
     kind = ds.kind(column)
+    if not items or all(str(v) == "" for v in items):
+        return ResolvedFilter(index, flt, column, kind, op, SKIPPED, "empty value")
+
+    def outcome(predicate, reason=""):
+        return ResolvedFilter(index, flt, column, kind, op, APPLIED, reason, predicate)
+
+    def ignored(reason):
+        return ResolvedFilter(index, flt, column, kind, op, IGNORED, reason)
 
     if kind == "number":
+        parsed = [literals.numbers.get(str(v)) for v in items]
+        usable = [p for p in parsed if p is not None]
+        if op not in COMPARISONS + ("in",):
+            return ignored(f"operator {op} does not apply to numbers")
+        if not usable:
+            return ignored("literal does not parse")
         value = ds.num(column)
-        parsed = [parse_number_guessed(F.lit(str(v))) for v in items]
         if op == "in":
-            choices = F.array_compact(F.array(*parsed))
-            usable = F.size(choices) > 0
-            predicate = _when_usable(usable, F.array_contains(choices, value))
-            return ResolvedFilter(index, flt, column, kind, op, APPLIED, "", predicate, usable, choices)
-        if op not in COMPARISONS:
-            return ResolvedFilter(index, flt, column, kind, op, IGNORED,
-                                  f"operator {op} does not apply to numbers")
-        literal = F.coalesce(*parsed)
-        usable = literal.isNotNull()
-        predicate = _when_usable(usable, compare(value, op, literal))
-        return ResolvedFilter(index, flt, column, kind, op, APPLIED, "", predicate, usable, literal)
+            return outcome(value.isin(*[F.lit(float(p)) for p in usable]))
+        return outcome(compare(value, op, F.lit(float(usable[0]))))
 
     if kind == "date":
         if op not in COMPARISONS:
-            return ResolvedFilter(index, flt, column, kind, op, IGNORED,
-                                  f"operator {op} does not apply to dates")
-        literal = parse_timestamp(F.lit(str(items[0])), dayfirst)
-        usable = literal.isNotNull()
-        predicate = _when_usable(usable, compare(ds.ts(column), op, literal))
-        return ResolvedFilter(index, flt, column, kind, op, APPLIED, "", predicate, usable, literal)
+            return ignored(f"operator {op} does not apply to dates")
+        moment = literals.dates.get((str(items[0]), dayfirst))
+        if moment is None:
+            return ignored("literal does not parse")
+        return outcome(compare(ds.ts(column), op, ntz_literal(moment)))
 
     words = [str(v) for v in items if not _is_blank(v)]
     if not words:
-        return ResolvedFilter(index, flt, column, kind, op, IGNORED, "only blank items")
+        return ignored("only blank items")
     key = ds.key(column)
     keys = [match_key(F.lit(w)) for w in words]
-    reason = ""
     if op == "neq":
-        predicate = key != keys[0]
-    elif op == "contains":
-        predicate = key.contains(keys[0])
-    elif op == "in":
-        predicate = key.isin(*keys)
-    else:
-        if op != "eq":
-            reason = f"operator {op} acts as eq on text"
-        predicate = key == keys[0]
-    return ResolvedFilter(index, flt, column, kind, op, APPLIED, reason, predicate,
-                          F.lit(True), keys[0])
+        return outcome(key != keys[0])
+    if op == "contains":
+        return outcome(key.contains(keys[0]))
+    if op == "in":
+        return outcome(key.isin(*keys))
+    return outcome(key == keys[0], "" if op == "eq" else f"operator {op} acts as eq on text")
 
 
 @dataclass(frozen=True)
@@ -134,13 +184,12 @@ class ResolvedRange:
     status: str
     reason: str
     predicate: Column | None = None
-    start_ok: Column | None = None
-    end_ok: Column | None = None
-    start: Column | None = None
-    end: Column | None = None
+    start: object = None
+    end: object = None
 
 
-def resolve_date_range(ds: Dataset, rng: DateRange | None, dayfirst: bool = True) -> ResolvedRange:
+def resolve_date_range(ds: Dataset, rng: DateRange | None, literals: Literals,
+                       dayfirst: bool = True) -> ResolvedRange:
     """Inclusive range; a date-only end means before the next midnight.
 
     An unknown or non-date column falls back to the first date column. A
@@ -156,21 +205,27 @@ def resolve_date_range(ds: Dataset, rng: DateRange | None, dayfirst: bool = True
         return ResolvedRange(None, IGNORED, "no date column")
     value = ds.ts(column)
     parts: list[Column] = []
+    problems: list[str] = []
     start_text = str(rng.start or "").strip()
     end_text = str(rng.end or "").strip()
-    start = end = start_ok = end_ok = None
-    if start_text:
-        start = parse_timestamp(F.lit(start_text), dayfirst)
-        start_ok = start.isNotNull()
-        parts.append(_when_usable(start_ok, value >= start))
-    if end_text:
-        end = parse_timestamp(F.lit(end_text), dayfirst)
-        end_ok = end.isNotNull()
-        date_only = ~has_clock_time(F.lit(end_text))
-        bound = F.when(date_only, value < end + F.expr("INTERVAL 1 DAY")).otherwise(value <= end)
-        parts.append(_when_usable(end_ok, bound))
-    predicate = reduce(lambda a, b: a & b, parts) if parts else F.lit(True)
-    return ResolvedRange(column, APPLIED, "", predicate, start_ok, end_ok, start, end)
+    start = literals.dates.get((start_text, dayfirst)) if start_text else None
+    end = literals.dates.get((end_text, dayfirst)) if end_text else None
+    if start is not None:
+        parts.append(value >= ntz_literal(start))
+    elif start_text:
+        problems.append("start does not parse")
+    if end is not None:
+        bound = ntz_literal(end)
+        if literals.clocks.get(end_text, False):
+            parts.append(value <= bound)
+        else:
+            parts.append(value < bound + F.expr("INTERVAL 1 DAY"))
+    elif end_text:
+        problems.append("end does not parse")
+    if not parts:
+        return ResolvedRange(column, IGNORED, "; ".join(problems))
+    predicate = reduce(lambda a, b: a & b, parts)
+    return ResolvedRange(column, APPLIED, "; ".join(problems), predicate, start, end)
 
 
 @dataclass(frozen=True)
@@ -186,10 +241,16 @@ class FilterPlan:
 
 
 def plan_filters(ds: Dataset, filters=(), date_range: DateRange | None = None,
-                 dayfirst: bool = True) -> FilterPlan:
-    """ANDs all usable filters and the date range. There is no OR or NOT."""
-    resolved = tuple(resolve_filter(ds, f, i, dayfirst) for i, f in enumerate(filters))
-    rng = resolve_date_range(ds, date_range, dayfirst)
+                 dayfirst: bool = True, literals: Literals | None = None) -> FilterPlan:
+    """ANDs all usable filters and the date range. There is no OR or NOT.
+
+    Without ``literals``, the plan's own literals are parsed first.
+    """
+    if literals is None:
+        numbers, dates = literal_texts(ds, filters, date_range, dayfirst)
+        literals = parse_literals(ds.df.sparkSession, numbers, dates)
+    resolved = tuple(resolve_filter(ds, f, literals, i, dayfirst) for i, f in enumerate(filters))
+    rng = resolve_date_range(ds, date_range, literals, dayfirst)
     parts = [r.predicate for r in resolved if r.predicate is not None]
     if rng.predicate is not None:
         parts.append(rng.predicate)
@@ -202,38 +263,18 @@ def filter_dataset(ds: Dataset, filters=(), date_range: DateRange | None = None,
     return ds.with_df(plan_filters(ds, filters, date_range, dayfirst).apply(ds.df))
 
 
+REPORT_COLUMNS = ("filter_index", "column_requested", "column_resolved", "logical_type", "operator",
+                  "status", "reason")
 REPORT_SCHEMA = ("filter_index int, column_requested string, column_resolved string, "
                  "logical_type string, operator string, status string, reason string")
 
 
-def report_rows(plan: FilterPlan) -> list[tuple[int, str | None, Column]]:
-    """Per filter: index, requested column and a struct Column with its outcome.
-
-    The struct is made of constants; the literal parse decides between
-    ``applied`` and ``ignored``.
-    """
-    rows = []
-    for r in plan.filters:
-        usable = r.literal_ok if r.literal_ok is not None else F.lit(True)
-        status = F.when(F.lit(r.status) != F.lit(APPLIED), F.lit(r.status)).when(
-            usable, F.lit(APPLIED)).otherwise(F.lit(IGNORED))
-        reason = F.when(F.lit(r.status) != F.lit(APPLIED), F.lit(r.reason)).when(
-            usable, F.lit(r.reason)).otherwise(F.lit("literal does not parse"))
-        rows.append(F.struct(
-            F.lit(r.index).cast("int").alias("filter_index"),
-            F.lit(None if r.spec.column is None else str(r.spec.column)).cast("string").alias("column_requested"),
-            F.lit(r.column).cast("string").alias("column_resolved"),
-            F.lit(r.kind).cast("string").alias("logical_type"),
-            F.lit(r.operator).alias("operator"),
-            status.alias("status"),
-            reason.alias("reason"),
-        ))
-    return rows
+def report_rows(plan: FilterPlan) -> list[tuple]:
+    """Per filter: index, requested column, resolved column, type, operator, status, reason."""
+    return [(r.index, None if r.spec.column is None else str(r.spec.column), r.column, r.kind,
+             r.operator, r.status, r.reason) for r in plan.filters]
 
 
 def filter_report(spark: SparkSession, plan: FilterPlan) -> DataFrame:
     """What happened to each filter: applied, skipped or ignored, and why."""
-    rows = report_rows(plan)
-    if not rows:
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    return spark.range(1).select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+    return spark.createDataFrame(report_rows(plan), REPORT_SCHEMA)

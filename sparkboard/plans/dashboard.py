@@ -130,10 +130,18 @@ def _case(series: list[_Series], pick) -> Column:
     return expr
 
 
-def series_values(spark: SparkSession, df: DataFrame, series: list[_Series]) -> DataFrame:
-    """KPI and chart values of many widgets in one aggregation pass."""
+def series_values(spark: SparkSession, df: DataFrame, series: list[_Series],
+                  group: str | None = None, groups: list | None = None) -> DataFrame:
+    """KPI and chart values of many widgets in one aggregation pass.
+
+    With ``group``, every widget is computed per value of that column (for
+    example one dashboard per saved view); ``groups`` lists the values that
+    must get KPI rows even when they select no row.
+    """
+    keys = [group] if group else []
+    schema = VALUES_SCHEMA if not group else f"{group} bigint, " + VALUES_SCHEMA
     if not series:
-        return spark.createDataFrame([], VALUES_SCHEMA)
+        return spark.createDataFrame([], schema)
     entries = []
     for s in series:
         entry = F.struct(F.lit(s.widget_id).alias("widget_id"),
@@ -141,32 +149,61 @@ def series_values(spark: SparkSession, df: DataFrame, series: list[_Series]) ->
                          (s.measure if s.measure is not None else F.lit(None)).cast("double").alias("m"),
                          F.lit(True).alias("real"))
         entries.append(entry if s.guard is None else F.when(s.guard, entry))
-    rows = df.select(F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull()).select("e.*")
-    kpis = [(s.widget_id, None, None, False) for s in series if s.kind == "kpi"]
-    if kpis:
-        rows = rows.unionByName(spark.createDataFrame(kpis, ENTRY_SCHEMA))
-    grouped = rows.groupBy("widget_id", "label").agg(
+    rows = (df.select(*keys, F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
+            .select(*keys, "e.*"))
+    kpi_ids = [s.widget_id for s in series if s.kind == "kpi"]
+    if kpi_ids:
+        if group:
+            blanks = [(g, w, None, None, False) for g in (groups or []) for w in kpi_ids]
+            rows = rows.unionByName(spark.createDataFrame(blanks, f"{group} bigint, " + ENTRY_SCHEMA))
+        else:
+            rows = rows.unionByName(spark.createDataFrame([(w, None, None, False) for w in kpi_ids],
+                                                          ENTRY_SCHEMA))
+    grouped = rows.groupBy(*keys, "widget_id", "label").agg(
         F.count_if("real").alias("rows"),
         F.count("m").alias("n"),
         F.sum(F.col("m").try_cast("decimal(38,6)")).alias("total"),
         F.min("m").alias("low"),
         F.max("m").alias("high"),
     )
-    valued = grouped.select("widget_id", "label", _case(series, lambda s: _value(s.aggregation)).alias("value"))
+    valued = grouped.select(*keys, "widget_id", "label",
+                            _case(series, lambda s: _value(s.aggregation)).alias("value"))
     trend_ids = [s.widget_id for s in series if s.kind == "trend"]
     is_trend = F.col("widget_id").isin(trend_ids) if trend_ids else F.lit(False)
     # Trend buckets each get their own window partition (rank 1) so one
     # literal limit can serve every top-N widget.
-    rank_window = Window.partitionBy("widget_id", F.when(is_trend, F.col("label"))).orderBy(
+    rank_window = Window.partitionBy(*keys, "widget_id", F.when(is_trend, F.col("label"))).orderBy(
         F.col("value").desc_nulls_last(), F.col("label").asc())
     limited = valued.withColumn("_rank", F.row_number().over(rank_window)).where(
         F.col("_rank") <= MAX_TOP_N)
-    position_window = Window.partitionBy("widget_id").orderBy(
+    position_window = Window.partitionBy(*keys, "widget_id").orderBy(
         F.when(~is_trend, F.col("value")).desc_nulls_last(), F.col("label").asc())
     limit = _case(series, lambda s: F.lit(s.limit if s.limit is not None else 2**31 - 1))
     numbered = limited.withColumn("position", F.row_number().over(position_window))
     return numbered.where(F.col("position") <= limit).select(
-        "widget_id", F.col("position").cast("int"), "label", "value")
+        *keys, "widget_id", F.col("position").cast("int"), "label", "value")
+
+
+def dashboard_series(ds: Dataset, dashboard: Dashboard) -> tuple[list[_Series], list[tuple[str, str]]]:
+    """The aggregated widgets of a dashboard and the errors of those that cannot run.
+
+    Scatter charts, tables and charts with their own filters are left out.
+    """
+    series: list[_Series] = []
+    errors: list[tuple[str, str]] = []
+    for kpi in dashboard.kpis:
+        try:
+            series.append(_kpi_series(ds, kpi))
+        except ValueError as exc:
+            errors.append((kpi.id, str(exc)))
+    for chart in dashboard.charts:
+        if str(chart.mode).strip().lower() == "scatter" or chart.filters:
+            continue
+        try:
+            series.append(_chart_series(ds, chart))
+        except ValueError as exc:
+            errors.append((chart.id, str(exc)))
+    return series, errors
 
 
 def _scatter_values(ds: Dataset, chart: Chart) -> DataFrame:
