@@ -75,5 +75,5 @@ def exact_sum(c: Column) -> Column:
 
 
 def exact_mean(c: Column) -> Column:
-    """Mean of the non-NULL values, from the exact sum."""
-    return F.try_divide(F.sum(c.try_cast("decimal(38,6)")), F.count(c)).cast("double")
+    """Mean of the non-NULL values: the exact sum divided, as a double, by the count."""
+    return F.try_divide(F.sum(c.try_cast("decimal(38,6)")).cast("double"), F.count(c))

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkboard.dataset import q
 from sparkboard.functions.dates import date_bucket
-from sparkboard.functions.numbers import exact_mean, exact_sum, parse_number_guessed
+from sparkboard.functions.numbers import exact_mean, exact_sum
 from sparkboard.functions.text import category_label, match_key
+from sparkboard.jobs import common
 from sparkboard.jobs.common import products
 from sparkboard.operators import browse, measures
 from sparkboard.operators.filters import filter_dataset
@@ -169,3 +169,99 @@ def product_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_dashboard_result(spark: SparkSession, base_dir: str):
     """The full dashboard result: values, the detail table page and errors."""
     return run_dashboard(spark, products(spark, base_dir), shipped.product_dashboard())
+
+
+# Reference SQL (DuckDB) for the tests, over tables registered under their names.
+_TYPED = f"typed AS ({common.TYPED_PRODUCT_LINES_SQL})"
+_MAY = "apertura_ts >= TIMESTAMP '2025-05-01 00:00:00' AND apertura_ts < TIMESTAMP '2025-06-01 00:00:00'"
+
+KPI_LINE_COUNT_SQL = f"WITH {_TYPED} SELECT count(*) AS lines FROM typed WHERE {_MAY}"
+KPI_SALES_SUM_SQL = f"WITH {_TYPED} SELECT sum(total_num) AS total_sum FROM typed WHERE {_MAY}"
+KPI_PRICE_AVG_SQL = f"WITH {_TYPED} SELECT avg(precio_num) AS price_avg FROM typed WHERE {_MAY}"
+KPI_TOTAL_MIN_SQL = f"WITH {_TYPED} SELECT min(total_num) AS total_min FROM typed WHERE {_MAY}"
+KPI_TOTAL_MAX_SQL = f"WITH {_TYPED} SELECT max(total_num) AS total_max FROM typed WHERE {_MAY}"
+KPI_BATCH_PRODUCTS_SQL = (
+    f"WITH {_TYPED} SELECT sum(total_num) AS kpi_venta_total, count(*) AS kpi_registros, "
+    f"avg(precio_num) AS kpi_precio_promedio, max(total_num) AS kpi_venta_maxima, "
+    f"sum(cantidad_num) AS kpi_cantidad_total FROM typed WHERE {_MAY}")
+MONTHLY_PRODUCT_KPIS_SQL = (
+    f"WITH {_TYPED} SELECT strftime(apertura_ts, '%Y-%m') AS month, sum(total_num) AS kpi_venta_total, "
+    f"count(*) AS kpi_registros, avg(precio_num) AS kpi_precio_promedio, max(total_num) AS kpi_venta_maxima, "
+    f"sum(cantidad_num) AS kpi_cantidad_total FROM typed WHERE apertura_ts IS NOT NULL GROUP BY 1")
+PRODUCT_PAGE_COUNT_SQL = (
+    f"WITH {_TYPED} SELECT count(*) AS total_rows, 100 AS page_size, "
+    f"greatest(1, CAST(ceil(count(*) / 100.0) AS BIGINT)) AS total_pages FROM typed WHERE {_MAY}")
+
+
+def _top_sql(label: str, value: str, n: int = 10, scope: str = "TRUE") -> str:
+    return (f"WITH {_TYPED}, g AS (SELECT {common.sql_label(label)} AS label, {value} AS value FROM typed "
+            f"WHERE {scope} GROUP BY 1) SELECT CAST(row_number() OVER (ORDER BY value DESC NULLS LAST, label) AS INTEGER) "
+            f"AS position, label, value FROM g ORDER BY value DESC NULLS LAST, label LIMIT {n}")
+
+
+TOP_PRODUCTS_BY_TOTAL_SQL = _top_sql("producto", "sum(total_num)")
+GROUP_SUBTOTAL_TOP_SQL = _top_sql("grupo", "sum(subtotal_num)")
+CLASS_COMPOSITION_SQL = (
+    f"WITH top AS ({_top_sql('clasificacion', 'count(*)')}) "
+    f"SELECT position, label, value, value / sum(value) OVER () AS share FROM top")
+DAILY_TOTAL_TREND_SQL = (
+    f"WITH {_TYPED} SELECT strftime(apertura_ts, '%Y-%m-%d') AS label, sum(total_num) AS value, "
+    f"count(*) AS lines FROM typed WHERE apertura_ts IS NOT NULL GROUP BY 1")
+PRICE_QUANTITY_POINTS_SQL = (
+    f"WITH {_TYPED} SELECT CAST(row_number() OVER (ORDER BY export_id, row_no) AS INTEGER) AS position, "
+    f"cantidad_num AS x, precio_num AS y FROM typed WHERE cantidad_num IS NOT NULL AND precio_num IS NOT NULL "
+    f"ORDER BY export_id, row_no LIMIT 150")
+_TRIMMED_GROUP = common.sql_trim_spaces("grupo")
+DISTINCT_GROUP_VALUES_SQL = (
+    f"WITH v AS (SELECT DISTINCT {_TRIMMED_GROUP} AS value FROM product_lines WHERE {_TRIMMED_GROUP} <> '') "
+    f"SELECT CAST(row_number() OVER (ORDER BY value) AS INTEGER) AS position, value FROM v ORDER BY value LIMIT 30")
+_TRIMMED_PRODUCT = common.sql_trim_spaces("producto")
+SUGGEST_PRODUCT_VALUES_SQL = (
+    f"WITH v AS (SELECT DISTINCT {_TRIMMED_PRODUCT} AS value FROM product_lines "
+    f"WHERE {common.sql_match_key('clasificacion')} = 'alimentos' "
+    f"AND contains({common.sql_match_key('producto')}, 'taco') AND {_TRIMMED_PRODUCT} <> '') "
+    f"SELECT CAST(row_number() OVER (ORDER BY value) AS INTEGER) AS position, value FROM v ORDER BY value LIMIT 30")
+SORT_PRODUCTS_BY_NAME_SQL = (
+    f"SELECT row_number() OVER (ORDER BY {common.sql_match_key('producto')}, export_id, row_no) AS position, "
+    f"export_id, row_no, producto FROM product_lines")
+PRODUCT_DETAIL_PAGE_SQL = (
+    f"WITH {_TYPED}, s AS (SELECT row_number() OVER (ORDER BY apertura_ts DESC NULLS LAST, export_id, row_no) "
+    f"AS position, apertura, hora, producto, grupo, clasificacion, cantidad, precio, total, mesero FROM typed) "
+    f"SELECT * FROM s WHERE position BETWEEN 201 AND 300")
+PRODUCT_NAME_VARIANTS_SQL = (
+    f"WITH p AS (SELECT {common.sql_match_key('producto')} AS match_key, {common.sql_label('producto')} AS label "
+    f"FROM product_lines) SELECT match_key, list(DISTINCT label ORDER BY label) AS labels, count(*) AS lines "
+    f"FROM p GROUP BY match_key HAVING count(DISTINCT label) >= 2")
+SELECT_COLUMNS_IGNORE_CASE_SQL = "SELECT total, producto, mesero FROM product_lines"
+FILTER_TOTAL_COMPARE_SQL = f"WITH {_TYPED} SELECT export_id, row_no, total, total_num FROM typed WHERE total_num > 1234.56"
+FILTER_PRODUCT_CONTAINS_SQL = (
+    f"WITH k AS (SELECT export_id, row_no, producto, {common.sql_match_key('producto')} AS key FROM product_lines) "
+    f"SELECT export_id, row_no, producto, contains(key, 'café de') AS matched_cafe, "
+    f"contains(key, '10%') AS matched_percent FROM k WHERE contains(key, 'café de') OR contains(key, '10%')")
+HEAD_SAMPLE_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY export_id, row_no) AS INTEGER) AS position, export_id, row_no, "
+    "apertura, producto, total FROM product_lines ORDER BY export_id, row_no LIMIT 400")
+
+
+def _dashboard_sql(scope: str) -> str:
+    kpis = (f"SELECT * FROM (VALUES ('kpi_venta_total'), ('kpi_registros'), ('kpi_precio_promedio'), "
+            f"('kpi_venta_maxima'), ('kpi_cantidad_total')) w(widget_id)")
+    agg = (f"SELECT sum(total_num) AS a, count(*) AS b, avg(precio_num) AS c, max(total_num) AS d, "
+           f"sum(cantidad_num) AS e FROM typed WHERE {scope}")
+    kpi_rows = (f"SELECT w.widget_id, 1 AS position, CAST(NULL AS VARCHAR) AS label, CASE w.widget_id "
+                f"WHEN 'kpi_venta_total' THEN k.a WHEN 'kpi_registros' THEN k.b WHEN 'kpi_precio_promedio' "
+                f"THEN k.c WHEN 'kpi_venta_maxima' THEN k.d ELSE k.e END AS value FROM ({kpis}) w, ({agg}) k")
+
+    def top(widget: str, label: str, value: str) -> str:
+        return (f"SELECT '{widget}' AS widget_id, position, label, CAST(value AS DOUBLE) AS value "
+                f"FROM ({_top_sql(label, value, 10, scope).replace('WITH ' + _TYPED + ', ', 'WITH ')})")
+
+    trend = (f"SELECT 'chart_tendencia_diaria' AS widget_id, row_number() OVER (ORDER BY label) AS position, "
+             f"label, value FROM (SELECT strftime(apertura_ts, '%Y-%m-%d') AS label, sum(total_num) AS value "
+             f"FROM typed WHERE {scope} AND apertura_ts IS NOT NULL GROUP BY 1)")
+    return (f"WITH {_TYPED} {kpi_rows} UNION ALL {top('chart_top_productos', 'producto', 'sum(total_num)')} "
+            f"UNION ALL {trend} UNION ALL {top('chart_subtotal_por_grupo', 'grupo', 'sum(subtotal_num)')} "
+            f"UNION ALL {top('chart_clasificacion', 'clasificacion', 'count(*)')}")
+
+
+PRODUCT_DASHBOARD_SQL = _dashboard_sql(_MAY)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkboard.functions.text import category_label
+from sparkboard.jobs import common
 from sparkboard.operators import profile
 from sparkboard.sources import exports
 
@@ -47,3 +48,34 @@ def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most frequent product labels, estimated in bounded memory."""
     lines = exports.read_lines(spark, base_dir, "product_lines")
     return profile.frequent_labels(lines.select(category_label(F.col("producto")).alias("label")), 10)
+
+
+# Reference SQL (DuckDB) for the tests, over tables registered under their names.
+def _profile_sql() -> str:
+    cells = " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS raw, coalesce(f.dayfirst, true) AS dayfirst "
+        f"FROM product_lines l LEFT JOIN export_files f ON l.export_id = f.export_id"
+        for c in exports.PRODUCT_TEXT_COLUMNS)
+    filled = "(raw IS NOT NULL AND raw <> '' AND raw <> ' ')"
+    votes = (f"SELECT column_name, count(*) AS rows, count(*) FILTER (WHERE {filled}) AS non_empty, "
+             f"count(*) FILTER (WHERE {filled} AND {common.sql_timestamp('raw', 'dayfirst')} IS NOT NULL) AS dates, "
+             f"count(*) FILTER (WHERE {filled} AND {common.sql_guessed_number('raw')} IS NOT NULL) AS numbers "
+             f"FROM ({cells}) GROUP BY 1")
+    return (f"WITH v AS ({votes}), s AS (SELECT column_name, rows, non_empty, "
+            f"CASE WHEN non_empty > 0 THEN dates / non_empty END AS date_share, "
+            f"CASE WHEN non_empty > 0 THEN numbers / non_empty END AS number_share FROM v) "
+            f"SELECT column_name, rows, non_empty, date_share, number_share, CASE WHEN date_share >= 0.6 THEN 'date' "
+            f"WHEN number_share >= 0.6 THEN 'number' ELSE 'text' END AS logical_type FROM s")
+
+
+PROFILE_PRODUCT_COLUMNS_SQL = _profile_sql()
+DISTINCT_PREVIEW_SQL = (
+    f"WITH p AS ({PROFILE_PRODUCT_COLUMNS_SQL}), cells AS ("
+    + " UNION ALL ".join(f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, export_id, row_no "
+                         f"FROM product_lines" for c in exports.PRODUCT_TEXT_COLUMNS)
+    + "), firsts AS (SELECT column_name, value, min(row(export_id, row_no)) AS first_at FROM cells "
+      "WHERE value IS NOT NULL AND value <> '' AND value <> ' ' "
+      "AND column_name IN (SELECT column_name FROM p WHERE logical_type = 'text') GROUP BY 1, 2), "
+      "small AS (SELECT column_name FROM firsts GROUP BY 1 HAVING count(*) <= 20) "
+      "SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY first_at) AS INTEGER) "
+      "AS first_seen FROM firsts WHERE column_name IN (SELECT column_name FROM small)")

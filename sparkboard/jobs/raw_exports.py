@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkboard.jobs import common
 from sparkboard.session import new_work_dir
 from sparkboard.sources import exports, raw_text, versions
 
@@ -70,3 +71,19 @@ def refresh_current_product_lines(spark: SparkSession, base_dir: str,
     target = table_dir or new_work_dir(spark, "current_product_lines")
     lines = exports.read_lines(spark, base_dir, "product_lines")
     return versions.refresh_typed_products(spark, lines, _files(spark, base_dir), target)
+
+
+# Reference SQL (DuckDB) for the tests, over tables registered under their names.
+CURRENT_EXPORT_VERSIONS_SQL = (
+    "WITH r AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY modified_at DESC, export_id DESC) AS rk, "
+    "count(*) OVER (PARTITION BY file_name) AS versions FROM export_files) "
+    "SELECT c.file_name, c.export_id AS current_export_id, c.modified_at AS current_modified_at, "
+    "c.size_bytes AS current_size_bytes, c.versions, "
+    "coalesce((SELECT list(o.export_id ORDER BY o.export_id) FROM export_files o WHERE o.file_name = c.file_name "
+    "AND o.export_id <> c.export_id), []) AS superseded_ids FROM r c WHERE rk = 1")
+REFRESH_CURRENT_PRODUCT_LINES_SQL = (
+    f"WITH t AS ({common.TYPED_PRODUCT_LINES_SQL}), cur AS (SELECT export_id FROM (SELECT export_id, "
+    "row_number() OVER (PARTITION BY file_name ORDER BY modified_at DESC, export_id DESC) AS rk FROM export_files "
+    "WHERE source_kind = 'productos') WHERE rk = 1) "
+    "SELECT export_id, row_no, producto, apertura_ts, cantidad_num, precio_num, subtotal_num, total_num FROM t "
+    "WHERE export_id IN (SELECT export_id FROM cur)")

@@ -15,6 +15,7 @@ from sparkboard.functions.display import (format_currency, format_integer, forma
                                           json_safe_double, json_safe_time)
 from sparkboard.functions.numbers import exact_mean, exact_sum
 from sparkboard.functions.text import category_label
+from sparkboard.jobs import common
 from sparkboard.jobs.common import snapshots
 from sparkboard.plans import shipped
 from sparkboard.plans.dashboard import run_dashboard
@@ -82,3 +83,86 @@ def profile_snapshot_columns(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col(f"n{i}").alias("nulls")) for i, f in enumerate(fields)])
     return counts.select("rows", F.explode(entries).alias("c")).select(
         "c.position", "c.column_name", "c.stored_type", "c.logical_type", "rows", "c.nulls")
+
+
+# Reference SQL (DuckDB) for the tests, over tables registered under their names.
+SCAN_SNAPSHOTS_TYPED_SQL = (
+    "SELECT folio, empresa, apertura, cierre, personas, subtotal, total, pagado, cancelado, "
+    "CAST(personas AS DOUBLE) AS personas_num, CAST(totalarticulos AS DOUBLE) AS totalarticulos_num, "
+    "CAST(subtotal AS DOUBLE) AS subtotal_num, CAST(totalimpuesto AS DOUBLE) AS totalimpuesto_num, "
+    "CAST(total AS DOUBLE) AS total_num FROM ticket_snapshots")
+
+
+def _iso_sql(c: str) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN NULL WHEN microsecond({c}) % 1000000 = 0 "
+            f"THEN strftime({c}, '%Y-%m-%d %H:%M:%S') ELSE strftime({c}, '%Y-%m-%d %H:%M:%S.%f') END")
+
+
+def _finite_sql(c: str) -> str:
+    return f"CASE WHEN isfinite(CAST({c} AS DOUBLE)) THEN CAST({c} AS DOUBLE) END"
+
+
+SANITIZE_SNAPSHOT_EXPORT_SQL = (
+    f"SELECT folio, empresa, {_iso_sql('apertura')} AS apertura_text, {_iso_sql('cierre')} AS cierre_text, "
+    f"personas, {_finite_sql('totalarticulos')} AS totalarticulos, {_finite_sql('subtotal')} AS subtotal, "
+    f"{_finite_sql('totalimpuesto')} AS totalimpuesto, {_finite_sql('total')} AS total, pagado, cancelado, "
+    f"mesero FROM ticket_snapshots")
+
+
+def _money_sql(c: str, decimals: int) -> str:
+    rounded = f"round(abs(CAST({c} AS DECIMAL(38,10))), {decimals})"
+    body = f"format('{{:,.{decimals}f}}', CAST({rounded} AS DOUBLE))"
+    return body, f"CASE WHEN {c} < 0 AND {rounded} <> 0 THEN '-' ELSE '' END"
+
+
+def _display_sql(c: str, kind: str) -> str:
+    if kind == "currency":
+        body, sign = _money_sql(c, 2)
+        return f"CASE WHEN {c} IS NULL THEN '-' ELSE {sign} || '$' || {body} END"
+    if kind == "integer":
+        body, sign = _money_sql(c, 0)
+        return f"CASE WHEN {c} IS NULL THEN '-' ELSE {sign} || {body} END"
+    whole_body, whole_sign = _money_sql(c, 0)
+    frac_body, frac_sign = _money_sql(c, 2)
+    return (f"CASE WHEN {c} IS NULL THEN '-' WHEN {c} = floor({c}) THEN {whole_sign} || {whole_body} "
+            f"ELSE {frac_sign} || {frac_body} END")
+
+
+FORMAT_BRANCH_SALES_DISPLAY_SQL = (
+    "WITH g AS (SELECT " + common.sql_label("empresa") + " AS label, sum(CAST(total AS DOUBLE)) AS total_sum, "
+    "count(*) AS tickets, avg(personas) AS avg_party FROM ticket_snapshots GROUP BY 1) "
+    f"SELECT label, total_sum, tickets, avg_party, {_display_sql('total_sum', 'currency')} AS total_text, "
+    f"{_display_sql('tickets', 'integer')} AS tickets_text, {_display_sql('avg_party', 'number')} AS avg_party_text "
+    "FROM g")
+
+_SNAPSHOT_TYPES = [("folio", "bigint", "number"), ("empresa", "string", "text"),
+                   ("apertura", "timestamp_ntz", "date"), ("cierre", "timestamp_ntz", "date"),
+                   ("personas", "int", "number"), ("totalarticulos", "double", "number"),
+                   ("subtotal", "decimal(12,2)", "number"), ("totalimpuesto", "decimal(12,2)", "number"),
+                   ("total", "decimal(12,2)", "number"), ("pagado", "boolean", "text"),
+                   ("cancelado", "boolean", "text"), ("mesero", "string", "text")]
+PROFILE_SNAPSHOT_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT {i + 1} AS position, '{c}' AS column_name, '{t}' AS stored_type, '{k}' AS logical_type, "
+    f"count(*) AS rows, count(*) - count({c}) AS nulls FROM ticket_snapshots"
+    for i, (c, t, k) in enumerate(_SNAPSHOT_TYPES))
+
+
+def _snapshot_top(widget: str, label: str, value: str) -> str:
+    return (f"SELECT '{widget}' AS widget_id, CAST(row_number() OVER (ORDER BY value DESC NULLS LAST, label) AS INTEGER) "
+            f"AS position, label, CAST(value AS DOUBLE) AS value FROM (SELECT {common.sql_label(label)} AS label, "
+            f"{value} AS value FROM ticket_snapshots GROUP BY 1) ORDER BY value DESC NULLS LAST, label LIMIT 10")
+
+
+DEFAULT_SNAPSHOT_DASHBOARD_SQL = " UNION ALL ".join(
+    [f"SELECT '{w}' AS widget_id, 1 AS position, CAST(NULL AS VARCHAR) AS label, CAST(({e}) AS DOUBLE) AS value "
+     f"FROM ticket_snapshots" for w, e in (
+         ("kpi_venta_total", "sum(CAST(total AS DOUBLE))"), ("kpi_registros", "count(*)"),
+         ("kpi_promedio_personas", "avg(personas)"), ("kpi_venta_maxima", "max(CAST(total AS DOUBLE))"),
+         ("kpi_articulos_vendidos", "sum(totalarticulos)"))]
+    + [f"({_snapshot_top(w, l, v)})" for w, l, v in (
+        ("chart_venta_por_personas", "personas", "sum(CAST(total AS DOUBLE))"),
+        ("chart_subtotal_personas", "personas", "sum(CAST(subtotal AS DOUBLE))"),
+        ("chart_estado_pago", "pagado", "count(*)"))]
+    + ["SELECT 'chart_tendencia_diaria', row_number() OVER (ORDER BY label), label, value FROM ("
+       "SELECT strftime(apertura, '%Y-%m-%d') AS label, sum(CAST(total AS DOUBLE)) AS value "
+       "FROM ticket_snapshots WHERE apertura IS NOT NULL GROUP BY 1)"])

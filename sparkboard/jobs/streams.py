@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkboard.jobs import common, raw_exports, tickets
 from sparkboard.session import new_work_dir
 from sparkboard.sources import exports
 from sparkboard.streaming import jobs
@@ -40,3 +41,17 @@ def stream_branch_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_current_export_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     folders = StreamFolders.under(new_work_dir(spark, "stream_current_export_versions"))
     return jobs.current_versions_stream(spark, base_dir, folders, "export_files.parquet")
+
+
+# Reference SQL (DuckDB) for the tests: a stream's final result equals the
+# batch job over the whole table.
+STREAM_TYPE_PRODUCT_LINES_SQL = (
+    f"SELECT export_id, row_no, producto, apertura_ts, cantidad_num, precio_num, subtotal_num, total_num "
+    f"FROM ({common.TYPED_PRODUCT_LINES_SQL})")
+STREAM_DAILY_TICKET_TOTALS_SQL = (
+    f"SELECT strftime(apertura_ts, '%Y-%m-%d') AS day, count(*) AS tickets, sum(total_num) AS total_sum "
+    f"FROM ({common.TYPED_TICKET_ROWS_SQL}) WHERE apertura_ts IS NOT NULL GROUP BY 1")
+STREAM_CURRENT_EXPORT_VERSIONS_SQL = (
+    "SELECT file_name, current_export_id, current_modified_at, versions FROM ("
+    + raw_exports.CURRENT_EXPORT_VERSIONS_SQL + ")")
+STREAM_BRANCH_KPIS_SQL = tickets.KPIS_PER_BRANCH_SQL

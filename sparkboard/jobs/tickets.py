@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sparkboard.functions.dates import date_bucket
 from sparkboard.functions.numbers import exact_mean, exact_sum
 from sparkboard.functions.text import category_label, match_key
+from sparkboard.jobs import common
 from sparkboard.jobs.common import tickets
 from sparkboard.operators import browse, measures
 from sparkboard.operators.filters import filter_dataset, filter_report, plan_filters
@@ -187,3 +188,105 @@ def daily_sales_trend_line(spark: SparkSession, base_dir: str) -> DataFrame:
     enough = F.col("days") >= 2
     return fit.select("match_key", "days", F.when(enough, F.col("slope")).alias("slope"),
                       F.when(enough, F.col("intercept")).alias("intercept"))
+
+
+# Reference SQL (DuckDB) for the tests, over tables registered under their names.
+_TYPED = f"typed AS ({common.TYPED_TICKET_ROWS_SQL})"
+_FEBRUARY = "apertura_ts >= TIMESTAMP '2026-02-01 00:00:00' AND apertura_ts < TIMESTAMP '2026-02-28 00:00:00'"
+_KEY = common.sql_match_key("empresa")
+
+
+def _top_sql(label: str, value: str, n: int = 10, scope: str = "TRUE", typed: bool = True) -> str:
+    head = f"WITH {_TYPED}, " if typed else "WITH "
+    return (f"{head}g AS (SELECT {common.sql_label(label)} AS label, {value} AS value FROM typed "
+            f"WHERE {scope} GROUP BY 1) SELECT CAST(row_number() OVER (ORDER BY value DESC NULLS LAST, label) "
+            f"AS INTEGER) AS position, label, value FROM g ORDER BY value DESC NULLS LAST, label LIMIT {n}")
+
+
+KPI_BATCH_TICKETS_SQL = (
+    f"WITH {_TYPED} SELECT sum(total_num) AS kpi_venta_total, count(*) AS kpi_tickets, "
+    f"avg(total_num) AS kpi_ticket_promedio, sum(personas_num) AS kpi_personas_totales, "
+    f"sum(totalarticulos_num) AS kpi_articulos_vendidos FROM typed WHERE {_FEBRUARY}")
+BRANCH_SHARE_SQL = (
+    f"WITH top AS ({_top_sql('empresa', 'sum(total_num)')}) SELECT position, label, value, "
+    f"CASE WHEN sum(value) OVER () <> 0 THEN value / sum(value) OVER () END AS share FROM top")
+PARTY_SIZE_TOTALS_SQL = _top_sql("personas", "sum(total_num)")
+PAYMENT_STATE_COUNTS_SQL = _top_sql("pagado", "count(*)")
+MONTHLY_TICKET_TREND_SQL = (
+    f"WITH {_TYPED} SELECT strftime(apertura_ts, '%Y-%m') AS label, count(*) AS tickets, "
+    f"sum(total_num) AS total_sum FROM typed WHERE apertura_ts IS NOT NULL GROUP BY 1")
+DATE_BUCKETS_SQL = (
+    f"WITH {_TYPED}, b AS (SELECT 'year' AS granularity, strftime(apertura_ts, '%Y') AS bucket FROM typed "
+    f"WHERE apertura_ts IS NOT NULL UNION ALL SELECT 'month', strftime(apertura_ts, '%Y-%m') FROM typed "
+    f"WHERE apertura_ts IS NOT NULL UNION ALL SELECT 'day', strftime(apertura_ts, '%Y-%m-%d') FROM typed "
+    f"WHERE apertura_ts IS NOT NULL) SELECT granularity, bucket, count(*) AS lines FROM b GROUP BY 1, 2")
+FACET_TABLE_TICKETS_SQL = (
+    "WITH v AS (" + " UNION ".join(
+        f"SELECT DISTINCT '{c}' AS column_name, {common.sql_trim_spaces(c)} AS value FROM ticket_rows "
+        f"WHERE {common.sql_trim_spaces(c)} <> ''" for c in ("empresa", "pagado", "cancelado"))
+    + "), r AS (SELECT column_name, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) AS INTEGER) "
+      "AS rank, value FROM v) SELECT * FROM r WHERE rank <= 30")
+SORT_TICKETS_BY_TOTAL_SQL = (
+    f"WITH {_TYPED} SELECT row_number() OVER (ORDER BY total_num DESC NULLS LAST, export_id, row_no) AS position, "
+    f"export_id, row_no, empresa, apertura, total, total_num FROM typed")
+NORMALIZE_BRANCH_NAMES_SQL = (
+    f"SELECT empresa AS raw, {_KEY} AS match_key, {common.sql_label('empresa')} AS label, count(*) AS rows "
+    f"FROM ticket_rows GROUP BY empresa")
+FILTER_PARTY_IN_SQL = (
+    f"WITH {_TYPED} SELECT export_id, row_no, personas, personas_num FROM typed WHERE personas_num IN (2.0, 4.0)")
+FILTER_OPENING_COMPARE_SQL = (
+    f"WITH {_TYPED} SELECT export_id, row_no, apertura, apertura_ts FROM typed "
+    f"WHERE apertura_ts <= TIMESTAMP '2026-02-01 00:00:00'")
+FILTER_BRANCH_EQUALS_SQL = (
+    f"SELECT export_id, row_no, empresa, {_KEY} = 'sucursal centro' AS is_eq, "
+    f"NOT ({_KEY} = 'sucursal centro') AS is_neq FROM ticket_rows")
+FILTER_BRANCH_IN_SQL = (
+    f"SELECT export_id, row_no, empresa FROM ticket_rows "
+    f"WHERE {_KEY} IN ('sucursal norte', 'sucursal sur', 'sucursal centro')")
+FILTER_OPENING_RANGE_SQL = f"WITH {_TYPED} SELECT export_id, row_no, apertura, apertura_ts FROM typed WHERE {_FEBRUARY}"
+FILTER_STACK_TICKETS_SQL = (
+    f"WITH {_TYPED} SELECT export_id, row_no, pagado, total_num, apertura_ts FROM typed "
+    f"WHERE {common.sql_match_key('pagado')} = 'true' AND total_num >= 500 AND {_FEBRUARY}")
+SELECTION_SUMMARY_SQL = (
+    f"WITH {_TYPED} SELECT count(*) FILTER (WHERE {_KEY} = 'sucursal centro' AND {_FEBRUARY}) AS selected_rows, "
+    f"count(*) AS total_rows FROM typed")
+KPIS_PER_BRANCH_SQL = (
+    f"WITH {_TYPED} SELECT {_KEY} AS match_key, count(*) AS tickets, sum(total_num) AS total_sum, "
+    f"avg(total_num) AS total_avg, sum(personas_num) AS personas_sum, sum(totalarticulos_num) AS articulos_sum "
+    f"FROM typed GROUP BY 1")
+DAILY_SALES_TREND_LINE_SQL = (
+    f"WITH {_TYPED}, p AS (SELECT {_KEY} AS match_key, "
+    f"date_diff('day', DATE '2025-01-01', CAST(apertura_ts AS DATE)) AS x, sum(total_num) AS y FROM typed "
+    f"WHERE apertura_ts IS NOT NULL AND total_num IS NOT NULL GROUP BY 1, 2) "
+    f"SELECT match_key, count(*) AS days, CASE WHEN count(*) >= 2 THEN regr_slope(y, x) END AS slope, "
+    f"CASE WHEN count(*) >= 2 THEN regr_intercept(y, x) END AS intercept FROM p GROUP BY 1")
+
+
+def _dashboard_sql(scope: str, kpis: list[tuple[str, str]], charts: list[tuple[str, str, str]],
+                   trend: str = "chart_tendencia_diaria") -> str:
+    kpi_rows = " UNION ALL ".join(
+        f"SELECT '{w}' AS widget_id, 1 AS position, CAST(NULL AS VARCHAR) AS label, "
+        f"CAST(({expr}) AS DOUBLE) AS value FROM typed WHERE {scope}" for w, expr in kpis)
+    tops = " UNION ALL ".join(
+        f"SELECT '{w}' AS widget_id, position, label, CAST(value AS DOUBLE) AS value "
+        f"FROM ({_top_sql(label, value, 10, scope, typed=False)})" for w, label, value in charts)
+    days = (f"SELECT '{trend}' AS widget_id, row_number() OVER (ORDER BY label) AS position, label, value "
+            f"FROM (SELECT strftime(apertura_ts, '%Y-%m-%d') AS label, sum(total_num) AS value FROM typed "
+            f"WHERE {scope} AND apertura_ts IS NOT NULL GROUP BY 1)")
+    return f"WITH {_TYPED} {kpi_rows} UNION ALL {tops} UNION ALL {days}"
+
+
+TICKET_DASHBOARD_SQL = _dashboard_sql(
+    _FEBRUARY,
+    [("kpi_venta_total", "sum(total_num)"), ("kpi_tickets", "count(*)"), ("kpi_ticket_promedio", "avg(total_num)"),
+     ("kpi_personas_totales", "sum(personas_num)"), ("kpi_articulos_vendidos", "sum(totalarticulos_num)")],
+    [("chart_ventas_por_empresa", "empresa", "sum(total_num)"),
+     ("chart_participacion_sucursal", "empresa", "sum(total_num)"),
+     ("chart_ventas_por_personas", "personas", "sum(total_num)")])
+DEFAULT_TICKET_DASHBOARD_SQL = _dashboard_sql(
+    "TRUE",
+    [("kpi_venta_total", "sum(total_num)"), ("kpi_registros", "count(*)"), ("kpi_promedio_personas", "avg(personas_num)"),
+     ("kpi_venta_maxima", "max(total_num)"), ("kpi_articulos_vendidos", "sum(totalarticulos_num)")],
+    [("chart_venta_por_personas", "personas", "sum(total_num)"),
+     ("chart_subtotal_personas", "personas", "sum(subtotal_num)"),
+     ("chart_estado_pago", "pagado", "count(*)")])

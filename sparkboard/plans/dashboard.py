@@ -115,7 +115,7 @@ def _value(aggregation: str) -> Column:
     if aggregation == "sum":
         return F.col("total").cast("double")
     if aggregation == "avg":
-        return F.try_divide(F.col("total"), F.col("n")).cast("double")
+        return F.try_divide(F.col("total").cast("double"), F.col("n"))
     if aggregation == "min":
         return F.col("low")
     return F.col("high")

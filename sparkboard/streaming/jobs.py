@@ -96,7 +96,7 @@ def branch_kpis_stream(spark: SparkSession, rows_folder: str, export_files: Data
                          "personas decimal(38,6), articulos decimal(38,6)")
     return latest.select(
         "match_key", "tickets", F.col("total").cast("double").alias("total_sum"),
-        F.try_divide(F.col("total"), F.col("totals")).cast("double").alias("total_avg"),
+        F.try_divide(F.col("total").cast("double"), F.col("totals")).alias("total_avg"),
         F.col("personas").cast("double").alias("personas_sum"),
         F.col("articulos").cast("double").alias("articulos_sum"))
 
