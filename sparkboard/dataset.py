@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkboard.functions import sqltext
 from sparkboard.functions.dates import parse_timestamp
 from sparkboard.functions.numbers import parse_number_guessed
 from sparkboard.functions.text import category_label, match_key
@@ -88,7 +89,7 @@ class Dataset:
             return q(column).cast("int").cast("double")
         if isinstance(dtype, NUMERIC_TYPES):
             return q(column).cast("double")
-        return parse_number_guessed(q(column))
+        return parse_number_guessed(sqltext.name(column))
 
     def ts(self, column: str) -> Column:
         """Timestamp value: the companion if any, else the column parsed."""
@@ -99,7 +100,7 @@ class Dataset:
             return q(column)
         if isinstance(dtype, TIME_TYPES):
             return q(column).cast("timestamp_ntz")
-        return parse_timestamp(q(column), self.dayfirst)
+        return parse_timestamp(sqltext.name(column), self.dayfirst)
 
     def key(self, column: str) -> Column:
         return match_key(q(column))

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparkboard.functions.text import as_column, strip_whitespace
+from sparkboard.functions.sqltext import sql_bool, text
+from sparkboard.functions.text import WHITESPACE
 
 # A four-digit year (not 0000) and an optional clock time kept as one group.
 _YEAR = r"(?!0000)([0-9]{4})"
@@ -25,12 +26,12 @@ YEAR_LAST = r"^([0-9]{1,2})/([0-9]{1,2})/" + _YEAR + _CLOCK + "$"
 BUCKET_FORMATS = {"year": "yyyy", "month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
-def normalize_datetime_text(c: Column) -> Column:
-    """Trims, drops fractional seconds and reads 'T' as ' ' and '-' as '/'."""
-    text = strip_whitespace(c.cast("string"))
-    text = F.when(text.contains("."), F.regexp_replace(
-        text, r"([0-9]:[0-9]{1,2}:[0-9]{1,2})[.][0-9]+$", "$1")).otherwise(text)
-    return F.translate(text, "T-", " /")
+def normalized_datetime_sql(expr: str) -> str:
+    """SQL text: trimmed, fractional seconds dropped, 'T' as ' ' and '-' as '/'."""
+    s = f"btrim(CAST({expr} AS STRING), {text(WHITESPACE)})"
+    fraction = text("([0-9]:[0-9]{1,2}:[0-9]{1,2})[.][0-9]+$")
+    return (f"translate(CASE WHEN contains({s}, '.') THEN regexp_replace({s}, {fraction}, '$1') "
+            f"ELSE {s} END, 'T-', ' /')")
 
 
 # One pattern for every layout: year-first (groups 1-4), year-last
@@ -43,31 +44,40 @@ _DAY_FIRST = "$1-$2-$3$4|$7-$6-$5$8|$7-$5-$6$8"
 _MONTH_FIRST = "$1-$2-$3$4|$7-$5-$6$8|$7-$6-$5$8"
 
 
-def parse_timestamp(c: Column, dayfirst=True) -> Column:
+def timestamp_sql(expr: str, dayfirst_sql: str = "true") -> str:
+    """SQL text of ``parse_timestamp`` over SQL expressions."""
+    order = (f"CASE WHEN coalesce({dayfirst_sql}, true) THEN {text(_DAY_FIRST)} "
+             f"ELSE {text(_MONTH_FIRST)} END")
+    candidates = f"split(regexp_replace({normalized_datetime_sql(expr)}, {text(_ANY_LAYOUT)}, {order}), '[|]')"
+    return "coalesce(" + ", ".join(f"try_cast(get({candidates}, {i}) AS TIMESTAMP_NTZ)" for i in range(3)) + ")"
+
+
+def normalize_datetime_text(expr: str) -> Column:
+    """Trims, drops fractional seconds and reads 'T' as ' ' and '-' as '/'."""
+    return F.expr(normalized_datetime_sql(expr))
+
+
+def parse_timestamp(expr: str, dayfirst=True) -> Column:
     """Text to ``timestamp_ntz``; NULL when the text is not a valid date-time.
 
     After normalization the whole text must be a date, optionally followed by
     a space and ``H:m`` or ``H:m:s``. Dates are tried as year/month/day, then
     in the preferred order (day/month/year when ``dayfirst``, else
     month/day/year), then the other order; the first valid date wins. Years
-    have four digits. ``dayfirst`` may be a Python bool or a boolean Column.
+    have four digits.
 
     One ``regexp_replace`` writes the candidates as ISO text; the
     string-to-``timestamp_ntz`` cast checks the calendar date and the clock
     without any time zone, and the first candidate that casts wins.
+    ``expr`` is a SQL expression (for example a quoted column name) and
+    ``dayfirst`` a Python bool or a SQL boolean expression.
     """
-    if isinstance(dayfirst, bool):
-        order = F.lit(_DAY_FIRST if dayfirst else _MONTH_FIRST)
-    else:
-        order = F.when(F.coalesce(dayfirst.cast("boolean"), F.lit(True)),
-                       F.lit(_DAY_FIRST)).otherwise(F.lit(_MONTH_FIRST))
-    candidates = F.split(F.regexp_replace(normalize_datetime_text(c), F.lit(_ANY_LAYOUT), order), "[|]")
-    return F.coalesce(*[F.get(candidates, i).try_cast("timestamp_ntz") for i in range(3)])
-
-
-def has_clock_time(c: Column) -> Column:
-    """True when a date-time literal carries a time of day."""
-    return normalize_datetime_text(c).contains(":")
+    return F.expr(timestamp_sql(expr, sql_bool(dayfirst)))
+
+
+def has_clock_time(expr: str) -> Column:
+    """True when a date-time text carries a time of day."""
+    return F.expr(f"contains({normalized_datetime_sql(expr)}, ':')")
 
 
 def date_bucket(ts: Column, granularity: str = "day") -> Column:

@@ -17,52 +17,60 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sparkboard.functions.text import as_column, remove_whitespace
+from sparkboard.functions.sqltext import text
+from sparkboard.functions.text import WHITESPACE
 
 NUMBER_CHARACTERS = "0123456789.+-"
 
 
-def parse_number_declared(c: Column, decimal_mark) -> Column:
+def declared_number_sql(expr: str, decimal_mark_sql: str) -> str:
+    """SQL text of ``parse_number_declared`` over SQL expressions."""
+    t = (f"regexp_replace(translate(CAST({expr} AS STRING), {text(WHITESPACE)}, ''), "
+         f"{text(chr(94) + chr(92) + '((.+)' + chr(92) + ')$')}, '-$1')")
+    normalized = (f"CASE WHEN {decimal_mark_sql} = ',' THEN translate({t}, ',.', '.') "
+                  f"ELSE translate({t}, '.,', '.') END")
+    return (f"CASE WHEN translate({t}, '{NUMBER_CHARACTERS},', '') = '' "
+            f"THEN try_cast({normalized} AS DOUBLE) END")
+
+
+def guessed_number_sql(expr: str) -> str:
+    """SQL text of ``parse_number_guessed`` over a SQL expression."""
+    w = f"translate(CAST({expr} AS STRING), {text(WHITESPACE)}, '')"
+    signed = f"regexp_replace({w}, {text(chr(94) + chr(92) + '([+-]?(.*)' + chr(92) + ')$')}, '-$1')"
+    body = f"regexp_replace({signed}, '^[+-]', '')"
+    both = f"(contains({body}, '.') AND contains({body}, ','))"
+    normalized = (f"CASE WHEN {both} AND {body} RLIKE '[.][^,]*$' THEN translate({body}, ',', '') "
+                  f"WHEN {both} THEN translate({body}, ',.', '.') "
+                  f"WHEN {body} RLIKE '[.].*[.]' THEN translate({body}, '.', '') "
+                  f"WHEN {body} RLIKE ',.*,' THEN translate({body}, ',', '') "
+                  f"ELSE translate({body}, ',', '.') END")
+    return (f"(CASE WHEN translate({body}, '0123456789.,', '') = '' THEN try_cast({normalized} AS DOUBLE) END) "
+            f"* (CASE WHEN startswith({signed}, '-') THEN -1.0D ELSE 1.0D END)")
+
+
+def parse_number_declared(expr: str, decimal_mark="'.'") -> Column:
     """Text to double under a declared decimal mark (',' or '.').
 
     White space is removed, ``(x)`` reads as ``-x``, every thousands mark
     (the other mark) is dropped and the decimal mark becomes a point. The
     result must be an optional sign, digits and an optional fraction.
-    ``decimal_mark`` may be a Python string or a Column (per-row marks).
+    ``expr`` and ``decimal_mark`` are SQL expressions (for example a quoted
+    column name); a one-character mark may also be given as ',' or '.'.
     """
-    text = F.regexp_replace(remove_whitespace(c.cast("string")), r"^\((.+)\)$", "-$1")
-    # translate drops matched characters beyond the replacement's length:
-    # the thousands mark is removed and the decimal mark becomes '.'
-    if isinstance(decimal_mark, str):
-        normalized = F.translate(text, ",." if decimal_mark == "," else ".,", ".")
-    else:
-        normalized = F.when(as_column(decimal_mark) == F.lit(","), F.translate(text, ",.", ".")).otherwise(
-            F.translate(text, ".,", "."))
-    plain = F.translate(text, NUMBER_CHARACTERS + ",", "") == F.lit("")
-    return F.when(plain, normalized.try_cast("double"))
-
-
-def parse_number_guessed(c: Column) -> Column:
+    mark = text(decimal_mark) if decimal_mark in (",", ".") else decimal_mark
+    return F.expr(declared_number_sql(expr, mark))
+
+
+def parse_number_guessed(expr: str) -> Column:
     """Text to double, guessing the number format of each value.
 
     ``(x)`` means ``-x`` and ``x`` may carry its own sign; a leading '+' or
     '-' is allowed. With both '.' and ',' the rightmost is the decimal point
     and the other kind is a thousands mark; a mark repeated alone is a
     thousands mark; a single mark is the point. The rest must be digits.
+    ``expr`` is a SQL expression, for example a quoted column name.
     """
-    signed = F.regexp_replace(remove_whitespace(c.cast("string")), r"^\([+-]?(.*)\)$", "-$1")
-    sign = F.when(signed.startswith("-"), F.lit(-1.0)).otherwise(F.lit(1.0))
-    body = F.regexp_replace(signed, "^[+-]", "")
-    both = body.contains(".") & body.contains(",")
-    normalized = (
-        F.when(both & body.rlike(r"[.][^,]*$"), F.translate(body, ",", ""))
-        .when(both, F.translate(body, ",.", "."))
-        .when(body.rlike("[.].*[.]"), F.translate(body, ".", ""))
-        .when(body.rlike(",.*,"), F.translate(body, ",", ""))
-        .otherwise(F.translate(body, ",", "."))
-    )
-    digits = F.translate(body, "0123456789.,", "") == F.lit("")
-    return F.when(digits, normalized.try_cast("double")) * sign
+    return F.expr(guessed_number_sql(expr))
 
 
 def exact_sum(c: Column) -> Column:

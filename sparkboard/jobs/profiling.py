@@ -20,15 +20,13 @@ def _product_lines_with_order(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_product_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vote every text column of the product lines over all rows."""
     df = _product_lines_with_order(spark, base_dir)
-    return profile.profile_text_columns(df, exports.PRODUCT_TEXT_COLUMNS,
-                                        F.coalesce(F.col("dayfirst"), F.lit(True)))
+    return profile.profile_text_columns(df, exports.PRODUCT_TEXT_COLUMNS, "coalesce(`dayfirst`, true)")
 
 
 def distinct_preview(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct values, by first appearance, of the text-voted product columns with at most 20."""
     df = _product_lines_with_order(spark, base_dir)
-    types = profile.profile_text_columns(df, exports.PRODUCT_TEXT_COLUMNS,
-                                         F.coalesce(F.col("dayfirst"), F.lit(True)))
+    types = profile.profile_text_columns(df, exports.PRODUCT_TEXT_COLUMNS, "coalesce(`dayfirst`, true)")
     text_columns = [r["column_name"] for r in types.where(F.col("logical_type") == "text").collect()]
     ordered = [c for c in exports.PRODUCT_TEXT_COLUMNS if c in text_columns]
     return profile.distinct_preview(df, ordered, ["export_id", "row_no"])

@@ -46,25 +46,37 @@ class Literals:
     clocks: dict[str, bool]
 
 
+# Parsed literals by (text, dayfirst); dayfirst is None for numbers. Parsing
+# is a pure function of the text, so results are kept for the process.
+_LITERAL_CACHE: dict[tuple[str, bool | None], tuple] = {}
+_LITERAL_CACHE_LIMIT = 10_000
+
+
 def parse_literals(spark: SparkSession, numbers=(), dates=()) -> Literals:
     """Parses literal texts with the column parsers, all in one small job.
 
-    ``dates`` holds (text, dayfirst) pairs.
+    ``dates`` holds (text, dayfirst) pairs. Texts parsed before are not
+    parsed again.
     """
-    rows = [(str(t), None) for t in numbers] + [(str(t), bool(d)) for t, d in dates]
-    if not rows:
-        return Literals({}, {}, {})
-    df = spark.createDataFrame(rows, "text string, dayfirst boolean")
-    parsed = df.select("text", "dayfirst", parse_number_guessed(F.col("text")).alias("number"),
-                       parse_timestamp(F.col("text"), F.coalesce(F.col("dayfirst"), F.lit(True))).alias("ts"),
-                       has_clock_time(F.col("text")).alias("clock")).collect()
+    wanted = [(str(t), None) for t in numbers] + [(str(t), bool(d)) for t, d in dates]
+    missing = sorted({w for w in wanted if w not in _LITERAL_CACHE}, key=repr)
+    if missing:
+        df = spark.createDataFrame(missing, "text string, dayfirst boolean")
+        parsed = df.select("text", "dayfirst", parse_number_guessed("`text`").alias("number"),
+                           parse_timestamp("`text`", "coalesce(`dayfirst`, true)").alias("ts"),
+                           has_clock_time("`text`").alias("clock")).collect()
+        if len(_LITERAL_CACHE) > _LITERAL_CACHE_LIMIT:
+            _LITERAL_CACHE.clear()
+        for r in parsed:
+            _LITERAL_CACHE[(r["text"], r["dayfirst"])] = (r["number"], r["ts"], bool(r["clock"]))
     out = Literals({}, {}, {})
-    for r in parsed:
-        if r["dayfirst"] is None:
-            out.numbers[r["text"]] = r["number"]
+    for text, dayfirst in wanted:
+        number, ts, clock = _LITERAL_CACHE[(text, dayfirst)]
+        if dayfirst is None:
+            out.numbers[text] = number
         else:
-            out.dates[(r["text"], r["dayfirst"])] = r["ts"]
-            out.clocks[r["text"]] = bool(r["clock"])
+            out.dates[(text, dayfirst)] = ts
+            out.clocks[text] = clock
     return out
 
 

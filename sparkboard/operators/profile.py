@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkboard.dataset import q
+from sparkboard.functions import sqltext
 from sparkboard.functions.dates import parse_timestamp
 from sparkboard.functions.numbers import parse_number_guessed
 from sparkboard.functions.text import is_empty_cell, strip_whitespace
@@ -26,7 +27,7 @@ def _vote_type(date_share: Column, number_share: Column) -> Column:
             .when(number_share >= VOTE_THRESHOLD, F.lit("number")).otherwise(F.lit("text")))
 
 
-def profile_text_columns(df: DataFrame, columns: list[str], dayfirst: Column) -> DataFrame:
+def profile_text_columns(df: DataFrame, columns: list[str], dayfirst_sql: str = "true") -> DataFrame:
     """Per column: rows, non-empty cells, date and number shares, voted type.
 
     One global aggregate computes three counts per column; the single result
@@ -37,8 +38,8 @@ def profile_text_columns(df: DataFrame, columns: list[str], dayfirst: Column) ->
         value = q(c)
         filled = ~is_empty_cell(value)
         aggs += [F.count_if(filled).alias(f"f{i}"),
-                 F.count_if(filled & parse_timestamp(value, dayfirst).isNotNull()).alias(f"d{i}"),
-                 F.count_if(filled & parse_number_guessed(value).isNotNull()).alias(f"n{i}")]
+                 F.count_if(filled & parse_timestamp(sqltext.name(c), dayfirst_sql).isNotNull()).alias(f"d{i}"),
+                 F.count_if(filled & parse_number_guessed(sqltext.name(c)).isNotNull()).alias(f"n{i}")]
     counts = df.agg(*aggs)
     entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"f{i}").alias("non_empty"),
                                  F.col(f"d{i}").alias("dates"), F.col(f"n{i}").alias("numbers"))

@@ -153,12 +153,13 @@ def series_values(spark: SparkSession, df: DataFrame, series: list[_Series],
             .select(*keys, "e.*"))
     kpi_ids = [s.widget_id for s in series if s.kind == "kpi"]
     if kpi_ids:
-        if group:
-            blanks = [(g, w, None, None, False) for g in (groups or []) for w in kpi_ids]
-            rows = rows.unionByName(spark.createDataFrame(blanks, f"{group} bigint, " + ENTRY_SCHEMA))
-        else:
-            rows = rows.unionByName(spark.createDataFrame([(w, None, None, False) for w in kpi_ids],
-                                                          ENTRY_SCHEMA))
+        # one empty entry per KPI (and group), so a KPI over no rows still has a row
+        pairs = [(g, w) for g in (groups or [None]) for w in kpi_ids]
+        blanks = spark.range(1).select(F.inline(F.array(*[F.struct(
+            *([F.lit(g).cast("bigint").alias(group)] if group else []),
+            F.lit(w).alias("widget_id"), F.lit(None).cast("string").alias("label"),
+            F.lit(None).cast("double").alias("m"), F.lit(False).alias("real")) for g, w in pairs])))
+        rows = rows.unionByName(blanks)
     grouped = rows.groupBy(*keys, "widget_id", "label").agg(
         F.count_if("real").alias("rows"),
         F.count("m").alias("n"),

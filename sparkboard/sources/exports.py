@@ -14,9 +14,12 @@ beyond that, so the size check is Spark's own.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkboard.functions import sqltext
 from sparkboard.functions.dates import parse_timestamp
 from sparkboard.functions.numbers import parse_number_declared
 
@@ -37,13 +40,38 @@ SNAPSHOT_MEASURES = ["personas", "totalarticulos", "subtotal", "totalimpuesto",
 TIME_COLUMN = "apertura"
 
 
+_TEXT = " string, "
+# Stored layouts of the export tables. Reading with a declared schema skips
+# schema inference, which would otherwise open file footers on every read.
+SCHEMAS = {
+    "export_files": ("export_id bigint, file_name string, source_kind string, delimiter string, "
+                     "decimal_mark string, encoding string, dayfirst boolean, period_start timestamp_ntz, "
+                     "period_end timestamp_ntz, modified_at timestamp_ntz, size_bytes bigint, "
+                     "header array<string>, loaded boolean"),
+    "product_lines": "export_id bigint, row_no int, " + _TEXT.join(PRODUCT_TEXT_COLUMNS) + " string",
+    "ticket_rows": "export_id bigint, row_no int, " + _TEXT.join(TICKET_TEXT_COLUMNS) + " string",
+    "export_text": "export_id bigint, line_no int, line string",
+    "ticket_snapshots": ("folio bigint, empresa string, apertura timestamp_ntz, cierre timestamp_ntz, "
+                         "personas int, totalarticulos double, subtotal decimal(12,2), "
+                         "totalimpuesto decimal(12,2), total decimal(12,2), pagado boolean, "
+                         "cancelado boolean, mesero string"),
+    "saved_views": ("view_id bigint, source_kind string, title string, date_column string, "
+                    "range_enabled boolean, range_start string, range_end string, "
+                    "filters array<struct<column:string,operator:string,value:string,values:array<string>>>"),
+}
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Location of a table stored as ``<base_dir>/<name>.parquet``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base_dir, name))
+    """Reads a table; export tables are read with their declared layout."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(table_path(base_dir, name))
 
 
 def spread(df: DataFrame, keys: tuple[str, ...] = ("export_id", "row_no")) -> DataFrame:
@@ -71,19 +99,33 @@ def file_settings(export_files: DataFrame) -> DataFrame:
 
 
 def companion_columns(amounts: list[str], time_column: str | None = TIME_COLUMN,
-                      decimal_mark: Column | None = None,
-                      dayfirst: Column | None = None) -> dict[str, Column]:
-    """Parsed companions: ``<time>_ts`` and ``<amount>_num`` per amount column."""
-    mark = F.col("decimal_mark") if decimal_mark is None else decimal_mark
-    order = F.col("dayfirst") if dayfirst is None else dayfirst
+                      decimal_mark_sql: str = "`decimal_mark`",
+                      dayfirst_sql: str = "`dayfirst`") -> dict[str, Column]:
+    """Parsed companions: ``<time>_ts`` and ``<amount>_num`` per amount column.
+
+    The decimal mark and day/month order are SQL expressions, by default the
+    columns joined from the file settings.
+    """
     out: dict[str, Column] = {}
     if time_column:
-        out[f"{time_column}_ts"] = parse_timestamp(F.col(time_column), order)
-    for name in amounts:
-        out[f"{name}_num"] = parse_number_declared(F.col(name), mark)
+        out[f"{time_column}_ts"] = parse_timestamp(sqltext.name(time_column), dayfirst_sql)
+    for column in amounts:
+        out[f"{column}_num"] = parse_number_declared(sqltext.name(column), decimal_mark_sql)
     return out
 
 
+@lru_cache(maxsize=64)
+def _file_companions(amounts: tuple[str, ...], time_column: str | None) -> tuple[Column, ...]:
+    """Companion expressions parsed with each line's file settings.
+
+    The expressions only name columns, so they are built once and reused by
+    every DataFrame that types the same columns.
+    """
+    companions = companion_columns(list(amounts), time_column, "coalesce(`decimal_mark`, '.')",
+                                   "coalesce(`dayfirst`, true)")
+    return tuple(expr.alias(name) for name, expr in companions.items())
+
+
 def add_companions(lines: DataFrame, export_files: DataFrame, amounts: list[str],
                    time_column: str | None = TIME_COLUMN) -> DataFrame:
     """Keeps every line and column, and appends the parsed companions.
@@ -93,11 +135,7 @@ def add_companions(lines: DataFrame, export_files: DataFrame, amounts: list[str]
     """
     original = lines.columns
     joined = lines.join(file_settings(export_files), "export_id", "left")
-    mark = F.coalesce(F.col("decimal_mark"), F.lit("."))
-    order = F.coalesce(F.col("dayfirst"), F.lit(True))
-    companions = companion_columns(amounts, time_column, mark, order)
-    return joined.select(*[F.col(c) for c in original],
-                         *[expr.alias(name) for name, expr in companions.items()])
+    return joined.select(*[F.col(c) for c in original], *_file_companions(tuple(amounts), time_column))
 
 
 def typed_product_lines(product_lines: DataFrame, export_files: DataFrame) -> DataFrame:

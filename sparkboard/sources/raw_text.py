@@ -131,8 +131,8 @@ def vote_column_types(split: SplitLines, export_files: DataFrame) -> DataFrame:
     filled = ~is_vote_empty(cell)
     votes = data.groupBy("export_id", "position").agg(
         F.count_if(filled).alias("non_empty"),
-        F.count_if(filled & parse_timestamp(cell, F.col("dayfirst")).isNotNull()).alias("dates"),
-        F.count_if(filled & parse_number_guessed(cell).isNotNull()).alias("numbers"),
+        F.count_if(filled & parse_timestamp("`cell`", "`dayfirst`").isNotNull()).alias("dates"),
+        F.count_if(filled & parse_number_guessed("`cell`").isNotNull()).alias("numbers"),
     )
     joined = headers.join(votes, ["export_id", "position"], "left")
     non_empty = F.coalesce(F.col("non_empty"), F.lit(0)).cast("bigint")
@@ -154,9 +154,9 @@ def convert_cells(split: SplitLines, types: DataFrame, export_files: DataFrame)
     cell = F.col("cell")
     return data.select(
         "export_id", "line_no", "column_name", "logical_type", cell.alias("raw_value"),
-        F.when(F.col("logical_type") == "number", parse_number_declared(cell, F.col("decimal_mark")))
+        F.when(F.col("logical_type") == "number", parse_number_declared("`cell`", "`decimal_mark`"))
         .alias("number_value"),
-        F.when(F.col("logical_type") == "date", parse_timestamp(cell, F.col("dayfirst"))).alias("date_value"),
+        F.when(F.col("logical_type") == "date", parse_timestamp("`cell`", "`dayfirst`")).alias("date_value"),
     )
 
 

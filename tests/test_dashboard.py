@@ -22,8 +22,8 @@ ROWS = [
 
 def _dataset(spark):
     df = spark.createDataFrame(ROWS, "id int, cat string, amount string, opened string").withColumns({
-        "amount_num": parse_number_declared(F.col("amount"), ","),
-        "opened_ts": parse_timestamp(F.col("opened"), True)})
+        "amount_num": parse_number_declared("amount", ","),
+        "opened_ts": parse_timestamp("opened", True)})
     return Dataset(df, {"id": "number", "cat": "text", "amount": "number", "opened": "date"},
                    {"amount": "amount_num", "opened": "opened_ts"}, ("id",))
 

@@ -26,8 +26,8 @@ EDGE_ROWS = [
 @pytest.fixture(scope="module")
 def edge(spark):
     df = spark.createDataFrame(EDGE_ROWS, "id int, cat string, amount string, opened string")
-    df = df.withColumns({"amount_num": parse_number_declared(F.col("amount"), ","),
-                         "opened_ts": parse_timestamp(F.col("opened"), True)})
+    df = df.withColumns({"amount_num": parse_number_declared("amount", ","),
+                         "opened_ts": parse_timestamp("opened", True)})
     kinds = {"id": "number", "cat": "text", "amount": "number", "opened": "date"}
     return Dataset(df, kinds, {"amount": "amount_num", "opened": "opened_ts"}, ("id",))
 

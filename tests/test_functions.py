@@ -45,9 +45,9 @@ def test_number_parsers_match_vectors(spark):
     df = _one_column(spark, [v[0] for v in NUMBER_VECTORS])
     rows = df.select(
         "s",
-        parse_number_guessed(F.col("s")).alias("g"),
-        parse_number_declared(F.col("s"), ",").alias("c"),
-        parse_number_declared(F.col("s"), ".").alias("p"),
+        parse_number_guessed("s").alias("g"),
+        parse_number_declared("s", ",").alias("c"),
+        parse_number_declared("s", ".").alias("p"),
     ).collect()
     got = {r["s"]: (r["g"], r["c"], r["p"]) for r in rows}
     for text, guessed, comma, point in NUMBER_VECTORS:
@@ -56,7 +56,7 @@ def test_number_parsers_match_vectors(spark):
 
 def test_declared_parser_takes_a_mark_per_row(spark):
     df = spark.createDataFrame([("1.234,5", ","), ("1.234,5", "."), ("1,5", ",")], "s string, m string")
-    got = [r[0] for r in df.select(parse_number_declared(F.col("s"), F.col("m"))).collect()]
+    got = [r[0] for r in df.select(parse_number_declared("s", "m")).collect()]
     assert got == [1234.5, 1.2345, 1.5]
 
 
@@ -85,8 +85,8 @@ DATE_VECTORS = [
 
 def test_timestamp_parser_matches_vectors(spark):
     df = _one_column(spark, [v[0] for v in DATE_VECTORS])
-    rows = df.select("s", parse_timestamp(F.col("s"), True).alias("d"),
-                     parse_timestamp(F.col("s"), False).alias("m")).collect()
+    rows = df.select("s", parse_timestamp("s", True).alias("d"),
+                     parse_timestamp("s", False).alias("m")).collect()
     got = {r["s"]: (r["d"], r["m"]) for r in rows}
     for text, day_first, month_first in DATE_VECTORS:
         assert got[text] == (day_first, month_first), text
@@ -95,14 +95,14 @@ def test_timestamp_parser_matches_vectors(spark):
 def test_timestamp_parser_takes_order_per_row(spark):
     df = spark.createDataFrame([("02/03/2025", True), ("02/03/2025", False), ("02/03/2025", None)],
                                "s string, f boolean")
-    got = [r[0] for r in df.select(parse_timestamp(F.col("s"), F.col("f"))).collect()]
+    got = [r[0] for r in df.select(parse_timestamp("s", "f")).collect()]
     assert got == [dt.datetime(2025, 3, 2), dt.datetime(2025, 2, 3), dt.datetime(2025, 3, 2)]
 
 
 def test_parsing_ignores_session_time_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Mexico_City")
     try:
-        got = _one_column(spark, ["03/04/2022 02:30"]).select(parse_timestamp(F.col("s"))).first()[0]
+        got = _one_column(spark, ["03/04/2022 02:30"]).select(parse_timestamp("s")).first()[0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == dt.datetime(2022, 4, 3, 2, 30)
