@@ -34,6 +34,10 @@ def normalized_datetime_sql(expr: str) -> str:
             f"ELSE {s} END, 'T-', ' /')")
 
 
+# Longest text that can still be a date-time: a padded 'yyyy-MM-dd HH:mm:ss'
+# with a long fraction of a second.
+_LONGEST_DATETIME = 64
+
 # One pattern for every layout: year-first (groups 1-4), year-last
 # (groups 5-8) or anything else (no group).
 _ANY_LAYOUT = "(?s)" + YEAR_FIRST + "|" + YEAR_LAST + "|^.*$"
@@ -49,7 +53,11 @@ def timestamp_sql(expr: str, dayfirst_sql: str = "true") -> str:
     order = (f"CASE WHEN coalesce({dayfirst_sql}, true) THEN {text(_DAY_FIRST)} "
              f"ELSE {text(_MONTH_FIRST)} END")
     candidates = f"split(regexp_replace({normalized_datetime_sql(expr)}, {text(_ANY_LAYOUT)}, {order}), '[|]')"
-    return "coalesce(" + ", ".join(f"try_cast(get({candidates}, {i}) AS TIMESTAMP_NTZ)" for i in range(3)) + ")"
+    parsed = "coalesce(" + ", ".join(f"try_cast(get({candidates}, {i}) AS TIMESTAMP_NTZ)" for i in range(3)) + ")"
+    # A date-time text is short and holds a date separator: other text skips the parse.
+    raw = f"CAST({expr} AS STRING)"
+    return (f"CASE WHEN length({raw}) BETWEEN 6 AND {_LONGEST_DATETIME} "
+            f"AND (contains({raw}, '/') OR contains({raw}, '-')) THEN {parsed} END")
 
 
 def normalize_datetime_text(expr: str) -> Column:

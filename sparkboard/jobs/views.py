@@ -6,13 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkboard.jobs.common import products, snapshots, tickets
 from sparkboard.plans import saved_views
+from sparkboard.session import new_work_dir
 from sparkboard.sources import exports
 
 
-def _load(spark: SparkSession, base_dir: str):
+def _load(spark: SparkSession, base_dir: str, typed: bool = False):
+    """The view catalogue and the three source datasets.
+
+    With ``typed``, the split sources are typed once and written, so every
+    view's predicates read stored companions instead of parsing again.
+    """
     views = saved_views.load_views(exports.read_table(spark, base_dir, "saved_views"))
     datasets = {"productos": products(spark, base_dir), "tickets": tickets(spark, base_dir),
                 "snapshots": snapshots(spark, base_dir)}
+    if typed:
+        for kind in ("productos", "tickets"):
+            ds = datasets[kind]
+            stored = exports.materialize(ds.df, new_work_dir(spark, f"saved_view_sources/{kind}"))
+            datasets[kind] = ds.with_df(stored)
     return views, datasets
 
 
@@ -24,11 +35,11 @@ def saved_view_filter_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def saved_view_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows each view selects next to its source's total rows."""
-    views, datasets = _load(spark, base_dir)
+    views, datasets = _load(spark, base_dir, typed=True)
     return saved_views.view_counts(views, datasets)
 
 
 def saved_view_dashboards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every view's dashboard values under its own filters and date range."""
-    views, datasets = _load(spark, base_dir)
+    views, datasets = _load(spark, base_dir, typed=True)
     return saved_views.view_dashboards(spark, views, datasets)

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkboard.dataset import q
-from sparkboard.functions import sqltext
 from sparkboard.functions.dates import parse_timestamp
 from sparkboard.functions.numbers import parse_number_guessed
 from sparkboard.functions.text import is_empty_cell, strip_whitespace
@@ -30,26 +29,29 @@ def _vote_type(date_share: Column, number_share: Column) -> Column:
 def profile_text_columns(df: DataFrame, columns: list[str], dayfirst_sql: str = "true") -> DataFrame:
     """Per column: rows, non-empty cells, date and number shares, voted type.
 
-    One global aggregate computes three counts per column; the single result
-    row is then unpivoted. Empty means NULL, '' or one space.
+    The columns are unpivoted into (column, cell) pairs and grouped by column,
+    so each parser appears once in the generated code however many columns
+    are profiled. Empty means NULL, '' or one space.
     """
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for i, c in enumerate(columns):
-        value = q(c)
-        filled = ~is_empty_cell(value)
-        aggs += [F.count_if(filled).alias(f"f{i}"),
-                 F.count_if(filled & parse_timestamp(sqltext.name(c), dayfirst_sql).isNotNull()).alias(f"d{i}"),
-                 F.count_if(filled & parse_number_guessed(sqltext.name(c)).isNotNull()).alias(f"n{i}")]
-    counts = df.agg(*aggs)
-    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"f{i}").alias("non_empty"),
-                                 F.col(f"d{i}").alias("dates"), F.col(f"n{i}").alias("numbers"))
-                        for i, c in enumerate(columns)])
-    long = counts.select("rows", F.explode(entries).alias("e")).select("rows", "e.*")
+    spark = df.sparkSession
+    cells = df.select(F.expr(dayfirst_sql).alias("dayfirst"), F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), q(c).cast("string").alias("raw")) for c in columns])).alias("c"))
+    cells = cells.select("c.column_name", "c.raw", "dayfirst", F.lit(True).alias("real"))
+    # one empty entry per column, so an empty table still gets a row per column
+    blanks = spark.range(1).select(F.inline(F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("raw"),
+        F.lit(None).cast("boolean").alias("dayfirst"), F.lit(False).alias("real")) for c in columns])))
+    filled = F.col("real") & ~is_empty_cell(F.col("raw"))
+    counts = cells.unionByName(blanks).groupBy("column_name").agg(
+        F.count_if("real").alias("rows"),
+        F.count_if(filled).alias("non_empty"),
+        F.count_if(filled & parse_timestamp("`raw`", "`dayfirst`").isNotNull()).alias("dates"),
+        F.count_if(filled & parse_number_guessed("`raw`").isNotNull()).alias("numbers"))
     date_share = F.when(F.col("non_empty") > 0, F.col("dates") / F.col("non_empty"))
     number_share = F.when(F.col("non_empty") > 0, F.col("numbers") / F.col("non_empty"))
-    return long.select("column_name", "rows", "non_empty", date_share.alias("date_share"),
-                       number_share.alias("number_share"),
-                       _vote_type(date_share, number_share).alias("logical_type"))
+    return counts.select("column_name", "rows", "non_empty", date_share.alias("date_share"),
+                         number_share.alias("number_share"),
+                         _vote_type(date_share, number_share).alias("logical_type"))
 
 
 def distinct_preview(df: DataFrame, columns: list[str], order_by: list[str],

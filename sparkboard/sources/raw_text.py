@@ -30,11 +30,16 @@ BYTE_ORDER_MARK = "\ufeff"
 VOTE_THRESHOLD = 0.6
 
 
+# A quoted field: runs of non-quote characters and doubled quotes. Written
+# as an unrolled loop with possessive quantifiers, so matching long fields
+# does not recurse once per character.
+_QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
+
+
 def _field_pattern(delimiter: str) -> str:
-    """A field: quoted (doubled quotes inside) up to a delimiter or the end, or raw."""
-    d = "\\" + delimiter if delimiter in "|" else delimiter
-    d = "\\t" if delimiter == "\t" else d
-    return f'(?:^|{d})("(?:[^"]|"")*"(?={d}|$)|[^{d}]*)'
+    """A field: quoted up to a delimiter or the end of the line, or raw text."""
+    d = {"|": "\\|", "\t": "\\t"}.get(delimiter, delimiter)
+    return f"(?:^|{d})({_QUOTED}(?={d}|$)|[^{d}]*+)"
 
 
 def split_cells(line: Column, delimiter: Column) -> Column:
@@ -44,7 +49,7 @@ def split_cells(line: Column, delimiter: Column) -> Column:
         cells = F.regexp_extract_all(line, F.lit(_field_pattern(d)), 1)
         raw = F.when(delimiter == F.lit(d), cells) if raw is None else raw.when(delimiter == F.lit(d), cells)
     return F.transform(raw, lambda cell: F.when(
-        cell.rlike('^"(?:[^"]|"")*"$'),
+        cell.rlike("^" + _QUOTED + "$"),
         F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))).otherwise(cell))
 
 
