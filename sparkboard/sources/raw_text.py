@@ -37,9 +37,13 @@ _QUOTED = '"[^"]*+(?:""[^"]*+)*+"'
 
 
 def _field_pattern(delimiter: str) -> str:
-    """A field: quoted up to a delimiter or the end of the line, or raw text."""
+    """A field: quoted up to a delimiter or the end of the line, or raw text.
+
+    A field starts at the line start or right after a delimiter (a look-behind,
+    so an empty first field does not swallow the delimiter that ends it).
+    """
     d = {"|": "\\|", "\t": "\\t"}.get(delimiter, delimiter)
-    return f"(?:^|{d})({_QUOTED}(?={d}|$)|[^{d}]*+)"
+    return f"(?:^|(?<={d}))({_QUOTED}(?={d}|$)|[^{d}]*+)"
 
 
 def split_cells(line: Column, delimiter: Column) -> Column:

@@ -35,13 +35,16 @@ def test_lines_split_with_quotes_and_quarantine(spark):
     # Made-up export lines: a byte-order mark, quoted delimiters, doubled quotes,
     # a short line, a long line and an empty line.
     lines = [(1, 1, "\ufeffa;b;c"), (1, 2, '"x;y";"say ""hi""";'), (1, 3, "1;2"), (1, 4, "1;2;3;4"),
-             (1, 5, ""), (2, 1, "a|b"), (2, 2, " p | q "), (3, 1, "a\tb"), (3, 2, "1,5\t")]
+             (1, 5, ""), (1, 6, ";;"), (1, 7, ';"a""";'), (2, 1, "a|b"), (2, 2, " p | q "), (3, 1, "a\tb"),
+             (3, 2, "1,5\t")]
     text = spark.createDataFrame(lines, "export_id bigint, line_no int, line string")
     split = raw_text.split_lines(text, files)
     cells = {(r["export_id"], r["line_no"], r["position"]): r["cell"] for r in split.cells.collect()}
     assert cells[(1, 1, 1)] == "a"
     assert (cells[(1, 2, 1)], cells[(1, 2, 2)], cells[(1, 2, 3)]) == ("x;y", 'say "hi"', "")
     assert (cells[(2, 2, 1)], cells[(2, 2, 2)]) == (" p ", " q ")
+    assert (cells[(1, 6, 1)], cells[(1, 6, 2)], cells[(1, 6, 3)]) == ("", "", "")
+    assert (cells[(1, 7, 1)], cells[(1, 7, 2)], cells[(1, 7, 3)]) == ("", 'a"', "")
     assert (cells[(3, 2, 1)], cells[(3, 2, 2)]) == ("1,5", "")
     assert sorted((r["export_id"], r["line_no"]) for r in split.quarantine.collect()) == [(1, 3), (1, 4)]
     assert not any(k[1] == 5 for k in cells)
