@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkboard.functions import sqltext
-from sparkboard.functions.dates import parse_timestamp
-from sparkboard.functions.numbers import parse_number_guessed
-from sparkboard.functions.text import category_label, match_key
+from sparkboard.functions.dates import timestamp_sql
+from sparkboard.functions.numbers import guessed_number_sql
+from sparkboard.functions.text import label_sql, match_key_sql
 from sparkboard.sources import exports
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
@@ -80,33 +80,47 @@ class Dataset:
     def date_columns(self) -> list[str]:
         return [c for c in self.columns if self.kind(c) == "date"]
 
-    def num(self, column: str) -> Column:
-        """Numeric value: the companion if any, else the column as double."""
+    def num_sql(self, column: str) -> str:
+        """SQL text of the numeric value: the companion, the stored number, or the text parsed."""
         if column in self.typed:
-            return q(self.typed[column])
+            return sqltext.name(self.typed[column])
         dtype = self.df.schema[column].dataType
         if isinstance(dtype, T.BooleanType):
-            return q(column).cast("int").cast("double")
+            return f"CAST(CAST({sqltext.name(column)} AS INT) AS DOUBLE)"
         if isinstance(dtype, NUMERIC_TYPES):
-            return q(column).cast("double")
-        return parse_number_guessed(sqltext.name(column))
+            return f"CAST({sqltext.name(column)} AS DOUBLE)"
+        return guessed_number_sql(sqltext.name(column))
 
-    def ts(self, column: str) -> Column:
-        """Timestamp value: the companion if any, else the column parsed."""
+    def ts_sql(self, column: str) -> str:
+        """SQL text of the timestamp value: the companion, the stored time, or the text parsed."""
         if column in self.typed:
-            return q(self.typed[column])
+            return sqltext.name(self.typed[column])
         dtype = self.df.schema[column].dataType
         if isinstance(dtype, T.TimestampNTZType):
-            return q(column)
+            return sqltext.name(column)
         if isinstance(dtype, TIME_TYPES):
-            return q(column).cast("timestamp_ntz")
-        return parse_timestamp(sqltext.name(column), self.dayfirst)
+            return f"CAST({sqltext.name(column)} AS TIMESTAMP_NTZ)"
+        return timestamp_sql(sqltext.name(column), sqltext.sql_bool(self.dayfirst))
+
+    def key_sql(self, column: str) -> str:
+        return match_key_sql(sqltext.name(column))
+
+    def label_sql(self, column: str) -> str:
+        return label_sql(sqltext.name(column))
+
+    def num(self, column: str) -> Column:
+        """Numeric value: the companion if any, else the column as double."""
+        return F.expr(self.num_sql(column))
+
+    def ts(self, column: str) -> Column:
+        """Timestamp value: the companion if any, else the column parsed."""
+        return F.expr(self.ts_sql(column))
 
     def key(self, column: str) -> Column:
-        return match_key(q(column))
+        return F.expr(self.key_sql(column))
 
     def label(self, column: str) -> Column:
-        return category_label(q(column))
+        return F.expr(self.label_sql(column))
 
     def sort_value(self, column: str) -> Column:
         """Value a table sorts on: typed for dates and numbers, else the key."""

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sparkboard.functions.sqltext import text as sql_literal
+
 # Unicode space separators trimmed from keys and labels: U+0020, U+00A0,
 # U+1680, U+2000-U+200A, U+202F, U+205F and U+3000. Tabs are not included.
 SPACE_SEPARATORS = (
@@ -50,6 +52,16 @@ def remove_whitespace(c: Column) -> Column:
     return F.translate(c, WHITESPACE, "")
 
 
+def match_key_sql(expr: str) -> str:
+    """SQL text of ``match_key`` over a SQL expression."""
+    return f"lower(btrim(coalesce(CAST({expr} AS STRING), ''), {sql_literal(SPACE_SEPARATORS)}))"
+
+
+def label_sql(expr: str, null_label: str = NULL_LABEL) -> str:
+    """SQL text of ``category_label`` over a SQL expression."""
+    return f"coalesce(btrim(CAST({expr} AS STRING), {sql_literal(SPACE_SEPARATORS)}), {sql_literal(null_label)})"
+
+
 def match_key(c: Column) -> Column:
     """Filter key: NULL as '', outer space separators removed, lower case."""
     return F.lower(trim_spaces(F.coalesce(c.cast("string"), F.lit(""))))

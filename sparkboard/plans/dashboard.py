@@ -29,7 +29,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkboard.dataset import Dataset
-from sparkboard.functions.dates import date_bucket
+from sparkboard.functions import sqltext
+from sparkboard.functions.dates import BUCKET_FORMATS
+from sparkboard.functions.sqltext import text
 from sparkboard.operators import browse, measures
 from sparkboard.operators.filters import FilterPlan, plan_filters
 from sparkboard.specs import (AGGREGATIONS, MAX_TOP_N, Chart, Dashboard, Kpi, clamp,
@@ -56,13 +58,15 @@ class DashboardResult:
 
 @dataclass(frozen=True)
 class _Series:
+    """One aggregated widget, with its label, measure and guard as SQL text."""
+
     widget_id: str
     kind: str  # kpi, top or trend
     aggregation: str
-    label: Column | None
-    measure: Column | None
+    label: str | None
+    measure: str | None
     limit: int | None
-    guard: Column | None = None
+    guard: str | None = None
 
 
 def _check_aggregation(name: str) -> str:
@@ -72,7 +76,7 @@ def _check_aggregation(name: str) -> str:
     return agg
 
 
-def _measure(ds: Dataset, column: str | None, aggregation: str) -> Column | None:
+def _measure(ds: Dataset, column: str | None, aggregation: str) -> str | None:
     if aggregation == "count":
         return None
     resolved = ds.resolve(column)
@@ -80,7 +84,7 @@ def _measure(ds: Dataset, column: str | None, aggregation: str) -> Column | None
         raise ValueError(f"unknown column {column!r}")
     if ds.kind(resolved) == "date":
         raise ValueError(f"{aggregation} needs a number column, {resolved!r} is a date")
-    return ds.num(resolved)
+    return ds.num_sql(resolved)
 
 
 def _kpi_series(ds: Dataset, kpi: Kpi) -> _Series:
@@ -97,37 +101,42 @@ def _chart_series(ds: Dataset, chart: Chart) -> _Series:
         d = ds.resolve(chart.date_column)
         if d is None or ds.kind(d) != "date":
             raise ValueError(f"{chart.date_column!r} is not a date column")
-        ts = ds.ts(d)
-        return _Series(chart.id, "trend", agg, date_bucket(ts, chart.granularity),
-                       _measure(ds, chart.y_column, agg), None, ts.isNotNull())
+        ts = ds.ts_sql(d)
+        pattern = BUCKET_FORMATS.get(str(chart.granularity or "").strip().lower(), BUCKET_FORMATS["day"])
+        return _Series(chart.id, "trend", agg, f"date_format({ts}, {text(pattern)})",
+                       _measure(ds, chart.y_column, agg), None, f"{ts} IS NOT NULL")
     if mode in ("categorias", "composicion"):
         x = ds.resolve(chart.x_column)
         if x is None:
             raise ValueError(f"unknown column {chart.x_column!r}")
         n = clamp(chart.top_n, 1, MAX_TOP_N, DEFAULT_TOP_N)
-        return _Series(chart.id, "top", agg, ds.label(x), _measure(ds, chart.y_column, agg), n)
+        return _Series(chart.id, "top", agg, ds.label_sql(x), _measure(ds, chart.y_column, agg), n)
     raise ValueError(f"unknown chart mode {chart.mode!r}")
 
 
-def _value(aggregation: str) -> Column:
-    if aggregation == "count":
-        return F.col("rows").cast("double")
-    if aggregation == "sum":
-        return F.col("total").cast("double")
-    if aggregation == "avg":
-        return F.try_divide(F.col("total").cast("double"), F.col("n"))
-    if aggregation == "min":
-        return F.col("low")
-    return F.col("high")
+_VALUES = {
+    "count": "CAST(rows AS DOUBLE)",
+    "sum": "CAST(total AS DOUBLE)",
+    "avg": "try_divide(CAST(total AS DOUBLE), n)",
+    "min": "low",
+    "max": "high",
+}
+
+
+def _case(series: list[_Series], pick) -> str:
+    return "CASE widget_id " + " ".join(f"WHEN {text(s.widget_id)} THEN {pick(s)}" for s in series) + " END"
 
 
-def _case(series: list[_Series], pick) -> Column:
-    wid = F.col("widget_id")
-    expr = None
-    for s in series:
-        expr = (F.when(wid == s.widget_id, pick(s)) if expr is None
-                else expr.when(wid == s.widget_id, pick(s)))
-    return expr
+def _entry(s: _Series, group: str | None = None, real: bool = True, group_value=None) -> str:
+    fields = []
+    if group:
+        fields.append(f"{text(group)}, CAST({'NULL' if group_value is None else group_value} AS BIGINT)")
+    fields += [f"'widget_id', {text(s.widget_id)}",
+               f"'label', CAST({s.label if real and s.label else 'NULL'} AS STRING)",
+               f"'m', CAST({s.measure if real and s.measure else 'NULL'} AS DOUBLE)",
+               f"'real', {'true' if real else 'false'}"]
+    entry = "named_struct(" + ", ".join(fields) + ")"
+    return f"CASE WHEN {s.guard} THEN {entry} END" if real and s.guard else entry
 
 
 def series_values(spark: SparkSession, df: DataFrame, series: list[_Series],
@@ -136,53 +145,39 @@ def series_values(spark: SparkSession, df: DataFrame, series: list[_Series],
 
     With ``group``, every widget is computed per value of that column (for
     example one dashboard per saved view); ``groups`` lists the values that
-    must get KPI rows even when they select no row.
+    must get KPI rows even when they select no row. Expressions are written
+    as SQL text, so a plan of many widgets is built in a few calls.
     """
     keys = [group] if group else []
     schema = VALUES_SCHEMA if not group else f"{group} bigint, " + VALUES_SCHEMA
     if not series:
         return spark.createDataFrame([], schema)
-    entries = []
-    for s in series:
-        entry = F.struct(F.lit(s.widget_id).alias("widget_id"),
-                         (s.label if s.label is not None else F.lit(None)).cast("string").alias("label"),
-                         (s.measure if s.measure is not None else F.lit(None)).cast("double").alias("m"),
-                         F.lit(True).alias("real"))
-        entries.append(entry if s.guard is None else F.when(s.guard, entry))
-    rows = (df.select(*keys, F.explode(F.array(*entries)).alias("e")).where(F.col("e").isNotNull())
-            .select(*keys, "e.*"))
-    kpi_ids = [s.widget_id for s in series if s.kind == "kpi"]
-    if kpi_ids:
+    entries = F.expr("explode(array(" + ", ".join(_entry(s) for s in series) + "))")
+    rows = df.select(*keys, entries.alias("e")).where(F.col("e").isNotNull()).select(*keys, "e.*")
+    kpis = [s for s in series if s.kind == "kpi"]
+    if kpis:
         # one empty entry per KPI (and group), so a KPI over no rows still has a row
-        pairs = [(g, w) for g in (groups or [None]) for w in kpi_ids]
-        blanks = spark.range(1).select(F.inline(F.array(*[F.struct(
-            *([F.lit(g).cast("bigint").alias(group)] if group else []),
-            F.lit(w).alias("widget_id"), F.lit(None).cast("string").alias("label"),
-            F.lit(None).cast("double").alias("m"), F.lit(False).alias("real")) for g, w in pairs])))
-        rows = rows.unionByName(blanks)
+        blanks = [_entry(s, group, False, g) for g in (groups or [None]) for s in kpis]
+        rows = rows.unionByName(spark.range(1).select(F.expr("inline(array(" + ", ".join(blanks) + "))")))
     grouped = rows.groupBy(*keys, "widget_id", "label").agg(
-        F.count_if("real").alias("rows"),
-        F.count("m").alias("n"),
-        F.sum(F.col("m").try_cast("decimal(38,6)")).alias("total"),
-        F.min("m").alias("low"),
-        F.max("m").alias("high"),
-    )
+        F.expr("count_if(real)").alias("rows"), F.expr("count(m)").alias("n"),
+        F.expr("sum(try_cast(m AS DECIMAL(38,6)))").alias("total"),
+        F.expr("min(m)").alias("low"), F.expr("max(m)").alias("high"))
     valued = grouped.select(*keys, "widget_id", "label",
-                            _case(series, lambda s: _value(s.aggregation)).alias("value"))
+                            F.expr(_case(series, lambda s: _VALUES[s.aggregation])).alias("value"))
     trend_ids = [s.widget_id for s in series if s.kind == "trend"]
-    is_trend = F.col("widget_id").isin(trend_ids) if trend_ids else F.lit(False)
+    is_trend = ("widget_id IN (" + ", ".join(text(t) for t in trend_ids) + ")") if trend_ids else "false"
+    by = ", ".join([sqltext.name(k) for k in keys] + ["widget_id"])
     # Trend buckets each get their own window partition (rank 1) so one
     # literal limit can serve every top-N widget.
-    rank_window = Window.partitionBy(*keys, "widget_id", F.when(is_trend, F.col("label"))).orderBy(
-        F.col("value").desc_nulls_last(), F.col("label").asc())
-    limited = valued.withColumn("_rank", F.row_number().over(rank_window)).where(
-        F.col("_rank") <= MAX_TOP_N)
-    position_window = Window.partitionBy(*keys, "widget_id").orderBy(
-        F.when(~is_trend, F.col("value")).desc_nulls_last(), F.col("label").asc())
-    limit = _case(series, lambda s: F.lit(s.limit if s.limit is not None else 2**31 - 1))
-    numbered = limited.withColumn("position", F.row_number().over(position_window))
-    return numbered.where(F.col("position") <= limit).select(
-        *keys, "widget_id", F.col("position").cast("int"), "label", "value")
+    rank = F.expr(f"row_number() OVER (PARTITION BY {by}, CASE WHEN {is_trend} THEN label END "
+                  f"ORDER BY value DESC NULLS LAST, label ASC)")
+    limited = valued.withColumn("_rank", rank).where(F.col("_rank") <= MAX_TOP_N)
+    position = F.expr(f"row_number() OVER (PARTITION BY {by} ORDER BY CASE WHEN NOT ({is_trend}) THEN value END "
+                      f"DESC NULLS LAST, label ASC)")
+    limit = F.expr(_case(series, lambda s: str(s.limit if s.limit is not None else 2**31 - 1)))
+    return (limited.withColumn("position", position).where(F.col("position") <= limit)
+            .select(*keys, "widget_id", F.col("position").cast("int"), "label", "value"))
 
 
 def dashboard_series(ds: Dataset, dashboard: Dashboard) -> tuple[list[_Series], list[tuple[str, str]]]:
