@@ -41,19 +41,24 @@ _LONGEST_DATETIME = 64
 # One pattern for every layout: year-first (groups 1-4), year-last
 # (groups 5-8) or anything else (no group).
 _ANY_LAYOUT = "(?s)" + YEAR_FIRST + "|" + YEAR_LAST + "|^.*$"
-# Candidates in the order they are tried, separated by '|': year/month/day,
-# then the preferred and the other day/month order. Empty groups give '--',
-# which no cast accepts.
-_DAY_FIRST = "$1-$2-$3$4|$7-$6-$5$8|$7-$5-$6$8"
-_MONTH_FIRST = "$1-$2-$3$4|$7-$5-$6$8|$7-$6-$5$8"
+# ISO text of the first candidate: year-first text gives its year/month/day
+# (groups 5-8 are empty), year-last text its preferred day/month order
+# (groups 1-4 are empty). The second candidate is the other order. Text of
+# no layout gives '--', which no cast accepts.
+_DAY_FIRST = ("$1$7-$2$6-$3$5$4$8", "$7-$5-$6$8")
+_MONTH_FIRST = ("$1$7-$2$5-$3$6$4$8", "$7-$6-$5$8")
 
 
 def timestamp_sql(expr: str, dayfirst_sql: str = "true") -> str:
     """SQL text of ``parse_timestamp`` over SQL expressions."""
-    order = (f"CASE WHEN coalesce({dayfirst_sql}, true) THEN {text(_DAY_FIRST)} "
-             f"ELSE {text(_MONTH_FIRST)} END")
-    candidates = f"split(regexp_replace({normalized_datetime_sql(expr)}, {text(_ANY_LAYOUT)}, {order}), '[|]')"
-    parsed = "coalesce(" + ", ".join(f"try_cast(get({candidates}, {i}) AS TIMESTAMP_NTZ)" for i in range(3)) + ")"
+    normalized = normalized_datetime_sql(expr)
+    prefer_day = f"coalesce({dayfirst_sql}, true)"
+
+    def candidate(i: int) -> str:
+        order = f"CASE WHEN {prefer_day} THEN {text(_DAY_FIRST[i])} ELSE {text(_MONTH_FIRST[i])} END"
+        return f"try_cast(regexp_replace({normalized}, {text(_ANY_LAYOUT)}, {order}) AS TIMESTAMP_NTZ)"
+
+    parsed = f"coalesce({candidate(0)}, {candidate(1)})"
     # A date-time text is short and holds a date separator: other text skips the parse.
     raw = f"CAST({expr} AS STRING)"
     return (f"CASE WHEN length({raw}) BETWEEN 6 AND {_LONGEST_DATETIME} "
@@ -74,9 +79,10 @@ def parse_timestamp(expr: str, dayfirst=True) -> Column:
     month/day/year), then the other order; the first valid date wins. Years
     have four digits.
 
-    One ``regexp_replace`` writes the candidates as ISO text; the
+    A ``regexp_replace`` rewrites the text as ISO text in the first order to
+    try, and again in the other order only if that fails; the
     string-to-``timestamp_ntz`` cast checks the calendar date and the clock
-    without any time zone, and the first candidate that casts wins.
+    without any time zone.
     ``expr`` is a SQL expression (for example a quoted column name) and
     ``dayfirst`` a Python bool or a SQL boolean expression.
     """
