@@ -27,8 +27,9 @@ _LONGEST_AMOUNT = 64
 
 def declared_number_sql(expr: str, decimal_mark_sql: str) -> str:
     """SQL text of ``parse_number_declared`` over SQL expressions."""
-    t = (f"regexp_replace(translate(CAST({expr} AS STRING), {text(WHITESPACE)}, ''), "
-         f"{text(chr(94) + chr(92) + '((.+)' + chr(92) + ')$')}, '-$1')")
+    w = f"translate(CAST({expr} AS STRING), {text(WHITESPACE)}, '')"
+    t = (f"CASE WHEN startswith({w}, '(') THEN regexp_replace({w}, "
+         f"{text(chr(94) + chr(92) + '((.+)' + chr(92) + ')$')}, '-$1') ELSE {w} END")
     normalized = (f"CASE WHEN {decimal_mark_sql} = ',' THEN translate({t}, ',.', '.') "
                   f"ELSE translate({t}, '.,', '.') END")
     return (f"CASE WHEN translate({t}, '{NUMBER_CHARACTERS},', '') = '' "
@@ -38,8 +39,10 @@ def declared_number_sql(expr: str, decimal_mark_sql: str) -> str:
 def guessed_number_sql(expr: str) -> str:
     """SQL text of ``parse_number_guessed`` over a SQL expression."""
     w = f"translate(CAST({expr} AS STRING), {text(WHITESPACE)}, '')"
-    signed = f"regexp_replace({w}, {text(chr(94) + chr(92) + '([+-]?(.*)' + chr(92) + ')$')}, '-$1')"
-    body = f"regexp_replace({signed}, '^[+-]', '')"
+    signed = (f"CASE WHEN startswith({w}, '(') THEN regexp_replace({w}, "
+              f"{text(chr(94) + chr(92) + '([+-]?(.*)' + chr(92) + ')$')}, '-$1') ELSE {w} END")
+    body = (f"CASE WHEN startswith({signed}, '-') OR startswith({signed}, '+') THEN substr({signed}, 2) "
+            f"ELSE {signed} END")
     both = f"(contains({body}, '.') AND contains({body}, ','))"
     normalized = (f"CASE WHEN {both} AND {body} RLIKE '[.][^,]*$' THEN translate({body}, ',', '') "
                   f"WHEN {both} THEN translate({body}, ',.', '.') "
