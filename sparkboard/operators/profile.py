@@ -80,21 +80,21 @@ def cardinality(df: DataFrame, columns: list[str], relative_error: float = 0.01,
                 exact_below: int = 40) -> DataFrame:
     """Estimated distinct trimmed, non-blank values per column.
 
-    HyperLogLog++ (``approx_count_distinct``) in one pass; columns whose
-    estimate is small are then counted exactly in a second pass that only
-    moves their few distinct values.
+    The columns are unpivoted and grouped by column, so each group keeps one
+    HyperLogLog++ sketch (``approx_count_distinct``). Columns whose estimate
+    is small are then counted exactly in a second pass that only moves their
+    few distinct values.
     """
-    values = {c: strip_whitespace(q(c).cast("string")) for c in columns}
-    kept = {c: F.when(v != F.lit(""), v) for c, v in values.items()}
-    estimates = df.agg(*[F.approx_count_distinct(v, relative_error).alias(f"e{i}")
-                         for i, v in enumerate(kept.values())]).first()
-    out = {c: int(estimates[f"e{i}"]) for i, c in enumerate(columns)}
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), strip_whitespace(q(c).cast("string")).alias("value"))
+        for c in columns])).alias("c")).select("c.*").where(F.col("value") != F.lit(""))
+    estimates = {r["column_name"]: int(r["estimate"]) for r in cells.groupBy("column_name").agg(
+        F.approx_count_distinct("value", relative_error).alias("estimate")).collect()}
+    out = {c: estimates.get(c, 0) for c in columns}
     small = [c for c in columns if out[c] <= exact_below]
     if small:
-        cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), kept[c].alias("value"))
-                                    for c in small]))
-        exact = (df.select(cells.alias("c")).select("c.*").where(F.col("value").isNotNull())
-                 .distinct().groupBy("column_name").count().collect())
+        exact = (cells.where(F.col("column_name").isin(small)).distinct()
+                 .groupBy("column_name").count().collect())
         for c in small:
             out[c] = 0
         for row in exact:
