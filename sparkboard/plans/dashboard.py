@@ -38,7 +38,6 @@ from sparkboard.specs import (AGGREGATIONS, MAX_TOP_N, Chart, Dashboard, Kpi, cl
                               DEFAULT_TOP_N)
 
 VALUES_SCHEMA = "widget_id string, position int, label string, value double"
-ENTRY_SCHEMA = "widget_id string, label string, m double, real boolean"
 
 
 @dataclass

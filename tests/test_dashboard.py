@@ -11,6 +11,7 @@ from sparkboard.jobs import products, tickets
 from sparkboard.plans.dashboard import run_dashboard
 from sparkboard.specs import Chart, Dashboard, DateRange, Filter, Kpi, Table
 
+# Rows made up for the test, with a decimal comma and day-first dates.
 ROWS = [
     (1, "Cafe", "10,5", "01/05/2025 09:00"),
     (2, " cafe ", "1.000,00", "31/05/2025 23:59:59"),

@@ -16,6 +16,7 @@ FILES_SCHEMA = ("export_id bigint, file_name string, source_kind string, delimit
                 "modified_at timestamp_ntz, size_bytes bigint, header array<string>, loaded boolean")
 
 
+# Catalogue rows made up for the test.
 def _file(export_id, name, delimiter=";", mark=",", header=("a", "b", "c"), modified=dt.datetime(2025, 3, 1),
           kind="tickets"):
     return (export_id, name, kind, delimiter, mark, "utf-8", True, dt.datetime(2025, 1, 1),

@@ -12,7 +12,7 @@ from sparkboard.operators import browse, measures
 from sparkboard.operators.filters import IGNORED, SKIPPED, filter_dataset, plan_filters
 from sparkboard.specs import DateRange, Filter
 
-# Decimal comma, day-first dates; ties break on id.
+# Rows made up for the test: decimal comma, day-first dates; ties break on id.
 EDGE_ROWS = [
     (1, "Cafe", "10,5", "01/05/2025 09:00"),
     (2, " cafe ", "1.000,00", "31/05/2025 23:59:59"),

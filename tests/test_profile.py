@@ -25,7 +25,7 @@ def test_frequent_labels_are_within_bounds(spark, mid_dir):
 
 
 def test_small_summaries_still_bound_errors(spark):
-    # Many distinct labels and a few heavy ones, with only 5 counters per partition.
+    # Labels made up for the test: many distinct ones and two heavy ones, 5 counters per partition.
     rows = [("hot",)] * 400 + [("warm",)] * 200 + [(f"cold{i}",) for i in range(400)]
     df = spark.createDataFrame(rows, "label string").repartition(4)
     got = {r["label"]: r["estimate"] for r in profile.frequent_labels(df, 2, counters=5).collect()}
