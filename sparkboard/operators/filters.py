@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from sparkboard.dataset import Dataset
 from sparkboard.functions.dates import has_clock_time, parse_timestamp
 from sparkboard.functions.numbers import parse_number_guessed
-from sparkboard.functions.text import SPACE_SEPARATORS, match_key
+from sparkboard.functions import sqltext
+from sparkboard.functions.text import SPACE_SEPARATORS, match_key_sql
 from sparkboard.specs import COMPARISONS, DateRange, Filter
 
 APPLIED, SKIPPED, IGNORED = "applied", "skipped", "ignored"
@@ -180,7 +181,7 @@ def resolve_filter(ds: Dataset, flt: Filter, literals: Literals, index: int = 0,
     if not words:
         return ignored("only blank items")
     key = ds.key(column)
-    keys = [match_key(F.lit(w)) for w in words]
+    keys = [F.expr(match_key_sql(sqltext.text(w))) for w in words]
     if op == "neq":
         return outcome(key != keys[0])
     if op == "contains":
