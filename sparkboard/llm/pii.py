@@ -156,6 +156,7 @@ def redact(docs: DataFrame) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """The personal data in every document: counts and a digest of the sure spans, and all spans."""
     found = find_personal_data(table(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{k}") for i, k in enumerate(KINDS)]
     return found.select("doc_id", *counts, F.sha2(spelled(F.array_sort("base")), 256).alias("base_sha256"),
                         spelled(F.col("spans")).alias("spans"))
