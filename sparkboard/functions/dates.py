@@ -34,10 +34,6 @@ def normalized_datetime_sql(expr: str) -> str:
             f"ELSE {s} END, 'T-', ' /')")
 
 
-# Longest text that can still be a date-time: a padded 'yyyy-MM-dd HH:mm:ss'
-# with a long fraction of a second.
-_LONGEST_DATETIME = 64
-
 # One pattern for every layout: year-first (groups 1-4), year-last
 # (groups 5-8) or anything else (no group).
 _ANY_LAYOUT = "(?s)" + YEAR_FIRST + "|" + YEAR_LAST + "|^.*$"
@@ -59,9 +55,9 @@ def timestamp_sql(expr: str, dayfirst_sql: str = "true") -> str:
         return f"try_cast(regexp_replace({normalized}, {text(_ANY_LAYOUT)}, {order}) AS TIMESTAMP_NTZ)"
 
     parsed = f"coalesce({candidate(0)}, {candidate(1)})"
-    # A date-time text is short and holds a date separator: other text skips the parse.
+    # A date-time text holds a date separator: other text skips the parse.
     raw = f"CAST({expr} AS STRING)"
-    return (f"CASE WHEN length({raw}) BETWEEN 6 AND {_LONGEST_DATETIME} "
+    return (f"CASE WHEN length({raw}) >= 6 "
             f"AND (contains({raw}, '/') OR contains({raw}, '-')) THEN {parsed} END")
 
 

@@ -21,8 +21,6 @@ from sparkboard.functions.sqltext import text
 from sparkboard.functions.text import WHITESPACE
 
 NUMBER_CHARACTERS = "0123456789.+-"
-# Longest text read as a guessed amount, padding included.
-_LONGEST_AMOUNT = 64
 
 
 def declared_number_sql(expr: str, decimal_mark_sql: str) -> str:
@@ -51,10 +49,9 @@ def guessed_number_sql(expr: str) -> str:
                   f"ELSE translate({body}, ',', '.') END")
     value = (f"(CASE WHEN translate({body}, '0123456789.,', '') = '' THEN try_cast({normalized} AS DOUBLE) END) "
              f"* (CASE WHEN startswith({signed}, '-') THEN -1.0D ELSE 1.0D END)")
-    # Amount text is short and holds a digit: other text skips the parse.
+    # Amount text holds a digit: other text skips the parse.
     raw = f"CAST({expr} AS STRING)"
-    return (f"CASE WHEN length({raw}) <= {_LONGEST_AMOUNT} AND translate({raw}, '0123456789', '') <> {raw} "
-            f"THEN {value} END")
+    return f"CASE WHEN translate({raw}, '0123456789', '') <> {raw} THEN {value} END"
 
 
 def parse_number_declared(expr: str, decimal_mark="'.'") -> Column:

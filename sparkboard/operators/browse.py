@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkboard.dataset import Dataset, q
 from sparkboard.functions.text import match_key, trim_spaces
-from sparkboard.specs import (DEFAULT_PAGE_SIZE, DEFAULT_SUGGESTIONS, MAX_PAGE, MAX_PAGE_SIZE,
-                              MAX_SUGGESTIONS, clamp)
+from sparkboard.specs import (DEFAULT_PAGE_SIZE, DEFAULT_SUGGESTIONS, count_or)
 
 FALLBACK_COLUMNS = 8
 
@@ -39,7 +38,7 @@ def distinct_values(ds: Dataset, column: str, limit: int = DEFAULT_SUGGESTIONS,
 
     With ``search``, only values whose match key contains the search key.
     """
-    n = clamp(limit, 1, MAX_SUGGESTIONS, DEFAULT_SUGGESTIONS)
+    n = count_or(limit, DEFAULT_SUGGESTIONS)
     c = ds.resolve(column)
     if c is None:
         raise ValueError(f"unknown column {column!r}")
@@ -60,7 +59,7 @@ def facet_values(ds: Dataset, columns, limit: int = DEFAULT_SUGGESTIONS) -> Data
     One pass: the columns are unpivoted, de-duplicated, and ranked with a
     window whose limit Spark applies before the shuffle.
     """
-    n = clamp(limit, 1, MAX_SUGGESTIONS, DEFAULT_SUGGESTIONS)
+    n = count_or(limit, DEFAULT_SUGGESTIONS)
     resolved = ds.resolve_many(columns)
     pairs = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), _shown_text(q(c)).alias("value"))
@@ -97,11 +96,10 @@ def table_page(ds: Dataset, columns, sort_by: str | None, sort_dir: str = "desc"
                page: int = 1, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """One page of original values, numbered by absolute position.
 
-    Size is clamped to 1..1,000 and the page to 1..999,999; past the end
-    the page is empty.
+    Size and page are at least 1; past the end the page is empty.
     """
-    size = clamp(page_size, 1, MAX_PAGE_SIZE, DEFAULT_PAGE_SIZE)
-    number = clamp(page, 1, MAX_PAGE, 1)
+    size = count_or(page_size, DEFAULT_PAGE_SIZE)
+    number = count_or(page, 1)
     shown = ds.resolve_many(columns) or ds.columns[:FALLBACK_COLUMNS]
     orders = sort_orders(ds, sort_by, sort_dir)
     ordered = ds.df.orderBy(*orders)
@@ -113,7 +111,7 @@ def table_page(ds: Dataset, columns, sort_by: str | None, sort_dir: str = "desc"
 
 def page_count(ds: Dataset, page_size: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     """total_rows, page_size and total_pages (rounded up, at least 1)."""
-    size = clamp(page_size, 1, MAX_PAGE_SIZE, DEFAULT_PAGE_SIZE)
+    size = count_or(page_size, DEFAULT_PAGE_SIZE)
     return ds.df.agg(F.count(F.lit(1)).alias("total_rows")).select(
         "total_rows", F.lit(size).cast("int").alias("page_size"),
         F.greatest(F.lit(1).cast("bigint"), F.ceil(F.col("total_rows") / F.lit(size)).cast("bigint"))

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from sparkboard.dataset import Dataset
 from sparkboard.functions.dates import date_bucket
 from sparkboard.functions.numbers import exact_mean, exact_sum
-from sparkboard.specs import (AGGREGATIONS, DEFAULT_POINTS, DEFAULT_TOP_N, MAX_POINTS,
-                              MAX_TOP_N, clamp)
+from sparkboard.specs import (AGGREGATIONS, DEFAULT_POINTS, DEFAULT_TOP_N,
+                              count_or)
 
 
 def aggregate(value: Column | None, aggregation: str) -> Column:
@@ -76,7 +76,7 @@ def category_values(ds: Dataset, x_column: str, y_column: str | None,
 def top_categories(ds: Dataset, x_column: str, y_column: str | None,
                    aggregation: str = "sum", top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Top N labels by value, NULL values last, ties by label: position, label, value."""
-    n = clamp(top_n, 1, MAX_TOP_N, DEFAULT_TOP_N)
+    n = count_or(top_n, DEFAULT_TOP_N)
     order = (F.col("value").desc_nulls_last(), F.col("label").asc())
     top = category_values(ds, x_column, y_column, aggregation).orderBy(*order).limit(n)
     return _numbered(top, *order).select(
@@ -115,7 +115,7 @@ def scatter_points(ds: Dataset, x_column: str, y_column: str,
 
     A plain limit in file order, not a sample.
     """
-    n = clamp(limit, 1, MAX_POINTS, DEFAULT_POINTS)
+    n = count_or(limit, DEFAULT_POINTS)
     x, y = ds.resolve(x_column), ds.resolve(y_column)
     if x is None or y is None:
         raise ValueError("scatter needs two known columns")

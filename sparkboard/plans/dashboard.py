@@ -34,7 +34,7 @@ from sparkboard.functions.dates import BUCKET_FORMATS
 from sparkboard.functions.sqltext import text
 from sparkboard.operators import browse, measures
 from sparkboard.operators.filters import FilterPlan, plan_filters
-from sparkboard.specs import (AGGREGATIONS, MAX_TOP_N, Chart, Dashboard, Kpi, clamp,
+from sparkboard.specs import (AGGREGATIONS, Chart, Dashboard, Kpi, count_or,
                               DEFAULT_TOP_N)
 
 VALUES_SCHEMA = "widget_id string, position int, label string, value double"
@@ -108,7 +108,7 @@ def _chart_series(ds: Dataset, chart: Chart) -> _Series:
         x = ds.resolve(chart.x_column)
         if x is None:
             raise ValueError(f"unknown column {chart.x_column!r}")
-        n = clamp(chart.top_n, 1, MAX_TOP_N, DEFAULT_TOP_N)
+        n = count_or(chart.top_n, DEFAULT_TOP_N)
         return _Series(chart.id, "top", agg, ds.label_sql(x), _measure(ds, chart.y_column, agg), n)
     raise ValueError(f"unknown chart mode {chart.mode!r}")
 
@@ -171,7 +171,8 @@ def series_values(spark: SparkSession, df: DataFrame, series: list[_Series],
     # literal limit can serve every top-N widget.
     rank = F.expr(f"row_number() OVER (PARTITION BY {by}, CASE WHEN {is_trend} THEN label END "
                   f"ORDER BY value DESC NULLS LAST, label ASC)")
-    limited = valued.withColumn("_rank", rank).where(F.col("_rank") <= MAX_TOP_N)
+    most = max((s.limit for s in series if s.limit is not None), default=1)
+    limited = valued.withColumn("_rank", rank).where(F.col("_rank") <= most)
     position = F.expr(f"row_number() OVER (PARTITION BY {by} ORDER BY CASE WHEN NOT ({is_trend}) THEN value END "
                       f"DESC NULLS LAST, label ASC)")
     limit = F.expr(_case(series, lambda s: str(s.limit if s.limit is not None else 2**31 - 1)))

@@ -67,7 +67,7 @@ def read_refreshed(spark: SparkSession, table_dir: str) -> DataFrame:
     last = manifest.agg(F.max("run")).first()[0]
     ids = manifest.where(F.col("run") == last).select("export_id")
     data = spark.read.parquet(f"{table_dir}/data")
-    return data.join(F.broadcast(ids), "export_id", "left_semi").select(*TYPED_PRODUCT_COLUMNS)
+    return data.join(ids, "export_id", "left_semi").select(*TYPED_PRODUCT_COLUMNS)
 
 
 def refresh_typed_products(spark: SparkSession, product_lines: DataFrame, export_files: DataFrame,

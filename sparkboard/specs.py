@@ -18,22 +18,18 @@ COMPOSITION_CHARTS = ("pie", "dona", "polar")
 SCATTER_CHARTS = ("puntos",)
 
 DEFAULT_TOP_N = 12
-MAX_TOP_N = 200
 DEFAULT_POINTS = 150
-MAX_POINTS = 2000
 DEFAULT_PAGE_SIZE = 100
-MAX_PAGE_SIZE = 1000
-MAX_PAGE = 999_999
 DEFAULT_SUGGESTIONS = 30
-MAX_SUGGESTIONS = 100
 
 
-def clamp(value, low: int, high: int, default: int) -> int:
+def count_or(value, default: int) -> int:
+    """``value`` as a count of at least 1, or the default where it is no number."""
     try:
         number = int(value)
     except (TypeError, ValueError):
         return default
-    return max(low, min(high, number))
+    return max(1, number)
 
 
 @dataclass(frozen=True)

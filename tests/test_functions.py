@@ -136,3 +136,10 @@ def test_display_formats(spark):
     assert rows[3][2] == "2"
     assert tuple(rows[4]) == ("-", "-", "-")
     assert rows[5][0] == "$0.00"
+
+
+def test_padding_of_any_length_is_trimmed(spark):
+    pad = " " * 70
+    row = spark.createDataFrame([("01/05/2025" + pad, "5" + pad)], "d string, n string").select(
+        parse_timestamp("`d`").cast("string").alias("d"), parse_number_guessed("`n`").alias("n")).first()
+    assert tuple(row) == ("2025-05-01 00:00:00", 5.0)
