@@ -8,20 +8,21 @@ converted before.
 
 Layout of a refreshed table folder:
 
-* ``data/``: typed rows, partitioned by ``export_id``. A conversion run
-  overwrites exactly the partitions it converts (dynamic partition
-  overwrite), so a run that stopped midway and is started again rewrites
-  those partitions instead of adding duplicates.
-* ``manifest/run=<n>/``: written after the data of run ``n`` is committed;
-  it lists the current versions at that run and whether each was converted
-  in it. The table is the data of the latest committed run's current ids.
-
-Partitions of superseded versions stay on disk but are no longer part of the
-table; removing them is left to the storage's own retention.
+* ``data/batch=<name>/``: the typed rows that one run converted. Every run
+  writes a folder of its own, so what a stopped run left is never read.
+* ``manifest/run=<n>/``: written after the data of run ``n``. It lists only what
+  changed: export versions that became current, with the batch holding their
+  rows, and versions that stopped being current. The newest entry of an export
+  counts. A run that stopped while writing its manifest is completed by the next.
+
+Rows of superseded versions stay on disk but are no longer part of the table;
+removing them is left to the storage's own retention.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,10 @@ from sparkboard.sources import exports
 
 TYPED_PRODUCT_COLUMNS = ["export_id", "row_no", "producto", "apertura_ts", "cantidad_num",
                          "precio_num", "subtotal_num", "total_num"]
+DATA_SCHEMA = ("export_id bigint, row_no int, producto string, apertura_ts timestamp_ntz, cantidad_num double, "
+               "precio_num double, subtotal_num double, total_num double, batch string")
+MANIFEST_SCHEMA = ("export_id bigint, modified_at timestamp_ntz, size_bytes bigint, is_current boolean, "
+                   "batch string, run int")
 
 
 def current_versions(export_files: DataFrame) -> DataFrame:
@@ -52,61 +57,48 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def _manifest(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    path = f"{table_dir}/manifest"
-    if not _path_exists(spark, path):
-        return None
-    return spark.read.parquet(path)
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet files under ``path``; no rows where nothing was written yet."""
+    return spark.read.schema(schema).parquet(path) if _path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _listed(manifest: DataFrame) -> DataFrame:
+    """The export versions in the table, each with the batch that holds its rows."""
+    newest = F.max(F.struct("run", "is_current", "modified_at", "size_bytes", "batch")).alias("newest")
+    return (manifest.groupBy("export_id").agg(newest).where("newest.is_current")
+            .select("export_id", "newest.modified_at", "newest.size_bytes", "newest.batch"))
 
 
 def read_refreshed(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The table as of the latest committed run: rows of its current versions."""
-    manifest = _manifest(spark, table_dir)
-    if manifest is None:
-        raise FileNotFoundError(f"no committed run in {table_dir}")
-    last = manifest.agg(F.max("run")).first()[0]
-    ids = manifest.where(F.col("run") == last).select("export_id")
-    data = spark.read.parquet(f"{table_dir}/data")
-    return data.join(ids, "export_id", "left_semi").select(*TYPED_PRODUCT_COLUMNS)
+    """The table as of the latest run: rows of its current versions."""
+    listed = _listed(_read(spark, f"{table_dir}/manifest", MANIFEST_SCHEMA))
+    data = _read(spark, f"{table_dir}/data", DATA_SCHEMA)
+    return data.join(listed, ["export_id", "batch"], "left_semi").select(*TYPED_PRODUCT_COLUMNS)
 
 
 def refresh_typed_products(spark: SparkSession, product_lines: DataFrame, export_files: DataFrame,
                            table_dir: str) -> DataFrame:
     """Brings the typed product table in ``table_dir`` up to date and returns it.
 
-    Only current versions not converted by an earlier committed run are
-    converted. A run with nothing new writes nothing.
+    Only current versions whose id, time and size no earlier run has recorded
+    are converted. A run with nothing new writes nothing.
     """
-    product_files = export_files.where(F.col("source_kind") == "productos")
-    current = current_versions(product_files).select(
-        F.col("current_export_id").alias("export_id"), "file_name",
-        F.col("current_modified_at").alias("modified_at"), F.col("current_size_bytes").alias("size_bytes"))
-    manifest = _manifest(spark, table_dir)
-    if manifest is None:
-        done = spark.createDataFrame([], "export_id bigint")
-        run = 1
-        last_ids = spark.createDataFrame([], "export_id bigint")
-    else:
-        done = manifest.where(F.col("converted")).select("export_id").distinct()
-        run = manifest.agg(F.max("run")).first()[0] + 1
-        last_ids = manifest.where(F.col("run") == run - 1).select("export_id")
-    todo = current.join(done, "export_id", "left_anti").select("export_id")
-    changed = (todo.limit(1).count() > 0
-               or current.select("export_id").join(last_ids, "export_id", "left_anti").limit(1).count() > 0
-               or last_ids.join(current.select("export_id"), "export_id", "left_anti").limit(1).count() > 0)
-    if not changed:
+    current = current_versions(export_files.where(F.col("source_kind") == "productos")).select(
+        F.col("current_export_id").alias("export_id"), F.col("current_modified_at").alias("modified_at"),
+        F.col("current_size_bytes").alias("size_bytes"))
+    manifest = _read(spark, f"{table_dir}/manifest", MANIFEST_SCHEMA)
+    listed = _listed(manifest)
+    same = [current[c].eqNullSafe(listed[c]) for c in ("export_id", "modified_at", "size_bytes")]
+    todo = current.join(listed, same, "left_anti")
+    gone = listed.join(current, "export_id", "left_anti")
+    batch = f"b{uuid.uuid4().hex}"
+    changes = (todo.withColumns({"is_current": F.lit(True), "batch": F.lit(batch)})
+               .unionByName(gone.withColumn("is_current", F.lit(False))))
+    if changes.isEmpty():
         return read_refreshed(spark, table_dir)
     lines = product_lines.join(todo, "export_id", "left_semi")
     typed = exports.typed_product_lines(lines, export_files).select(*TYPED_PRODUCT_COLUMNS)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        typed.write.mode("overwrite").partitionBy("export_id").parquet(f"{table_dir}/data")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    converted = todo.select("export_id", F.lit(True).alias("converted"))
-    entries = (current.join(converted, "export_id", "left")
-               .select("export_id", "file_name", "modified_at", "size_bytes",
-                       F.coalesce(F.col("converted"), F.lit(False)).alias("converted")))
-    entries.coalesce(1).write.mode("overwrite").parquet(f"{table_dir}/manifest/run={run}")
+    typed.write.parquet(f"{table_dir}/data/batch={batch}")
+    run = (manifest.agg(F.max("run")).first()[0] or 0) + 1
+    changes.write.mode("append").parquet(f"{table_dir}/manifest/run={run}")
     return read_refreshed(spark, table_dir)

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from sparkboard.session import checkpoint_root
@@ -99,3 +100,33 @@ def test_refresh_converts_only_new_versions(spark, small_dir):
     ids = {r["export_id"] for r in refreshed.select("export_id").distinct().collect()}
     assert product_file["export_id"] not in ids and newer["export_id"] in ids
     assert refreshed.where(F.col("export_id") == newer["export_id"]).count() == 3
+
+
+def test_refresh_restarts_after_a_stop_and_sees_changed_files(spark, small_dir, monkeypatch):
+    lines = exports.read_table(spark, small_dir, "product_lines")
+    files = exports.read_table(spark, small_dir, "export_files")
+    table = f"{checkpoint_root(spark)}/refresh-test-{uuid.uuid4().hex}"
+    # What a run leaves that stopped while writing its first manifest.
+    os.makedirs(f"{table}/manifest/run=1/_temporary/0")
+    first = versions.refresh_typed_products(spark, lines, files, table).count()
+    assert first > 0
+    # A run that stops after writing its data adds nothing to the table.
+    chosen = files.where(F.col("source_kind") == "productos").join(
+        versions.current_versions(files).select(F.col("current_export_id").alias("export_id")), "export_id").join(
+        lines.select("export_id").distinct(), "export_id").orderBy("export_id").first()["export_id"]
+    changed = files.withColumn("size_bytes", F.when(F.col("export_id") == chosen, F.col("size_bytes") + 1)
+                               .otherwise(F.col("size_bytes")))
+    shorter = lines.where((F.col("export_id") != chosen) | (F.col("row_no") == 1))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(type(lines.write), "mode", stop)
+        with pytest.raises(RuntimeError):
+            versions.refresh_typed_products(spark, shorter, changed, table)
+    assert versions.read_refreshed(spark, table).count() == first
+    # The next run converts the changed file again, under the same id.
+    again = versions.refresh_typed_products(spark, shorter, changed, table)
+    removed = lines.where((F.col("export_id") == chosen) & (F.col("row_no") != 1)).count()
+    assert removed > 0 and again.count() == first - removed
