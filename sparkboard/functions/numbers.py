@@ -79,15 +79,23 @@ def parse_number_guessed(expr: str) -> Column:
     return F.expr(guessed_number_sql(expr))
 
 
-def exact_sum(c: Column) -> Column:
-    """Sum of doubles accumulated as decimal(38,6), returned as double.
+def exact_sum_sql(value: str) -> str:
+    """SQL text of the sum of a double expression, returned as double.
 
-    Amounts carry at most a few decimals, so the decimal sum is exact and the
-    result does not depend on partitioning or row order.
+    The first six decimals of values below 1e22 are added as decimals, so the
+    sum of ordinary amounts does not depend on partitioning or row order. What
+    a decimal leaves over (0 for ordinary amounts) is added as a double.
     """
-    return F.sum(c.try_cast("decimal(38,6)")).cast("double")
+    fits = f"try_cast({value} AS DECIMAL(28,6))"
+    rest = f"sum({value} - coalesce(CAST({fits} AS DOUBLE), 0D))"
+    return f"({rest} + coalesce(CAST(sum({fits}) AS DOUBLE), 0D))"
 
 
-def exact_mean(c: Column) -> Column:
-    """Mean of the non-NULL values: the exact sum divided, as a double, by the count."""
-    return F.try_divide(F.sum(c.try_cast("decimal(38,6)")).cast("double"), F.count(c))
+def exact_sum(value: str) -> Column:
+    """Sum of the non-NULL values of a SQL expression (see ``exact_sum_sql``)."""
+    return F.expr(exact_sum_sql(value))
+
+
+def exact_mean(value: str) -> Column:
+    """Mean of the non-NULL values: the exact sum divided by the count."""
+    return F.expr(f"try_divide({exact_sum_sql(value)}, count({value}))")

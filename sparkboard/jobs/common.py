@@ -14,19 +14,19 @@ from sparkboard.sources import exports
 
 def products(spark: SparkSession, base_dir: str) -> Dataset:
     """Product lines with typed companions."""
-    return product_dataset(exports.read_lines(spark, base_dir, "product_lines"),
+    return product_dataset(exports.read_table(spark, base_dir, "product_lines"),
                            exports.read_table(spark, base_dir, "export_files"))
 
 
 def tickets(spark: SparkSession, base_dir: str) -> Dataset:
     """Ticket lines with typed companions."""
-    return ticket_dataset(exports.read_lines(spark, base_dir, "ticket_rows"),
+    return ticket_dataset(exports.read_table(spark, base_dir, "ticket_rows"),
                           exports.read_table(spark, base_dir, "export_files"))
 
 
 def snapshots(spark: SparkSession, base_dir: str) -> Dataset:
     """The typed ticket Parquet export, typed by its stored types."""
-    return stored_dataset(exports.read_lines(spark, base_dir, "ticket_snapshots", ("folio",)), ("folio",))
+    return stored_dataset(exports.read_table(spark, base_dir, "ticket_snapshots"), ("folio",))
 
 
 # Reference SQL (DuckDB) used by the tests to check the jobs independently.
@@ -44,6 +44,10 @@ def sql_trim_spaces(expr: str) -> str:
     return f"regexp_replace({expr}, '^{SPACES_SQL_CLASS}+|{SPACES_SQL_CLASS}+$', '', 'g')"
 
 
+def sql_strip_whitespace(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{WHITESPACE_SQL_CLASS}+|{WHITESPACE_SQL_CLASS}+$', '', 'g')"
+
+
 def sql_match_key(expr: str) -> str:
     return f"lower({sql_trim_spaces(f'coalesce(CAST({expr} AS VARCHAR), {chr(39)}{chr(39)})')})"
 

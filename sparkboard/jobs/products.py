@@ -33,12 +33,12 @@ def kpi_line_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def kpi_sales_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     ds = _scoped(spark, base_dir)
-    return ds.df.agg(exact_sum(ds.num("total")).alias("total_sum"))
+    return ds.df.agg(exact_sum(ds.num_sql("total")).alias("total_sum"))
 
 
 def kpi_price_avg(spark: SparkSession, base_dir: str) -> DataFrame:
     ds = _scoped(spark, base_dir)
-    return ds.df.agg(exact_mean(ds.num("precio")).alias("price_avg"))
+    return ds.df.agg(exact_mean(ds.num_sql("precio")).alias("price_avg"))
 
 
 def kpi_total_min(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -211,11 +211,11 @@ PRICE_QUANTITY_POINTS_SQL = (
     f"WITH {_TYPED} SELECT CAST(row_number() OVER (ORDER BY export_id, row_no) AS INTEGER) AS position, "
     f"cantidad_num AS x, precio_num AS y FROM typed WHERE cantidad_num IS NOT NULL AND precio_num IS NOT NULL "
     f"ORDER BY export_id, row_no LIMIT 150")
-_TRIMMED_GROUP = common.sql_trim_spaces("grupo")
+_TRIMMED_GROUP = common.sql_strip_whitespace("grupo")
 DISTINCT_GROUP_VALUES_SQL = (
     f"WITH v AS (SELECT DISTINCT {_TRIMMED_GROUP} AS value FROM product_lines WHERE {_TRIMMED_GROUP} <> '') "
     f"SELECT CAST(row_number() OVER (ORDER BY value) AS INTEGER) AS position, value FROM v ORDER BY value LIMIT 30")
-_TRIMMED_PRODUCT = common.sql_trim_spaces("producto")
+_TRIMMED_PRODUCT = common.sql_strip_whitespace("producto")
 SUGGEST_PRODUCT_VALUES_SQL = (
     f"WITH v AS (SELECT DISTINCT {_TRIMMED_PRODUCT} AS value FROM product_lines "
     f"WHERE {common.sql_match_key('clasificacion')} = 'alimentos' "

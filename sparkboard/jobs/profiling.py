@@ -12,7 +12,7 @@ from sparkboard.sources import exports
 
 
 def _product_lines_with_order(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = exports.read_lines(spark, base_dir, "product_lines")
+    lines = exports.read_table(spark, base_dir, "product_lines")
     files = exports.file_settings(exports.read_table(spark, base_dir, "export_files"))
     return lines.join(files, "export_id", "left")
 
@@ -37,14 +37,14 @@ def approx_column_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = []
     for table, columns in (("product_lines", exports.PRODUCT_TEXT_COLUMNS),
                            ("ticket_rows", exports.TICKET_TEXT_COLUMNS)):
-        df = exports.read_lines(spark, base_dir, table)
+        df = exports.read_table(spark, base_dir, table)
         parts.append(profile.cardinality(df, columns).select(F.lit(table).alias("table_name"), "*"))
     return parts[0].unionByName(parts[1])
 
 
 def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most frequent product labels, estimated in bounded memory."""
-    lines = exports.read_lines(spark, base_dir, "product_lines")
+    lines = exports.read_table(spark, base_dir, "product_lines")
     return profile.frequent_labels(lines.select(category_label(F.col("producto")).alias("label")), 10)
 
 

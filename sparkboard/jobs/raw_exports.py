@@ -20,7 +20,7 @@ def _files(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _split(spark: SparkSession, base_dir: str) -> raw_text.SplitLines:
-    text = exports.read_lines(spark, base_dir, "export_text", ("export_id", "line_no"))
+    text = exports.read_table(spark, base_dir, "export_text")
     return raw_text.split_lines(text, _files(spark, base_dir))
 
 
@@ -69,7 +69,7 @@ def refresh_current_product_lines(spark: SparkSession, base_dir: str,
                                   table_dir: str | None = None) -> DataFrame:
     """Refreshes the typed product table in ``table_dir`` (a new folder if not given)."""
     target = table_dir or new_work_dir(spark, "current_product_lines")
-    lines = exports.read_lines(spark, base_dir, "product_lines")
+    lines = exports.read_table(spark, base_dir, "product_lines")
     return versions.refresh_typed_products(spark, lines, _files(spark, base_dir), target)
 
 

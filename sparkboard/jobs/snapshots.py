@@ -49,9 +49,9 @@ def format_branch_sales_display(spark: SparkSession, base_dir: str) -> DataFrame
     """Per-branch KPI values with their es-MX display text."""
     df = snapshots(spark, base_dir).df
     per_branch = df.groupBy(category_label(F.col("empresa")).alias("label")).agg(
-        exact_sum(F.col("total").cast("double")).alias("total_sum"),
+        exact_sum("CAST(total AS DOUBLE)").alias("total_sum"),
         F.count(F.lit(1)).alias("tickets"),
-        exact_mean(F.col("personas").cast("double")).alias("avg_party"),
+        exact_mean("CAST(personas AS DOUBLE)").alias("avg_party"),
     )
     return per_branch.select(
         "label", "total_sum", "tickets", "avg_party",

@@ -17,9 +17,9 @@ from sparkboard.jobs.common import tickets
 from sparkboard.operators import browse, measures
 from sparkboard.operators.filters import filter_dataset, filter_report, plan_filters
 from sparkboard.plans import shipped
-from sparkboard.plans.dashboard import run_dashboard
+from sparkboard.plans.dashboard import run_dashboard, values_and_errors, with_request
 from sparkboard.session import new_work_dir
-from sparkboard.specs import DateRange, Filter
+from sparkboard.specs import Chart, Dashboard, DateRange, Filter, Kpi
 
 FEBRUARY_2026 = DateRange("apertura", "01/02/2026", "27/02/2026")
 
@@ -145,9 +145,31 @@ def filter_stack_tickets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def filter_stack_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Which of the stacked filters were applied, skipped or ignored, and why."""
-    plan = plan_filters(tickets(spark, base_dir), STACKED_FILTERS, FEBRUARY_2026)
-    return filter_report(spark, plan)
+    """Which of the stacked filters were applied, skipped or ignored, why, and the rows each keeps on its own."""
+    ds = tickets(spark, base_dir)
+    return filter_report(ds, plan_filters(ds, STACKED_FILTERS, FEBRUARY_2026))
+
+
+REQUEST_TEMPLATE = Dashboard(
+    id="ticket_request",
+    kpis=(Kpi("kpi_tickets", "total", "count"), Kpi("kpi_promedio", "total", "avg"),
+          Kpi("kpi_empresa", "empresa", "sum"), Kpi("kpi_propina", "propina", "sum")),
+    charts=(Chart("chart_ventas", "categorias", "empresa", "total", "sum", top_n=10),
+            Chart("chart_mediana", "categorias", "empresa", "total", "median")),
+    filters=(Filter("personas", "gte", "2"),),
+    date_range=DateRange(start="05/02/2026"))
+
+
+def ticket_request_result(spark: SparkSession, base_dir: str):
+    """A caller's request on the template: values, error messages, and the filters and range in effect."""
+    board = with_request(REQUEST_TEMPLATE, (Filter("empresa", "neq", " sucursal NORTE "),),
+                         DateRange(" APERTURA "), shipped.TICKET_SCOPE)
+    return run_dashboard(spark, tickets(spark, base_dir), board)
+
+
+def ticket_request_dashboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All widgets of the requested dashboard; those that cannot run are marked as not valid."""
+    return values_and_errors(spark, ticket_request_result(spark, base_dir))
 
 
 def selection_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -163,10 +185,10 @@ def kpis_per_branch(spark: SparkSession, base_dir: str) -> DataFrame:
     ds = tickets(spark, base_dir)
     return ds.df.groupBy(ds.key("empresa").alias("match_key")).agg(
         F.count(F.lit(1)).alias("tickets"),
-        exact_sum(ds.num("total")).alias("total_sum"),
-        exact_mean(ds.num("total")).alias("total_avg"),
-        exact_sum(ds.num("personas")).alias("personas_sum"),
-        exact_sum(ds.num("totalarticulos")).alias("articulos_sum"),
+        exact_sum(ds.num_sql("total")).alias("total_sum"),
+        exact_mean(ds.num_sql("total")).alias("total_avg"),
+        exact_sum(ds.num_sql("personas")).alias("personas_sum"),
+        exact_sum(ds.num_sql("totalarticulos")).alias("articulos_sum"),
     )
 
 
@@ -180,7 +202,7 @@ def daily_sales_trend_line(spark: SparkSession, base_dir: str) -> DataFrame:
     points = (ds.df.where(ts.isNotNull() & total.isNotNull())
               .groupBy(ds.key("empresa").alias("match_key"),
                        F.datediff(F.to_date(ts), F.lit(TREND_ORIGIN).cast("date")).alias("x"))
-              .agg(exact_sum(total).alias("y")))
+              .agg(exact_sum(ds.num_sql("total")).alias("y")))
     fit = points.groupBy("match_key").agg(
         F.count(F.lit(1)).alias("days"),
         F.regr_slope("y", "x").alias("slope"),
@@ -207,6 +229,16 @@ KPI_BATCH_TICKETS_SQL = (
     f"WITH {_TYPED} SELECT sum(total_num) AS kpi_venta_total, count(*) AS kpi_tickets, "
     f"avg(total_num) AS kpi_ticket_promedio, sum(personas_num) AS kpi_personas_totales, "
     f"sum(totalarticulos_num) AS kpi_articulos_vendidos FROM typed WHERE {_FEBRUARY}")
+TICKET_REQUEST_DASHBOARD_SQL = (
+    f"WITH {_TYPED}, kept AS (SELECT *, {common.sql_label('empresa')} AS branch FROM typed WHERE personas_num >= 2 "
+    f"AND {common.sql_match_key('empresa')} <> 'sucursal norte' "
+    "AND apertura_ts >= TIMESTAMP '2026-02-05' AND apertura_ts < TIMESTAMP '2026-02-28'), "
+    "top AS (SELECT branch, sum(total_num) AS value FROM kept GROUP BY 1), "
+    "ranked AS (SELECT CAST(row_number() OVER (ORDER BY value DESC NULLS LAST, branch) AS INTEGER) AS position, * FROM top) "
+    "SELECT 'kpi_tickets' AS widget_id, 1 AS position, NULL AS label, CAST(count(*) AS DOUBLE) AS value, true AS valid FROM kept "
+    "UNION ALL SELECT 'kpi_promedio', 1, NULL, avg(total_num), true FROM kept "
+    "UNION ALL SELECT 'chart_ventas', position, branch, value, true FROM ranked WHERE position <= 10 "
+    "UNION ALL SELECT unnest(['kpi_empresa', 'kpi_propina', 'chart_mediana']), 1, NULL, NULL, false")
 BRANCH_SHARE_SQL = (
     f"WITH top AS ({_top_sql('empresa', 'sum(total_num)')}) SELECT position, label, value, "
     f"CASE WHEN sum(value) OVER () <> 0 THEN value / sum(value) OVER () END AS share FROM top")
@@ -222,8 +254,8 @@ DATE_BUCKETS_SQL = (
     f"WHERE apertura_ts IS NOT NULL) SELECT granularity, bucket, count(*) AS lines FROM b GROUP BY 1, 2")
 FACET_TABLE_TICKETS_SQL = (
     "WITH v AS (" + " UNION ".join(
-        f"SELECT DISTINCT '{c}' AS column_name, {common.sql_trim_spaces(c)} AS value FROM ticket_rows "
-        f"WHERE {common.sql_trim_spaces(c)} <> ''" for c in ("empresa", "pagado", "cancelado"))
+        f"SELECT DISTINCT '{c}' AS column_name, {common.sql_strip_whitespace(c)} AS value FROM ticket_rows "
+        f"WHERE {common.sql_strip_whitespace(c)} <> ''" for c in ("empresa", "pagado", "cancelado"))
     + "), r AS (SELECT column_name, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) AS INTEGER) "
       "AS rank, value FROM v) SELECT * FROM r WHERE rank <= 30")
 SORT_TICKETS_BY_TOTAL_SQL = (

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkboard.dataset import Dataset, q
-from sparkboard.functions.text import match_key, trim_spaces
+from sparkboard.functions.text import match_key, strip_whitespace
 from sparkboard.specs import (DEFAULT_PAGE_SIZE, DEFAULT_SUGGESTIONS, count_or)
 
 FALLBACK_COLUMNS = 8
@@ -29,7 +29,7 @@ def select_columns(ds: Dataset, names) -> DataFrame:
 
 
 def _shown_text(c: Column) -> Column:
-    return trim_spaces(c.cast("string"))
+    return strip_whitespace(c.cast("string"))
 
 
 def distinct_values(ds: Dataset, column: str, limit: int = DEFAULT_SUGGESTIONS,

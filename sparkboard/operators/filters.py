@@ -60,19 +60,21 @@ def parse_literals(spark: SparkSession, numbers=(), dates=()) -> Literals:
     parsed again.
     """
     wanted = [(str(t), None) for t in numbers] + [(str(t), bool(d)) for t, d in dates]
-    if len(_LITERAL_CACHE) > _LITERAL_CACHE_LIMIT:
-        _LITERAL_CACHE.clear()
-    missing = sorted({w for w in wanted if w not in _LITERAL_CACHE}, key=repr)
+    known = {w: _LITERAL_CACHE[w] for w in wanted if w in _LITERAL_CACHE}
+    missing = sorted(set(wanted) - known.keys(), key=repr)
     if missing:
         df = spark.createDataFrame(missing, "text string, dayfirst boolean")
         parsed = df.select("text", "dayfirst", parse_number_guessed("`text`").alias("number"),
                            parse_timestamp("`text`", "coalesce(`dayfirst`, true)").alias("ts"),
                            has_clock_time("`text`").alias("clock")).collect()
-        for r in parsed:
-            _LITERAL_CACHE[(r["text"], r["dayfirst"])] = (r["number"], r["ts"], bool(r["clock"]))
+        fresh = {(r["text"], r["dayfirst"]): (r["number"], r["ts"], bool(r["clock"])) for r in parsed}
+        known.update(fresh)
+        if len(_LITERAL_CACHE) > _LITERAL_CACHE_LIMIT:
+            _LITERAL_CACHE.clear()
+        _LITERAL_CACHE.update(fresh)
     out = Literals({}, {}, {})
     for text, dayfirst in wanted:
-        number, ts, clock = _LITERAL_CACHE[(text, dayfirst)]
+        number, ts, clock = known[(text, dayfirst)]
         if dayfirst is None:
             out.numbers[text] = number
         else:
@@ -276,10 +278,8 @@ def filter_dataset(ds: Dataset, filters=(), date_range: DateRange | None = None,
     return ds.with_df(plan_filters(ds, filters, date_range, dayfirst).apply(ds.df))
 
 
-REPORT_COLUMNS = ("filter_index", "column_requested", "column_resolved", "logical_type", "operator",
-                  "status", "reason")
 REPORT_SCHEMA = ("filter_index int, column_requested string, column_resolved string, "
-                 "logical_type string, operator string, status string, reason string")
+                 "logical_type string, operator string, status string, reason string, kept_rows bigint")
 
 
 def report_rows(plan: FilterPlan) -> list[tuple]:
@@ -288,6 +288,11 @@ def report_rows(plan: FilterPlan) -> list[tuple]:
              r.operator, r.status, r.reason) for r in plan.filters]
 
 
-def filter_report(spark: SparkSession, plan: FilterPlan) -> DataFrame:
-    """What happened to each filter: applied, skipped or ignored, and why."""
-    return spark.createDataFrame(report_rows(plan), REPORT_SCHEMA)
+def filter_report(ds: Dataset, plan: FilterPlan) -> DataFrame:
+    """What happened to each filter: applied, skipped or ignored, why, and how many rows it keeps on its own.
+
+    One aggregate over ``ds`` counts for all filters; one without a predicate keeps every row.
+    """
+    kept = ds.df.agg(*[F.count("*") if r.predicate is None else F.count_if(r.predicate) for r in plan.filters]).first()
+    rows = [(*row, n) for row, n in zip(report_rows(plan), kept)]
+    return ds.df.sparkSession.createDataFrame(rows, REPORT_SCHEMA)

@@ -5,8 +5,9 @@ top-k that Spark runs as ``TakeOrderedAndProject``: each partition keeps its
 best k rows and only those meet in the final merge, so no global sort is
 needed. Only the at most 200 kept rows are then numbered.
 
-Sums are accumulated as ``decimal(38,6)`` (see ``exact_sum``), so a total
-does not depend on how the data happens to be partitioned.
+Sums of ordinary amounts are exact (see ``exact_sum_sql``), so a total does not
+depend on how the data happens to be partitioned. Sums, means, minima and maxima
+need a number column.
 """
 
 from __future__ import annotations
@@ -21,7 +22,17 @@ from sparkboard.specs import (AGGREGATIONS, DEFAULT_POINTS, DEFAULT_TOP_N,
                               count_or)
 
 
-def aggregate(value: Column | None, aggregation: str) -> Column:
+def number_sql(ds: Dataset, column: str | None, aggregation: str) -> str:
+    """SQL text of a measure's value; an error unless the column is a known number column."""
+    resolved = ds.resolve(column)
+    if resolved is None:
+        raise ValueError(f"unknown column {column!r}")
+    if ds.kind(resolved) != "number":
+        raise ValueError(f"{aggregation} needs a number column, {resolved!r} is {ds.kind(resolved)}")
+    return ds.num_sql(resolved)
+
+
+def aggregate(value: str | None, aggregation: str) -> Column:
     """One of count, sum, avg, min or max; count counts rows, NULLs included."""
     name = str(aggregation or "").strip().lower()
     if name not in AGGREGATIONS:
@@ -35,18 +46,15 @@ def aggregate(value: Column | None, aggregation: str) -> Column:
     if name == "avg":
         return exact_mean(value)
     if name == "min":
-        return F.min(value)
-    return F.max(value)
+        return F.expr(f"min({value})")
+    return F.expr(f"max({value})")
 
 
 def kpi_value(ds: Dataset, column: str | None, aggregation: str) -> Column:
     name = str(aggregation or "").strip().lower()
     if name == "count":
         return aggregate(None, name)
-    resolved = ds.resolve(column)
-    if resolved is None:
-        raise ValueError(f"unknown column {column!r}")
-    return aggregate(ds.num(resolved), name)
+    return aggregate(number_sql(ds, column, name), name)
 
 
 def kpi_batch(ds: Dataset, kpis) -> DataFrame:
@@ -66,10 +74,8 @@ def category_values(ds: Dataset, x_column: str, y_column: str | None,
     if x is None:
         raise ValueError(f"unknown column {x_column!r}")
     name = str(aggregation or "").strip().lower()
-    y = None if name == "count" else ds.resolve(y_column)
-    if name != "count" and y is None:
-        raise ValueError(f"unknown column {y_column!r}")
-    value = aggregate(None if y is None else ds.num(y), name)
+    y = None if name == "count" else number_sql(ds, y_column, name)
+    value = aggregate(y, name)
     return ds.df.groupBy(ds.label(x).alias("label")).agg(value.alias("value"))
 
 
@@ -98,11 +104,9 @@ def time_series(ds: Dataset, date_column: str, y_column: str | None,
     if d is None or ds.kind(d) != "date":
         raise ValueError(f"{date_column!r} is not a date column")
     name = str(aggregation or "").strip().lower()
-    y = None if name == "count" else ds.resolve(y_column)
-    if name != "count" and y is None:
-        raise ValueError(f"unknown column {y_column!r}")
+    y = None if name == "count" else number_sql(ds, y_column, name)
     ts = ds.ts(d)
-    value = aggregate(None if y is None else ds.num(y), name)
+    value = aggregate(y, name)
     return (ds.df.where(ts.isNotNull())
             .groupBy(date_bucket(ts, granularity).alias("label"))
             .agg(value.alias("value"), F.count(F.lit(1)).alias("lines"))

@@ -23,7 +23,7 @@ A widget that names a missing or wrongly typed column is reported in
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,10 +31,11 @@ from pyspark.sql import functions as F
 from sparkboard.dataset import Dataset
 from sparkboard.functions import sqltext
 from sparkboard.functions.dates import BUCKET_FORMATS
+from sparkboard.functions.numbers import exact_sum
 from sparkboard.functions.sqltext import text
 from sparkboard.operators import browse, measures
 from sparkboard.operators.filters import FilterPlan, plan_filters
-from sparkboard.specs import (AGGREGATIONS, Chart, Dashboard, Kpi, count_or,
+from sparkboard.specs import (AGGREGATIONS, Chart, Dashboard, DateRange, Filter, Kpi, count_or,
                               DEFAULT_TOP_N)
 
 VALUES_SCHEMA = "widget_id string, position int, label string, value double"
@@ -78,12 +79,7 @@ def _check_aggregation(name: str) -> str:
 def _measure(ds: Dataset, column: str | None, aggregation: str) -> str | None:
     if aggregation == "count":
         return None
-    resolved = ds.resolve(column)
-    if resolved is None:
-        raise ValueError(f"unknown column {column!r}")
-    if ds.kind(resolved) == "date":
-        raise ValueError(f"{aggregation} needs a number column, {resolved!r} is a date")
-    return ds.num_sql(resolved)
+    return measures.number_sql(ds, column, aggregation)
 
 
 def _kpi_series(ds: Dataset, kpi: Kpi) -> _Series:
@@ -115,8 +111,8 @@ def _chart_series(ds: Dataset, chart: Chart) -> _Series:
 
 _VALUES = {
     "count": "CAST(rows AS DOUBLE)",
-    "sum": "CAST(total AS DOUBLE)",
-    "avg": "try_divide(CAST(total AS DOUBLE), n)",
+    "sum": "total",
+    "avg": "try_divide(total, n)",
     "min": "low",
     "max": "high",
 }
@@ -160,7 +156,7 @@ def series_values(spark: SparkSession, df: DataFrame, series: list[_Series],
         rows = rows.unionByName(spark.range(1).select(F.expr("inline(array(" + ", ".join(blanks) + "))")))
     grouped = rows.groupBy(*keys, "widget_id", "label").agg(
         F.expr("count_if(real)").alias("rows"), F.expr("count(m)").alias("n"),
-        F.expr("sum(try_cast(m AS DECIMAL(38,6)))").alias("total"),
+        exact_sum("m").alias("total"),
         F.expr("min(m)").alias("low"), F.expr("max(m)").alias("high"))
     valued = grouped.select(*keys, "widget_id", "label",
                             F.expr(_case(series, lambda s: _VALUES[s.aggregation])).alias("value"))
@@ -208,6 +204,30 @@ def _scatter_values(ds: Dataset, chart: Chart) -> DataFrame:
                          F.col("x").cast("string").alias("label"), F.col("y").alias("value"))
 
 
+def with_request(template: Dashboard, filters: tuple[Filter, ...] = (), date_range: DateRange | None = None,
+                 scope: DateRange | None = None) -> Dashboard:
+    """``template`` narrowed by a caller's request.
+
+    The request's filters join the template's. Range column, start, end and
+    on/off switch each come from the request, else the template, else ``scope``.
+    """
+    ranges = [r for r in (date_range, template.date_range, scope) if r is not None]
+
+    def first(part: str) -> str | None:
+        return next((getattr(r, part) for r in ranges if str(getattr(r, part) or "").strip()), None)
+
+    enabled = next((r.enabled for r in ranges if r.enabled is not None), None)
+    return replace(template, filters=template.filters + tuple(filters),
+                   date_range=DateRange(first("column"), first("start"), first("end"), enabled))
+
+
+def values_and_errors(spark: SparkSession, result: DashboardResult) -> DataFrame:
+    """The values with ``valid`` true, and one row without a value and ``valid`` false per unusable widget."""
+    failed = spark.createDataFrame([(widget, 1, None, None, False) for widget, _ in result.errors],
+                                   VALUES_SCHEMA + ", valid boolean")
+    return result.values.withColumn("valid", F.lit(True)).unionByName(failed)
+
+
 def run_dashboard(spark: SparkSession, ds: Dataset, dashboard: Dashboard,
                   dayfirst: bool = True, table_page: int = 1) -> DashboardResult:
     """Evaluates every widget of ``dashboard`` over ``ds`` under one shared filter."""

@@ -74,25 +74,6 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame, keys: tuple[str, ...] = ("export_id", "row_no")) -> DataFrame:
-    """Hash-partitions an input that arrives in fewer splits than there are cores.
-
-    Parsing text cells is CPU work done where the rows are read. A large
-    table arrives in many splits and is left alone; a small one stored as a
-    single row group would otherwise be parsed by one task.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys)
-
-
-def read_lines(spark: SparkSession, base_dir: str, name: str,
-               keys: tuple[str, ...] = ("export_id", "row_no")) -> DataFrame:
-    """Reads a table of export lines, spread over the cores when it is small."""
-    return spread(read_table(spark, base_dir, name), keys)
-
-
 def file_settings(export_files: DataFrame) -> DataFrame:
     """One row per export file: its id, decimal mark and day/month order."""
     return export_files.select("export_id", "decimal_mark", "dayfirst")

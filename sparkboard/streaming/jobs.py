@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkboard.functions.dates import date_bucket
+from sparkboard.functions.numbers import exact_sum
 from sparkboard.functions.text import match_key
 from sparkboard.sources import exports
 from sparkboard.sources.versions import TYPED_PRODUCT_COLUMNS
@@ -69,11 +70,10 @@ def daily_ticket_totals_stream(spark: SparkSession, rows_folder: str, export_fil
     daily = (stream.where(F.col("apertura_ts").isNotNull())
              .groupBy(date_bucket(F.col("apertura_ts"), "day").alias("day"))
              .agg(F.count(F.lit(1)).alias("tickets"),
-                  F.sum(F.col("total_num").try_cast("decimal(38,6)")).alias("total")))
+                  exact_sum("total_num").alias("total_sum")))
     _upsert(daily, folders)
-    latest = latest_rows(spark, folders.output, ["day"], ["tickets", "total"],
-                         "day string, tickets bigint, total decimal(38,6)")
-    return latest.select("day", "tickets", F.col("total").cast("double").alias("total_sum"))
+    latest = latest_rows(spark, folders.output, ["day"], ["tickets", "total_sum"], DAILY_SCHEMA)
+    return latest.select("day", "tickets", "total_sum")
 
 
 def branch_kpis_stream(spark: SparkSession, rows_folder: str, export_files: DataFrame,
@@ -81,24 +81,20 @@ def branch_kpis_stream(spark: SparkSession, rows_folder: str, export_files: Data
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """The per-branch ticket KPI cards, updated as ticket lines stream in."""
     stream = exports.typed_ticket_rows(read_stream(spark, rows_folder, file_glob, max_files_per_trigger), export_files)
-
-    def exact(c: str):
-        return F.sum(F.col(c).try_cast("decimal(38,6)"))
-
     kpis = stream.groupBy(match_key(F.col("empresa")).alias("match_key")).agg(
-        F.count(F.lit(1)).alias("tickets"), exact("total_num").alias("total"),
-        F.count("total_num").alias("totals"), exact("personas_num").alias("personas"),
-        exact("totalarticulos_num").alias("articulos"))
+        F.count(F.lit(1)).alias("tickets"), exact_sum("total_num").alias("total"),
+        F.count("total_num").alias("totals"), exact_sum("personas_num").alias("personas"),
+        exact_sum("totalarticulos_num").alias("articulos"))
     _upsert(kpis, folders)
     values = ["tickets", "total", "totals", "personas", "articulos"]
     latest = latest_rows(spark, folders.output, ["match_key"], values,
-                         "match_key string, tickets bigint, total decimal(38,6), totals bigint, "
-                         "personas decimal(38,6), articulos decimal(38,6)")
+                         "match_key string, tickets bigint, total double, totals bigint, "
+                         "personas double, articulos double")
     return latest.select(
-        "match_key", "tickets", F.col("total").cast("double").alias("total_sum"),
-        F.try_divide(F.col("total").cast("double"), F.col("totals")).alias("total_avg"),
-        F.col("personas").cast("double").alias("personas_sum"),
-        F.col("articulos").cast("double").alias("articulos_sum"))
+        "match_key", "tickets", F.col("total").alias("total_sum"),
+        F.try_divide("total", "totals").alias("total_avg"),
+        F.col("personas").alias("personas_sum"),
+        F.col("articulos").alias("articulos_sum"))
 
 
 def current_versions_stream(spark: SparkSession, files_folder: str, folders: StreamFolders,

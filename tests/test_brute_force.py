@@ -103,7 +103,10 @@ def test_filter_report_lists_every_filter(spark, small_dir):
     assert len([r for r in report if r["item"] == "filter"]) == sum(len(v.filters) for v in catalogue)
     assert len([r for r in report if r["item"] == "range"]) == len(catalogue)
     assert {r["status"] for r in report} <= {"applied", "skipped", "ignored"}
-    stacked = {r["column_requested"]: r["status"] for r in tickets.filter_stack_report(spark, small_dir).collect()}
+    stack = tickets.filter_stack_report(spark, small_dir).collect()
+    rows = exports.read_table(spark, small_dir, "ticket_rows").count()
+    assert all((r["kept_rows"] == rows) == (r["status"] != "applied") for r in stack)
+    stacked = {r["column_requested"]: r["status"] for r in stack}
     assert stacked == {"pagado": "applied", "total": "applied", "sucursal": "skipped",
                        "personas": "ignored", "empresa": "skipped"}
 

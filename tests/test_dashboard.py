@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from sparkboard.dataset import Dataset
 from sparkboard.functions.dates import parse_timestamp
-from sparkboard.functions.numbers import parse_number_declared
+from sparkboard.functions.numbers import exact_mean, exact_sum, parse_number_declared
 from sparkboard.jobs import products, tickets
-from sparkboard.plans.dashboard import run_dashboard
+from sparkboard.operators import filters
+from sparkboard.plans.dashboard import run_dashboard, with_request
 from sparkboard.specs import Chart, Dashboard, DateRange, Filter, Kpi, Table
 
 # Rows made up for the test, with a decimal comma and day-first dates.
@@ -36,7 +37,7 @@ def _values(result):
 def test_widgets_share_one_filter_and_errors_stay_local(spark):
     board = Dashboard(
         id="t",
-        kpis=(Kpi("rows", "id", "count"), Kpi("total", "amount", "sum"), Kpi("bad", "missing", "sum"),
+        kpis=(Kpi("rows", "id", "count"), Kpi("total", "amount", "sum"), Kpi("bad", "missing", "sum"), Kpi("text", "cat", "sum"),
               Kpi("avg", "amount", "avg")),
         charts=(Chart("by_cat", "categorias", "cat", "amount", "sum", top_n=2),
                 Chart("trend", "tendencia", None, "amount", "sum", date_column="opened", granularity="day"),
@@ -47,7 +48,7 @@ def test_widgets_share_one_filter_and_errors_stay_local(spark):
         date_range=DateRange("opened", "01/05/2025", "31/05/2025"))
     result = run_dashboard(spark, _dataset(spark), board)
     values = _values(result)
-    assert dict(result.errors).keys() == {"bad", "broken"}
+    assert dict(result.errors).keys() == {"bad", "text", "broken"}
     assert values[("rows", 1)] == (None, 3.0)
     assert values[("total", 1)] == (None, 1014.5)
     assert values[("avg", 1)] == (None, 1014.5 / 3)
@@ -69,6 +70,27 @@ def test_kpis_exist_when_nothing_is_selected(spark):
     assert values == {("rows", 1): (None, 0.0), ("total", 1): (None, None)}
 
 
+def test_requests_narrow_a_template():
+    template = Dashboard(id="t", filters=(Filter("a", "eq", "1"),), date_range=DateRange("opened", "01/05/2025", " "))
+    board = with_request(template, (Filter("b", "eq", "2"),), DateRange(end="03/05/2025"),
+                         DateRange("other", "01/01/2025", "31/12/2025"))
+    assert [f.column for f in board.filters] == ["a", "b"]
+    assert board.date_range == DateRange("opened", "01/05/2025", "03/05/2025")
+
+
+def test_sums_lose_no_value(spark):
+    df = spark.createDataFrame([("a", 4e-7), ("a", 4e-7), ("b", 1e33), ("b", -1e33), ("b", 2.5), ("c", None)], "k string, v double")
+    sums = {r.k: (r.s, r.m) for r in df.groupBy("k").agg(exact_sum("v").alias("s"), exact_mean("v").alias("m")).collect()}
+    assert sums["a"] == (8e-7, 4e-7) and sums["c"] == (None, None)
+    assert sums["b"][0] == 2.5
+
+
+def test_new_and_remembered_literals_mix(spark, monkeypatch):
+    filters.parse_literals(spark, ["1,5"])
+    monkeypatch.setattr(filters, "_LITERAL_CACHE_LIMIT", 0)
+    assert filters.parse_literals(spark, ["1,5", "7"]).numbers == {"1,5": 1.5, "7": 7.0}
+
+
 def test_duplicate_widget_ids_are_rejected(spark):
     board = Dashboard(id="t", kpis=(Kpi("x", "id", "count"), Kpi("x", "amount", "sum")))
     try:
