@@ -84,7 +84,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
                 rows.append((toxic, list(seen), list(seen.values())))
             yield pd.DataFrame(rows, columns=["toxic", "words", "counts"])
 
-    picked = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").select("toxic", "text")
+    # At most max_documents ids and labels are broadcast, so no text is shuffled.
+    picked = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
     bags = saved(picked.mapInPandas(sentence_counts, "toxic int, words array<string>, counts array<int>"), "toxicity")
     size = {r.toxic > 0: r["count"] for r in bags.groupBy("toxic").count().collect()}
     if len(size) < 2:
