@@ -2,13 +2,14 @@
 
 Every pair of neighbouring words is joined to the places where the notices have
 it. Pairs at the same distance between document and notice lie on one diagonal;
-a notice stands complete where all its pairs vote for one diagonal. Neighbouring
-diagonals are merged, so notices with a few words added or lost are found too.
+a notice stands complete where all its pairs vote for one diagonal. Pairs on
+nearby diagonals are chained in the notice's order, so notices with a few words
+added or lost are found too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkboard.llm.tables import saved, table
@@ -28,8 +29,29 @@ NOTICES = (
     ("this source code form is subject to the terms of the mozilla public license", "mpl"),
 )
 GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-DRIFT = 2
+#: Words that may be added between two pairs of any notice; longer notices allow more.
+ADDED = 4
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+CHAINS = "struct<chains: array<struct<at: int, place: int, length: int>>, best: int>"
+
+
+def longest_chain(votes: Column, pairs: Column) -> Column:
+    """The most pairs of a notice that follow each other in its order, with few words added between them.
+
+    ``votes`` are the (at, place) of all its pairs, by their place in the document.
+    """
+    added = F.lit(ADDED) + F.floor(pairs / 4).cast("int")
+
+    def extend(state: Column, vote: Column) -> Column:
+        near = F.filter(state["chains"], lambda c: vote["at"] - c["at"] < pairs + added)
+        before = F.filter(near, lambda c: (c["at"] < vote["at"]) & (c["place"] < vote["place"])
+                          & (vote["at"] - c["at"] <= vote["place"] - c["place"] + added))
+        length = F.coalesce(F.array_max(F.transform(before, lambda c: c["length"])), F.lit(0)) + 1
+        chain = F.struct(vote["at"].alias("at"), vote["place"].alias("place"), length.alias("length"))
+        return F.struct(F.concat(near, F.array(chain)).alias("chains"), F.greatest(state["best"], length).alias("best"))
+
+    start = F.struct(F.array().alias("chains"), F.lit(0).alias("best")).cast(CHAINS)
+    return F.aggregate(votes, start, extend, lambda state: state["best"])
 
 
 def scan_licenses(docs: DataFrame, least_share: float = 0.75) -> DataFrame:
@@ -56,13 +78,9 @@ def scan_licenses(docs: DataFrame, least_share: float = 0.75) -> DataFrame:
     exact = (votes.where("base").groupBy("row", "label", "pairs", "diagonal").count().where("count = pairs")
              .groupBy("row").agg(F.count("*").alias("n_base"), F.min("diagonal").cast("long").alias("first_word"),
                                  F.max("diagonal").cast("long").alias("last_word"), F.collect_set("label").alias("base_set")))
-    order = Window.partitionBy("row", "notice").orderBy("diagonal", "at")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > DRIFT, F.lit(True)).cast("int")
-    spans = (votes.where("not base").withColumn("apart", apart).withColumn("span", F.sum("apart").over(order))
-             .groupBy("row", "notice", "label", "pairs", "span")
-             .agg((F.count_distinct("place") / F.first("pairs")).alias("share"),
-                  (F.max("at") - F.min("at")).alias("reach"))
-             .where(F.col("reach") <= F.col("pairs") + DRIFT * 2)
+    spans = (votes.where("not base").groupBy("row", "notice", "label", "pairs")
+             .agg(F.array_sort(F.collect_list(F.struct("at", "place"))).alias("votes"))
+             .select("row", "label", (longest_chain(F.col("votes"), F.col("pairs")) / F.col("pairs")).alias("share"))
              .groupBy("row").agg(F.max("share").alias("share"),
                                  F.collect_set(F.when(F.col("share") >= least_share, F.col("label"))).alias("more")))
     none = F.array().cast("array<string>")

@@ -101,6 +101,14 @@ def test_license_places(spark):
     assert rows == [(6, 2, 0, 3, "reserved"), (5, 0, None, None, "mit"), (0, 0, None, None, ""), (2, 0, None, None, "")]
 
 
+def test_license_notices_with_added_words(spark):
+    docs = documents(spark, ["Licensed under the terms of the Apache License, Version 2.0", "Released under the terms of the MIT License.",
+                             "Released under the terms and conditions of the MIT License", "MIT License: the MIT was released under the",
+                             "Released under the rule that nobody here may ever use the MIT License"])
+    rows = [(r.labels, r.score) for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()]
+    assert rows == [("apache", 1.0), ("mit", 1.0), ("mit", 1.0), ("", 0.5), ("", 0.5)]
+
+
 def test_url_rules(spark):
     urls = ["http://Example.ORG/es/1", "http://a.example.org/x", "https://b.com/de/1?q=1", "no scheme", None, "http://x.com/fr/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
