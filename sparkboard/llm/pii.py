@@ -2,9 +2,10 @@
 
 Strict patterns give the sure spans. For looser candidates, three labelers vote:
 the form of the span, a gazetteer of known prefixes and endings, and cue words
-before it. Expectation-maximisation over the counts of all vote patterns
-estimates how reliable each labeler is; the resulting probabilities train a
-logistic classifier that decides about the candidates.
+before it. The labelers vote on the sure spans too. Expectation-maximisation over
+the counts of all vote patterns estimates how reliable each labeler is; the
+resulting probabilities train a logistic classifier that decides about the
+candidates.
 """
 
 from __future__ import annotations
@@ -53,12 +54,11 @@ def found_spans(text: Column, matches: Column, kind: str, pattern: str, strict:
     def place(state: Column, pair: Column) -> Column:
         start = state["at"] + pair["gap"]
         end = start + F.length(pair["match"])
-        if strict:
-            good, votes = valid(kind, pair["match"]), (F.lit(1), F.lit(1), F.lit(1))
-        else:
+        good = valid(kind, pair["match"]) if strict else F.lit(True)
+        votes = (F.lit(int(strict)), F.lit(0), F.lit(0))
+        if kind in LOOSE:
             before = F.substring(text, F.greatest(start - 23, F.lit(1)), F.least(start, F.lit(24)))
-            good = F.lit(True)
-            votes = (F.lit(0), pair["match"].rlike(KNOWN[kind]).cast("int"), before.rlike(CUES[kind]).cast("int"))
+            votes = (votes[0], pair["match"].rlike(KNOWN[kind]).cast("int"), before.rlike(CUES[kind]).cast("int"))
         span = F.struct(F.lit(KINDS.index(kind)).alias("kind"), start.alias("start"), end.alias("end"),
                         *[v.alias(n) for v, n in zip(votes, VOTES)])
         return F.struct(end.alias("at"), F.when(good, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
@@ -82,38 +82,50 @@ def with_candidates(docs: DataFrame) -> DataFrame:
 
 
 def estimate(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> list[float]:
-    """The probability that each vote pattern marks personal data, by expectation-maximisation."""
-    belief = [min(0.95, max(0.05, sum(v) / len(v))) for v, _ in patterns]
+    """The probability that each vote pattern marks personal data, by expectation-maximisation.
+
+    Spans of a strict form stay sure, and candidates without any vote stay out.
+    Between them only given votes count: no gazetteer or list of cue words is
+    complete, so a missing vote is no evidence against a span.
+    """
+    belief = [1.0 if votes[0] else 0.95 if any(votes) else 0.0 for votes, _ in patterns]
     for _ in range(rounds):
         yes = sum(b * n for b, (_, n) in zip(belief, patterns))
         no = sum((1 - b) * n for b, (_, n) in zip(belief, patterns))
-        rate = [((sum(b * n * v[j] for b, (v, n) in zip(belief, patterns)) + 1) / (yes + 2),
-                 (sum((1 - b) * n * v[j] for b, (v, n) in zip(belief, patterns)) + 1) / (no + 2)) for j in range(len(VOTES))]
-        belief = []
-        for votes, _ in patterns:
-            odds = log((yes + 1) / (no + 1))
-            for v, (p, q) in zip(votes, rate):
-                odds += log(p / q) if v else log((1 - p) / (1 - q))
-            belief.append(1 / (1 + exp(-max(-30.0, min(30.0, odds)))))
+        judged = [(b, n) for b, (votes, n) in zip(belief, patterns) if any(votes) and not votes[0]]
+        prior = log((sum(b * n for b, n in judged) + 1) / (sum((1 - b) * n for b, n in judged) + 1))
+        gain = []
+        for j in range(1, len(VOTES)):
+            right = max(0.05, (sum(b * n * v[j] for b, (v, n) in zip(belief, patterns)) + 1) / (yes + 2))
+            wrong = (sum((1 - b) * n * v[j] for b, (v, n) in zip(belief, patterns)) + 0.25) / (no + 2)
+            gain.append(max(0.0, log(right / wrong)))
+        for i, (votes, _) in enumerate(patterns):
+            if any(votes) and not votes[0]:
+                odds = prior + sum(g for g, v in zip(gain, votes[1:]) if v)
+                belief[i] = 1 / (1 + exp(-max(-30.0, min(30.0, odds))))
     return belief
 
 
-def fit_classifier(candidates: DataFrame, steps: int = 2000) -> list[float]:
-    """Logistic weights (constant, then one per vote), from the vote patterns of all spans."""
-    spans = candidates.select(F.explode(F.concat("base", "loose")).alias("s")).groupBy(*[F.col(f"s.{v}").alias(v) for v in VOTES])
-    patterns = [(tuple(r[v] for v in VOTES), r["count"]) for r in spans.count().orderBy(*VOTES).collect()]
-    weights, total = [0.0] * (len(VOTES) + 1), sum(n for _, n in patterns)
-    belief = estimate(patterns)
-    for _ in range(steps if total else 0):
+def fit_weights(patterns: list[tuple[tuple[int, ...], int]], steps: int = 2000) -> list[float]:
+    """Logistic weights (constant, then one per vote) for candidates; rare vote patterns count like frequent ones."""
+    beliefs = [((1, *votes), b) for (votes, _), b in zip(patterns, estimate(patterns)) if not votes[0]]
+    weights = [0.0] * (len(VOTES) + 1)
+    for _ in range(steps if beliefs else 0):
         slope = [0.001 * w for w in weights]
-        for (votes, n), b in zip(patterns, belief):
-            x = (1, *votes)
+        for x, b in beliefs:
             error = 1 / (1 + exp(-sum(w * f for w, f in zip(weights, x)))) - b
-            slope = [s + error * f * n / total for s, f in zip(slope, x)]
+            slope = [s + error * f / len(beliefs) for s, f in zip(slope, x)]
         weights = [w - s for w, s in zip(weights, slope)]
     return weights
 
 
+def fit_classifier(candidates: DataFrame) -> list[float]:
+    """The weights learned from the vote patterns of all spans of the kinds that have candidates."""
+    spans = candidates.select(F.explode(F.concat("base", "loose")).alias("s")).where(
+        F.col("s.kind").isin([KINDS.index(k) for k in LOOSE])).groupBy(*[F.col(f"s.{v}").alias(v) for v in VOTES])
+    return fit_weights([(tuple(r[v] for v in VOTES), r["count"]) for r in spans.count().orderBy(*VOTES).collect()])
+
+
 def accepted(weights: list[float]) -> Column:
     """The sure spans and the candidates that the classifier takes, by kind and start."""
     def likely(s: Column) -> Column:

@@ -65,6 +65,23 @@ def test_personal_data_is_found_and_redacted(spark):
         "é <EMAIL> and <IP>, 999.1.1.1", "card <CARD> tel <PHONE>.", None, ""]
 
 
+def test_obfuscated_addresses_need_no_cue_word(spark):
+    # Made-up addresses and numbers.
+    docs = documents(spark, ["Mail user@example.com now. " * 100] * 100 + ["Seen: jane [at] example [dot] com today. " * 100] * 10
+                     + ["sizes 200 300 4000 fit"])
+    assert [r.text for r in pii.redact(docs).where("doc_id >= 99").orderBy("doc_id").collect()] == [
+        "Mail <EMAIL> now. " * 100, *["Seen: <EMAIL> today. " * 100] * 10, "sizes 200 300 4000 fit"]
+
+
+@pytest.mark.parametrize("strict", [{(1, 1, 0): 10_000}, {(1, 1, 1): 3000, (1, 1, 0): 6500, (1, 0, 0): 500}])
+@pytest.mark.parametrize("loose", [{(0, 1, 0): 1000}, {(0, 1, 0): 1, (0, 0, 0): 50_000}, {(0, 1, 0): 1000, (0, 1, 1): 100, (0, 0, 0): 10},
+                                   {(0, 1, 0): 1000, (0, 0, 1): 20, (0, 0, 0): 1000}, {(0, 0, 1): 20, (0, 0, 0): 300}])
+def test_candidates_with_a_vote_are_taken(strict, loose):
+    constant, *weights = pii.fit_weights([*strict.items(), *loose.items()])
+    taken = {votes: constant + sum(w * v for w, v in zip(weights, votes)) > 0 for votes in loose}
+    assert taken == {votes: any(votes) for votes in loose}
+
+
 def test_mix_reaches_its_targets(spark):
     texts = ["word " * (50 + 37 * i % 400) for i in range(60)] + [None, ""]
     rows = mixing.mix(documents(spark, texts, source=[["a", "b", None][i % 3] for i in range(62)])).toPandas()
