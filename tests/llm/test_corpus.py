@@ -44,6 +44,15 @@ def test_near_duplicates_keep_one_of_each_group(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_are_kept(spark):
+    other = "Other words stand in this one"
+    docs = documents(spark, [PASSAGE, other, PASSAGE.upper(), PASSAGE, "alone here"]).withColumn(
+        "doc_id", F.when(F.col("doc_id") == 1, 0).when(F.col("doc_id") == 3, 0).otherwise(F.col("doc_id")))
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(0, other), (0, PASSAGE), (4, "alone here")]
+
+
 def test_edited_passages_are_found(spark):
     benchmark = spark.createDataFrame([(7, PASSAGE), (8, None), (9, "")], "item_id long, text string")
     docs = documents(spark, [f"Intro. {PASSAGE.title()}! End", "x " * 50 + PASSAGE.replace("lazy", "lax").replace("grey", "gray"),
