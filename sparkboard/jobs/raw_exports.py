@@ -57,6 +57,25 @@ def convert_raw_exports(spark: SparkSession, base_dir: str) -> DataFrame:
                           "number_value", "date_value")
 
 
+def load_all_product_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every product line, split or still raw, typed and written as one table.
+
+    The table keeps all original texts. Raw lines that don't fit their header are
+    written next to it, as the table's ``malformed`` folder.
+    """
+    files = _files(spark, base_dir)
+    of_products = files.where("source_kind = 'productos'").select("export_id")
+    text = exports.read_table(spark, base_dir, "export_text").join(of_products, "export_id", "left_semi")
+    split = raw_text.split_lines(text, files)
+    raw = raw_text.wide_lines(split, files, exports.PRODUCT_TEXT_COLUMNS)
+    lines = exports.read_table(spark, base_dir, "product_lines").unionByName(raw)
+    folder = new_work_dir(spark, "all_product_lines")
+    exports.write_table(split.quarantine, f"{folder}/malformed")
+    typed = exports.materialize(exports.typed_product_lines(lines, files), f"{folder}/lines")
+    return typed.select("export_id", "row_no", "producto", "grupo", "clasificacion", "mesero", "apertura_ts",
+                        *[f"{c}_num" for c in exports.PRODUCT_AMOUNTS])
+
+
 def infer_csv_physical_types(spark: SparkSession, base_dir: str) -> DataFrame:
     return raw_text.physical_types(_split(spark, base_dir), _files(spark, base_dir))
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkboard.jobs.common import products, snapshots, tickets
-from sparkboard.plans import saved_views
+from sparkboard.plans import saved_views, view_tables
 from sparkboard.session import new_work_dir
 from sparkboard.sources import exports
 
@@ -43,3 +46,22 @@ def saved_view_dashboards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every view's dashboard values under its own filters and date range."""
     views, datasets = _load(spark, base_dir, typed=True)
     return saved_views.view_dashboards(spark, views, datasets)
+
+
+def saved_view_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The written detail table of every view: which source row stands at which position and page.
+
+    ``write_view_tables`` keeps the source's original columns next to them, in one
+    table for each source.
+    """
+    views, datasets = _load(spark, base_dir, typed=True)
+    folder = new_work_dir(spark, "saved_view_tables")
+    ids = {"export_id": "bigint", "row_no": "int", "folio": "bigint"}
+    parts = []
+    for kind, ds in datasets.items():
+        chosen = [v for v in views if v.source_kind == kind]
+        if chosen:
+            rows = view_tables.write_view_tables(ds, chosen, f"{folder}/{kind}").numbered()
+            own = [F.col(c) if c in rows.columns else F.lit(None).cast(t).alias(c) for c, t in ids.items()]
+            parts.append(rows.select("view_id", "position", "page", *own, "sort_time"))
+    return reduce(DataFrame.unionByName, parts)

@@ -51,6 +51,8 @@ SCHEMAS = {
     "product_lines": "export_id bigint, row_no int, " + _TEXT.join(PRODUCT_TEXT_COLUMNS) + " string",
     "ticket_rows": "export_id bigint, row_no int, " + _TEXT.join(TICKET_TEXT_COLUMNS) + " string",
     "export_text": "export_id bigint, line_no int, line string",
+    "export_requests": ("request_id bigint, branch string, source_kind string, period_start timestamp_ntz, "
+                        "period_end timestamp_ntz, requested_at timestamp_ntz, export_id bigint"),
     "ticket_snapshots": ("folio bigint, empresa string, apertura timestamp_ntz, cierre timestamp_ntz, "
                          "personas int, totalarticulos double, subtotal decimal(12,2), "
                          "totalimpuesto decimal(12,2), total decimal(12,2), pagado boolean, "

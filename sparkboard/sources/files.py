@@ -10,6 +10,9 @@ reads. Every column is read as text; ``profile_text_columns`` and
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,8 +20,12 @@ from pyspark.sql import types as T
 from sparkboard.functions import sqltext
 from sparkboard.functions.dates import parse_timestamp
 from sparkboard.functions.numbers import parse_number_declared
+from sparkboard.session import new_work_dir
+from sparkboard.sources.exports import materialize
 from sparkboard.sources.raw_text import BYTE_ORDER_MARK, unique_names
 
+MALFORMED = "malformed_line"
+
 # Declared encodings and the Java charset that reads them; a byte-order mark
 # left by utf-8-sig is removed from the first header cell.
 CHARSETS = {"utf-8": "UTF-8", "utf8": "UTF-8", "utf-8-sig": "UTF-8", "utf8-sig": "UTF-8",
@@ -68,3 +75,39 @@ def add_typed_columns(df: DataFrame, types: dict[str, str], decimal_mark: str =
         elif kind == "number":
             companions[f"{column}_num"] = parse_number_declared(sqltext.name(column), decimal_mark)
     return df.withColumns(companions) if companions else df
+
+
+@dataclass(frozen=True)
+class ScannedFiles:
+    """Cells of the good data lines by header name, and the lines that don't fit their header."""
+
+    cells: DataFrame
+    malformed: DataFrame
+
+
+def scan_export_files(spark: SparkSession, folder: str, export_files: DataFrame) -> ScannedFiles:
+    """Reads the files of a catalogue from ``folder``/export_id=<id>/, one read for each layout.
+
+    A layout is a delimiter, an encoding and a number of columns, so there are few
+    of them however many files there are. Each file's cells take their names from
+    its own header. A line with more or fewer cells than the header, or an unclosed
+    quote, goes to ``malformed`` as it stands; files that were never delivered give
+    nothing. Empty cells are ''. The parsed lines are written once, for both outputs.
+    """
+    catalogue = export_files.where(F.size("header") > 0)
+    layouts = catalogue.groupBy("delimiter", "encoding", F.size("header").alias("width")).agg(F.collect_set("export_id").alias("ids")).collect()
+    read = []
+    for layout in layouts:
+        columns = [f"c{i}" for i in range(layout["width"])]
+        schema = ", ".join(f"{c} string" for c in columns) + f", {MALFORMED} string, export_id bigint"
+        lines = (_reader(spark, layout["delimiter"], layout["encoding"], False).schema(schema)
+                 .option("header", "true").option("columnNameOfCorruptRecord", MALFORMED).option("columnPruning", "false").csv(folder))
+        cells = F.array(*[F.coalesce(c, F.lit("")) for c in columns]).alias("cells")
+        read.append(lines.where(F.col("export_id").isin(layout["ids"])).select("export_id", MALFORMED, cells))
+    lines = reduce(DataFrame.unionByName, read) if read else spark.createDataFrame([], f"export_id bigint, {MALFORMED} string, cells array<string>")
+    lines = materialize(lines, new_work_dir(spark, "scanned_files"))
+    names = catalogue.select("export_id", unique_names(F.col("header")).alias("names"))
+    good = lines.where(F.col(MALFORMED).isNull()).join(names, "export_id")
+    cells = good.select("export_id", F.explode(F.arrays_zip("names", "cells")).alias("c"))
+    return ScannedFiles(cells.select("export_id", F.col("c.names").alias("column_name"), F.col("c.cells").alias("value")),
+                        lines.where(F.col(MALFORMED).isNotNull()).select("export_id", F.col(MALFORMED).alias("line")))

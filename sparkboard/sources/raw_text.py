@@ -88,11 +88,12 @@ def normalize_headers(export_files: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SplitLines:
-    """Cells of good lines (long), header cells per file, quarantined lines."""
+    """Cells of good lines (long), header cells per file, quarantined lines, and good data lines with all their cells."""
 
     cells: DataFrame
     quarantine: DataFrame
     headers: DataFrame
+    rows: DataFrame
 
 
 def split_lines(export_text: DataFrame, export_files: DataFrame) -> SplitLines:
@@ -116,7 +117,20 @@ def split_lines(export_text: DataFrame, export_files: DataFrame) -> SplitLines:
     quarantine = bad.select("export_id", "line_no", "line", F.size("cells").alias("cells"),
                             F.col("expected"))
     header_cells = split.where(F.col("line_no") == 1).select("export_id", F.col("cells").alias("header"))
-    return SplitLines(cells, quarantine, header_cells)
+    rows = good.where(F.col("line_no") > 1).select("export_id", "line_no", "cells")
+    return SplitLines(cells, quarantine, header_cells, rows)
+
+
+def wide_lines(split: SplitLines, export_files: DataFrame, columns: list[str]) -> DataFrame:
+    """The good data lines with ``columns`` as their own columns, found by header name ignoring case.
+
+    ``row_no`` counts data lines from 1. A column that a file's header lacks is
+    null; cells keep their text.
+    """
+    names = export_files.select("export_id", F.transform(unique_names(F.col("header")), lambda n: F.lower(n)).alias("names"))
+    found = split.rows.join(names, "export_id")
+    cells = [F.get("cells", F.array_position("names", F.lit(c)) - 1).alias(c) for c in columns]
+    return found.select("export_id", (F.col("line_no") - 1).alias("row_no"), *cells)
 
 
 def _settings(export_files: DataFrame) -> DataFrame:

@@ -34,3 +34,21 @@ def test_csv_round_trip_and_typing(spark):
     values = [(r["APERTURA_ts"] is not None, r["Total_num"]) for r in typed.collect()]
     assert values == [(True, 1234.5), (True, -12.5), (False, None)]
     assert df.count() == 3
+
+
+def test_catalogued_files_are_read_by_layout(spark):
+    folder = f"{checkpoint_root(spark)}/csv-{uuid.uuid4().hex}"
+    # Made-up files: two share a layout but not a header, one has malformed lines, one was never delivered.
+    lines = {1: ["\ufeffProducto;Total", 'Taco "al; pastor";12,5', '"Taco ""al; pastor""";', "short", "a;b;c", ""],
+             2: ["TOTAL;Mesero", "9;"], 3: ["producto|total|Total", "x|1|2"]}
+    for number, text in lines.items():
+        spark.createDataFrame([(t,) for t in text], "value string").coalesce(1).write.text(f"{folder}/export_id={number}")
+    catalogue = spark.createDataFrame(
+        [(1, ";", "utf-8", ["Producto", "Total"]), (2, ";", "utf-8", ["TOTAL", "Mesero"]), (3, "|", "utf-8", ["producto", "total", "Total"]),
+         (4, ";", "utf-8", ["Producto", "Total"])], "export_id bigint, delimiter string, encoding string, header array<string>")
+    read = files.scan_export_files(spark, folder, catalogue)
+    assert sorted(tuple(r) for r in read.cells.collect()) == [
+        (1, "Producto", 'Taco "al; pastor"'), (1, "Total", ""), (2, "Mesero", ""), (2, "TOTAL", "9"),
+        (3, "Total_2", "2"), (3, "producto", "x"), (3, "total", "1")]
+    assert sorted(tuple(r) for r in read.malformed.collect()) == [(1, 'Taco "al; pastor";12,5'), (1, "a;b;c"), (1, "short")]
+    assert files.scan_export_files(spark, folder, catalogue.limit(0)).cells.count() == 0
