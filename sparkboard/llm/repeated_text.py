@@ -15,10 +15,10 @@ document, so a passage that very many documents share stays a small group.
 from __future__ import annotations
 
 import hashlib
-import zlib
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +31,9 @@ BUCKET_RUNS = 1 << 20
 MANY_RUNS = 16
 SEVERAL = np.int64(-1)
 LAST = (1 << 63) - 1
+REPORT = "bucket long, block long, anchor array<int>, run array<long>, first array<long>"
+ANSWER = {"anchor": "int", "run": "long", "first": "long", "open": "boolean"}
+JUDGED = ["bucket", "block", "anchor", "run", "first", "copied", "open"]
 BLOCK = "block long, ids array<long>, stops array<long>, text binary, size long"
 
 
@@ -73,6 +76,7 @@ def least(values: np.ndarray, width: int) -> np.ndarray:
 def runs(text: bytes, stops: np.ndarray) -> pd.DataFrame:
     """The runs of starts in a block: begin, end, doc (place in the block), anchor and run (hashes)."""
     found = []
+    docs = np.repeat(np.arange(len(stops), dtype=np.int32), np.diff(stops, prepend=0))
     for at in range(0, len(text) - LENGTH + 1, SLICE):
         piece = np.frombuffer(text, np.uint8, min(SLICE + LENGTH - 1, len(text) - at), at)
         totals = FIRST.totals(piece)
@@ -80,9 +84,8 @@ def runs(text: bytes, stops: np.ndarray) -> pd.DataFrame:
         grams = FIRST.between(totals, place, place + ANCHOR)
         low = np.uint64((1 << 21) - 1)
         place = (least(grams & ~low | place.astype(np.uint64), LENGTH - ANCHOR + 1) & low).astype(np.int64)
-        start = np.arange(len(place))
-        doc = np.searchsorted(stops, start + at, "right")
-        inside = start + at + LENGTH <= stops[doc]
+        doc = docs[at:at + len(place)]
+        inside = doc == docs[at + LENGTH - 1:at + LENGTH - 1 + len(place)]
         begin = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (inside[1:] != inside[:-1]) | (doc[1:] != doc[:-1])]))
         end = np.concatenate([begin[1:], [len(place)]])
         begin, end = begin[inside[begin]], end[inside[begin]]
@@ -104,9 +107,17 @@ def start_keys(text: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def ranges(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last of each stretch of neighbours in ascending numbers."""
+    """Where the stretches of neighbours in ascending numbers begin and end (exclusive)."""
+    if not len(starts):
+        return starts, starts
     breaks = np.flatnonzero(np.diff(starts) != 1)
-    return starts[np.concatenate([[0], breaks + 1])], starts[np.concatenate([breaks, [len(starts) - 1]])]
+    return starts[np.concatenate([[0], breaks + 1])], starts[np.concatenate([breaks, [len(starts) - 1]])] + 1
+
+
+def spelled_out(begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All numbers of the stretches."""
+    size = end - begin
+    return np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(begin, size)
 
 
 def packed(batches):
@@ -114,7 +125,7 @@ def packed(batches):
     def block(first, ids, texts):
         joined = b"".join(texts)
         return pd.DataFrame({"block": [first], "ids": [ids], "stops": [np.cumsum([len(t) for t in texts])],
-                             "text": [zlib.compress(joined, 1)], "size": [len(joined)]})
+                             "text": [zstandard.compress(joined, 5)], "size": [len(joined)]})
     first, ids, texts, size = None, [], [], 0
     for batch in batches:
         for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
@@ -136,21 +147,23 @@ def first_in_block(found: pd.DataFrame, ids: np.ndarray) -> pd.DataFrame:
     return found.assign(n=found.groupby("anchor")["run"].transform("size"))
 
 
-def reports(buckets: int):
-    """Each block's distinct runs, dealt by anchor; an anchor with very many is reported once, as SEVERAL."""
-    def report(batches):
-        for batch in batches:
-            for block, ids, stops, text in zip(batch["block"], batch["ids"], batch["stops"], batch["text"]):
-                found = first_in_block(runs(zlib.decompress(text), stops), ids)
-                crowded = found["n"] > MANY_RUNS
-                found = pd.concat([found[~crowded], found[crowded].drop_duplicates("anchor").assign(run=SEVERAL)])
-                bucket = (found["anchor"].to_numpy().view(np.uint64) % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                numbers, cuts = np.unique(bucket[order], return_index=True)
-                columns = {n: np.split(found[n].to_numpy()[order], cuts[1:]) for n in ("anchor", "run", "first")}
-                if len(numbers):
-                    yield pd.DataFrame({"bucket": numbers, "block": block, **columns})
-    return report
+def dealt(block: int, found: pd.DataFrame, buckets: int) -> pd.DataFrame:
+    """A block's distinct runs in lists by bucket; an anchor with very many is reported once, as SEVERAL.
+
+    The lower half of an anchor picks the bucket, the upper half tells it apart there.
+    """
+    crowded = found["n"] > MANY_RUNS
+    found = pd.concat([found[~crowded], found[crowded].drop_duplicates("anchor").assign(run=SEVERAL)])
+    bucket = (found["anchor"].to_numpy() & 0xFFFFFFFF) % buckets
+    order = np.lexsort((found["first"], bucket))
+    numbers, cuts = np.unique(bucket[order], return_index=True)
+    found = found.assign(anchor=upper(found["anchor"]))
+    lists = {n: np.split(found[n].to_numpy()[order], cuts[1:]) if len(numbers) else [] for n in ("anchor", "run", "first")}
+    return pd.DataFrame({"bucket": numbers, "block": block, **lists})
+
+
+def upper(anchors: pd.Series) -> np.ndarray:
+    return (anchors.to_numpy(np.int64) >> 32).astype(np.int32)
 
 
 def compared(group: pd.DataFrame) -> pd.DataFrame:
@@ -162,64 +175,87 @@ def compared(group: pd.DataFrame) -> pd.DataFrame:
     new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
     new_run = new_anchor | np.concatenate([[True], run[1:] != run[:-1]])
     which, of = np.cumsum(new_run) - 1, np.cumsum(new_anchor) - 1
-    several = np.bincount(of[new_run])[of] > 1
-    several |= np.bincount(of, run == SEVERAL)[of] > 0
+    several = (np.bincount(of[new_run])[of] > 1) | (np.bincount(of, run == SEVERAL)[of] > 0)
     rows = rows.assign(first=rows["first"].to_numpy()[np.flatnonzero(new_run)][which], open=several)
     rows = rows[several | (np.bincount(which)[which] > 1)].sort_values("block")
     blocks, cuts = np.unique(rows["block"], return_index=True)
-    return pd.DataFrame({"block": blocks, **{n: np.split(rows[n].to_numpy(), cuts[1:]) for n in ("anchor", "run", "first", "open")}})
+    lists = {n: np.split(rows[n].to_numpy(), cuts[1:]) if len(blocks) else [] for n in ANSWER}
+    return pd.DataFrame({"block": blocks, **lists})
 
 
-def judged(block_ids, stops, text, anchors, run_keys, firsts, opens):
-    """(starts that an earlier document holds, starts still open) of one block."""
-    found = runs(text, stops)
-    local = first_in_block(found, block_ids)
-    told = pd.DataFrame({"anchor": anchors, "run": run_keys, "told": pd.array(firsts, "Int64"), "open": opens}).drop_duplicates(["anchor", "run"])
+def with_answers(found: pd.DataFrame, ids: np.ndarray, row) -> pd.DataFrame:
+    """``found`` with the first document of each run anywhere, and whether its anchor has other runs."""
+    local = first_in_block(found, ids)
+    local["anchor"] = upper(local["anchor"])
+    lists = [getattr(row, n) for n in ANSWER]
+    told = pd.DataFrame({n: [] if v is None else v for n, v in zip(ANSWER, lists)}).astype({"anchor": np.int32, "run": np.int64})
+    told = told.assign(told=told.pop("first").astype("Int64")).drop_duplicates(["anchor", "run"])
     local = local.merge(told, "left", ["anchor", "run"])
     crowded = told.loc[told["run"] == SEVERAL, "anchor"]
-    first = np.minimum(local["first"], local["told"].fillna(LAST).astype(np.int64))
-    local = local.assign(first=first, open=(local["n"] > 1) | local["anchor"].isin(crowded) | local["open"].eq(True))
-    found = found.merge(local[["anchor", "run", "first", "open"]], "left", ["anchor", "run"])
-    copied = (block_ids[found["doc"]] > found["first"]).to_numpy()
+    local = local.assign(first=np.minimum(local["first"], local["told"].fillna(LAST).astype(np.int64)),
+                         open=(local["n"] > 1) | local["anchor"].isin(crowded) | local["open"].eq(True))
+    return found.assign(anchor=upper(found["anchor"])).merge(local[["anchor", "run", "first", "open"]], "left", ["anchor", "run"])
 
-    def starts(rows):
-        size = (rows["end"] - rows["begin"]).to_numpy()
-        return np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(rows["begin"].to_numpy(), size)
-    return starts(found[copied]), starts(found[~copied & found["open"].to_numpy()])
 
+def starts_as_runs(text: bytes, starts: np.ndarray, stops: np.ndarray) -> pd.DataFrame:
+    """Single starts in the form of runs, named by two hashes of their string."""
+    run, anchor = start_keys(text, starts)
+    return pd.DataFrame({"begin": starts, "doc": np.searchsorted(stops, starts, "right"), "anchor": anchor, "run": run})
+
+
+def report(buckets: int):
+    """The runs of each block."""
+    def run(batches):
+        for batch in batches:
+            for row in batch.itertuples():
+                yield dealt(row.block, first_in_block(runs(zstandard.decompress(row.text), row.stops), row.ids), buckets)
+    return run
 
-def judge(batches):
-    """Blocks with what other blocks say, as stretches of copied starts and the keys of open ones."""
-    for batch in batches:
-        for row in batch.itertuples():
-            text, ids = zlib.decompress(row.text), row.ids
-            told = [row.anchors, row.runs, row.firsts, row.opens] if row.anchors is not None else [np.empty(0, np.int64)] * 4
-            copied, open_ = judged(ids, row.stops, text, *told)
-            begin, end = ranges(np.sort(copied)) if len(copied) else (copied, copied)
-            keys = start_keys(text, open_)
-            yield pd.DataFrame({"block": [row.block], "begin": [begin], "end": [end], "start": [open_], "key0": [keys[0]], "key1": [keys[1]],
-                                "id": [ids[np.searchsorted(row.stops, open_, "right")]]})
+
+def judge(buckets: int):
+    """For each block, the stretches of copied and of open starts (in a row without bucket), and the open starts as runs."""
+    def run(batches):
+        for batch in batches:
+            for row in batch.itertuples():
+                text = zstandard.decompress(row.text)
+                found = with_answers(runs(text, row.stops), row.ids, row)
+                copied = row.ids[found["doc"]] > found["first"]
+                sides = [found[copied], found[~copied & found["open"]]]
+                sides = [ranges(np.sort(spelled_out(s["begin"].to_numpy(), s["end"].to_numpy()))) for s in sides]
+                yield pd.DataFrame([(None, row.block, None, None, None, list(sides[0]), list(sides[1]))], columns=JUDGED)
+                starts = starts_as_runs(text, spelled_out(*sides[1]), row.stops)
+                yield dealt(row.block, first_in_block(starts, row.ids), buckets).assign(copied=None, open=None)
+    return run
 
 
 def cut(batches):
     """Each document of a block without the bytes that its copied starts cover."""
     for batch in batches:
         for row in batch.itertuples():
-            text = np.frombuffer(zlib.decompress(row.text), np.uint8)
+            text = zstandard.decompress(row.text)
+            late = with_answers(starts_as_runs(text, spelled_out(*row.unsure), row.stops), row.ids, row)
+            late = late["begin"][row.ids[late["doc"]] > late["first"]].to_numpy()
+            text = np.frombuffer(text, np.uint8)
             edges = np.zeros(len(text) + 1, np.int32)
-            late = np.empty(0, np.int64) if row.late is None else row.late
-            np.add.at(edges, np.concatenate([row.begin, late]), 1)
-            np.add.at(edges, np.concatenate([row.end, late]) + LENGTH, -1)
+            np.add.at(edges, np.concatenate([row.copied[0], late]), 1)
+            np.add.at(edges, np.concatenate([row.copied[1] - 1, late]) + LENGTH, -1)
             gone = np.cumsum(edges[:-1]) > 0
-            begins = np.concatenate([[0], row.stops[:-1]])
             done = []
-            for doc_id, start, stop in zip(row.ids, begins, row.stops):
+            for doc_id, start, stop in zip(row.ids, np.concatenate([[0], row.stops[:-1]]), row.stops):
                 own = gone[start:stop]
                 spans = int(np.count_nonzero(own[1:] & ~own[:-1])) + int(len(own) > 0 and own[0])
                 done.append((doc_id, stop - start, int(own.sum()), spans, text[start:stop][~own].tobytes()))
             yield pd.DataFrame(done, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def answered(reports: DataFrame) -> DataFrame:
+    """What each block needs to know about its runs, in one row of lists."""
+    schema = "block long, " + ", ".join(f"{n} array<{t}>" for n, t in ANSWER.items())
+    answers = saved(reports.groupBy("bucket").applyInPandas(compared, schema), "repeats", free_shuffles=True)
+    return answers.groupBy("block").agg(F.collect_list(F.struct(*ANSWER)).alias("all")).select(
+        "block", *[F.flatten(F.col(f"all.{n}")).alias(n) for n in ANSWER])
+
+
 def remove_repeated_text(docs: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans (removed stretches) and kept (the other bytes) for every row.
 
@@ -231,20 +267,14 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     blocks = saved(rows.mapInPandas(packed, BLOCK), "repeats")
     size = blocks.agg(F.sum("size")).first()[0] or 0
     buckets = size // (LENGTH - ANCHOR) * 2 // BUCKET_RUNS + 1
-    lists = {"anchor": "long", "run": "long", "first": "long", "open": "boolean"}
-    found = blocks.select("block", "ids", "stops", "text").mapInPandas(
-        reports(buckets), "bucket long, block long, anchor array<long>, run array<long>, first array<long>")
-    answers = found.groupBy("bucket").applyInPandas(compared, "block long, " + ", ".join(f"{n} array<{t}>" for n, t in lists.items()))
-    told = answers.groupBy("block").agg(F.collect_list(F.struct(*lists)).alias("all")).select(
-        "block", *[F.flatten(F.col(f"all.{n}")).alias(f"{n}s") for n in lists])
-    known = saved(blocks.select("block", "ids", "stops", "text").join(told, "block", "left").mapInPandas(
-        judge, "block long, begin array<long>, end array<long>, " + ", ".join(f"{n} array<long>" for n in ("start", "key0", "key1", "id"))), "repeats")
-    starts = known.select("block", F.explode(F.arrays_zip("start", "key0", "key1", "id")).alias("s")).select("block", "s.*")
-    shared = saved(starts.groupBy("key0", "key1").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-                   .where("first < last").drop("last"), "repeats")
-    late = starts.join(shared, ["key0", "key1"]).where("id > first").groupBy("block").agg(F.collect_list("start").alias("late"))
-    done = (blocks.select("block", "ids", "stops", "text").join(known.select("block", "begin", "end"), "block").join(late, "block", "left")
-            .mapInPandas(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+    blocks = blocks.drop("size")
+    runs_told = answered(blocks.mapInPandas(report(buckets), REPORT))
+    known = saved(blocks.join(runs_told, "block", "left").mapInPandas(
+        judge(buckets), f"{REPORT}, copied array<array<long>>, open array<array<long>>"), "repeats", free_shuffles=True)
+    starts_told = answered(known.where("bucket is not null").select("bucket", "block", "anchor", "run", "first"))
+    sure = known.where("bucket is null").select("block", "copied", F.col("open").alias("unsure"))
+    done = blocks.join(sure, "block").join(starts_told, "block", "left").mapInPandas(
+        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return done.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST)))
 
 

@@ -7,16 +7,26 @@ from pyspark.sql import functions as F
 
 from sparkboard.session import new_work_dir
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def saved(frame: DataFrame, job: str) -> DataFrame:
-    """``frame`` written to the shared work folder and read back, so lost executors cost no recomputation."""
+def saved(frame: DataFrame, job: str, free_shuffles: bool = False) -> DataFrame:
+    """``frame`` written to the shared work folder and read back, so lost executors cost no recomputation.
+
+    With ``free_shuffles``, Spark deletes the shuffle files behind it once it is written.
+    """
     spark = frame.sparkSession
     path = new_work_dir(spark, job)
-    frame.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true" if free_shuffles else before)
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 
