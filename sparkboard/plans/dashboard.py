@@ -154,10 +154,37 @@ def series_values(spark: SparkSession, df: DataFrame, series: list[_Series],
         # one empty entry per KPI (and group), so a KPI over no rows still has a row
         blanks = [_entry(s, group, False, g) for g in (groups or [None]) for s in kpis]
         rows = rows.unionByName(spark.range(1).select(F.expr("inline(array(" + ", ".join(blanks) + "))")))
-    grouped = rows.groupBy(*keys, "widget_id", "label").agg(
-        F.expr("count_if(real)").alias("rows"), F.expr("count(m)").alias("n"),
-        exact_sum("m").alias("total"),
-        F.expr("min(m)").alias("low"), F.expr("max(m)").alias("high"))
+    return _ranked(rows.groupBy(*keys, "widget_id", "label").agg(*_measures()), series, keys)
+
+
+def _measures() -> list:
+    """What is kept of the rows of one widget and label: enough for any aggregation."""
+    return [F.expr("count_if(real)").alias("rows"), F.expr("count(m)").alias("n"), exact_sum("m").alias("total"),
+            F.expr("min(m)").alias("low"), F.expr("max(m)").alias("high")]
+
+
+def tagged_series_values(spark: SparkSession, df: DataFrame, series: list[_Series], tags: str, group: str,
+                         groups: list) -> DataFrame:
+    """``series_values`` for rows that belong to several groups at once, listed in the array ``tags``.
+
+    Rows with the same tags are added up together first, and only these sums are
+    copied to each group. Sums may differ in the last digit from one pass over a group.
+    """
+    if not series:
+        return spark.createDataFrame([], f"{group} bigint, " + VALUES_SCHEMA)
+    entries = F.expr("explode(array(" + ", ".join(_entry(s) for s in series) + "))")
+    rows = df.where(F.size(tags) > 0).select(tags, entries.alias("e")).where(F.col("e").isNotNull()).select(tags, "e.*")
+    sums = rows.groupBy(tags, "widget_id", "label").agg(*_measures()).withColumn(group, F.explode(tags)).drop(tags)
+    # a KPI over no rows still has a row in each group
+    blanks = spark.createDataFrame([(g, s.widget_id) for g in groups for s in series if s.kind == "kpi"], f"{group} bigint, widget_id string")
+    sums = sums.unionByName(blanks.withColumns({"rows": F.lit(0).cast("bigint"), "n": F.lit(0).cast("bigint")}), allowMissingColumns=True)
+    grouped = sums.groupBy(group, "widget_id", "label").agg(
+        F.sum("rows").alias("rows"), F.sum("n").alias("n"), F.sum("total").alias("total"), F.min("low").alias("low"), F.max("high").alias("high"))
+    return _ranked(grouped, series, [group])
+
+
+def _ranked(grouped: DataFrame, series: list[_Series], keys: list[str]) -> DataFrame:
+    """The widgets' values from their sums, cut to each widget's limit and numbered."""
     valued = grouped.select(*keys, "widget_id", "label",
                             F.expr(_case(series, lambda s: _VALUES[s.aggregation])).alias("value"))
     trend_ids = [s.widget_id for s in series if s.kind == "trend"]

@@ -4,8 +4,8 @@ The view catalogue is small and fixed in size, so it is read to the driver
 and each view becomes a predicate; the literals of all views of a source are
 parsed together in one small job. Work over the data is then batched per
 source table: one aggregate answers every view's row count, and one
-aggregation pass computes every view's dashboard, because each row carries
-the ids of the views it belongs to (at most the number of views).
+aggregation pass computes every view's dashboard, because each row lists
+the views it belongs to and rows with equal lists are added up together.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from sparkboard.dataset import Dataset
 from sparkboard.operators.filters import (SKIPPED, FilterPlan, literal_texts, parse_literals,
                                           plan_filters, report_rows)
 from sparkboard.plans import shipped
-from sparkboard.plans.dashboard import dashboard_series, series_values
+from sparkboard.plans.dashboard import dashboard_series, tagged_series_values
 from sparkboard.specs import DateRange, Filter
 
 SOURCE_KINDS = ("productos", "tickets", "snapshots")
@@ -123,8 +123,9 @@ def view_dashboards(spark: SparkSession, views: list[SavedView], datasets: dict[
                     dayfirst: bool = True) -> DataFrame:
     """Each view's dashboard (the shipped one of its source) under the view's own scope.
 
-    Per source, every row is tagged with the views whose predicate it passes
-    and all views' widgets are aggregated together.
+    Per source, every row lists the views whose predicate it passes, and rows with
+    equal lists are aggregated together. A widget that the source cannot serve has
+    one row for each view, with ``valid`` false and the reason in ``error``.
     """
     parts = []
     for kind in SOURCE_KINDS:
@@ -133,11 +134,12 @@ def view_dashboards(spark: SparkSession, views: list[SavedView], datasets: dict[
         if not chosen or ds is None:
             continue
         plans = view_plans(ds, chosen, dayfirst)
-        tags = F.array_compact(F.array(*[F.when(plans[v.view_id].predicate, F.lit(v.view_id).cast("bigint"))
-                                         for v in chosen]))
-        tagged = ds.df.withColumn("view_id", F.explode(tags))
-        series, _ = dashboard_series(ds, dashboard_for(kind, ds))
-        values = series_values(spark, tagged, series, "view_id", [v.view_id for v in chosen])
-        parts.append(values.select("view_id", F.lit(kind).alias("source_kind"), "widget_id", "position",
-                                   "label", "value"))
+        ids = [v.view_id for v in chosen]
+        tags = F.array_compact(F.array(*[F.when(plans[i].predicate, F.lit(i).cast("bigint")) for i in ids]))
+        series, errors = dashboard_series(ds, dashboard_for(kind, ds))
+        values = tagged_series_values(spark, ds.df.withColumn("view_ids", tags), series, "view_ids", "view_id", ids)
+        failed = spark.createDataFrame([(i, widget, 1, reason) for i in ids for widget, reason in errors],
+                                       "view_id bigint, widget_id string, position int, error string")
+        both = values.withColumn("valid", F.lit(True)).unionByName(failed.withColumn("valid", F.lit(False)), allowMissingColumns=True)
+        parts.append(both.select("view_id", F.lit(kind).alias("source_kind"), "widget_id", "position", "label", "value", "valid", "error"))
     return _union(parts)
