@@ -140,9 +140,14 @@ def packed(batches):
         yield block(first, ids, texts)
 
 
+def in_order(found: pd.DataFrame) -> pd.DataFrame:
+    """Runs side by side under their anchor, the smallest document first."""
+    return found.iloc[np.lexsort([found[n].to_numpy() for n in ("first", "run", "anchor")])].reset_index(drop=True)
+
+
 def first_in_block(found: pd.DataFrame, ids: np.ndarray) -> pd.DataFrame:
     """anchor, run and the smallest document of each distinct run, and how many runs share its anchor (n)."""
-    found = found[["anchor", "run"]].assign(first=ids[found["doc"]]).sort_values(["anchor", "run", "first"])
+    found = in_order(found[["anchor", "run"]].assign(first=ids[found["doc"]]))
     found = found[(found["run"] != found["run"].shift()) | (found["anchor"] != found["anchor"].shift())]
     return found.assign(n=found.groupby("anchor")["run"].transform("size"))
 
@@ -167,17 +172,18 @@ def upper(anchors: pd.Series) -> np.ndarray:
 
 
 def compared(group: pd.DataFrame) -> pd.DataFrame:
-    """For each block, the runs that other blocks hold too or whose anchor has other runs: first document, and if open."""
+    """For each block, its runs that an earlier document holds or whose anchor has other runs: first document, and if open."""
     sizes = group["run"].map(len)
     rows = pd.DataFrame({"block": np.repeat(group["block"].to_numpy(), sizes), **{n: np.concatenate(group[n].to_list()) for n in ("anchor", "run", "first")}})
-    rows = rows.sort_values(["anchor", "run", "first"], ignore_index=True)
+    rows = in_order(rows)
     anchor, run = rows["anchor"].to_numpy(), rows["run"].to_numpy()
     new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
     new_run = new_anchor | np.concatenate([[True], run[1:] != run[:-1]])
     which, of = np.cumsum(new_run) - 1, np.cumsum(new_anchor) - 1
     several = (np.bincount(of[new_run])[of] > 1) | (np.bincount(of, run == SEVERAL)[of] > 0)
-    rows = rows.assign(first=rows["first"].to_numpy()[np.flatnonzero(new_run)][which], open=several)
-    rows = rows[several | (np.bincount(which)[which] > 1)].sort_values("block")
+    first = rows["first"].to_numpy()[np.flatnonzero(new_run)][which]
+    news = several | (rows["first"].to_numpy() > first)
+    rows = rows.assign(first=first, open=several)[news].sort_values("block")
     blocks, cuts = np.unique(rows["block"], return_index=True)
     lists = {n: np.split(rows[n].to_numpy(), cuts[1:]) if len(blocks) else [] for n in ANSWER}
     return pd.DataFrame({"block": blocks, **lists})
