@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkboard.functions.text import match_key
 from sparkboard.jobs import common
-from sparkboard.operators.history import current_lines, one_export_per_day
+from sparkboard.operators.history import current_lines, like_for_like, one_export_per_day
 from sparkboard.session import new_work_dir
 from sparkboard.sources import exports
 
@@ -68,6 +68,11 @@ def reconcile_product_ticket_sales(spark: SparkSession, base_dir: str) -> DataFr
                        (F.col("ticket_total") - F.col("product_total")).alias("difference"))
 
 
+def like_for_like_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each branch's monthly ticket sales and those a year earlier, over days that both years cover."""
+    return like_for_like(ticket_sales_history(spark, base_dir))
+
+
 def _history_sql(typed: str, branch: str, requests: str = "") -> str:
     """DuckDB SQL of ``one_export_per_day`` over the current lines of ``typed``."""
     return (f"SELECT export_id, row_no, match_key, apertura_ts, total_num, late FROM (SELECT *, first_value(CASE WHEN NOT late THEN export_id END) "
@@ -81,6 +86,12 @@ def _history_sql(typed: str, branch: str, requests: str = "") -> str:
 
 # Reference SQL (DuckDB) for the tests, over tables registered under their names.
 TICKET_SALES_HISTORY_SQL = _history_sql(common.TYPED_TICKET_ROWS_SQL, common.sql_match_key("t.empresa"))
+LIKE_FOR_LIKE_SALES_SQL = (
+    f"WITH d AS (SELECT match_key AS branch, apertura_ts::DATE AS day, count(*) AS n, sum(total_num) AS s FROM ({TICKET_SALES_HISTORY_SQL}) "
+    "GROUP BY 1, 2 HAVING bool_or(NOT late)) "
+    "SELECT a.branch, strftime(a.day, '%Y-%m') AS month, count(*) AS days, sum(a.n)::BIGINT AS tickets, sum(a.s) AS total, "
+    "sum(b.n)::BIGINT AS previous_tickets, sum(b.s) AS previous_total, CASE WHEN sum(b.s) > 0 THEN sum(a.s) / sum(b.s) END AS ratio "
+    "FROM d a JOIN d b ON a.branch = b.branch AND year(a.day) = year(b.day) + 1 AND month(a.day) = month(b.day) AND day(a.day) = day(b.day) GROUP BY 1, 2")
 RECONCILE_PRODUCT_TICKET_SALES_SQL = (
     "WITH r AS (SELECT export_id AS of_export, arg_min(branch, request_id) AS branch FROM export_requests WHERE export_id IS NOT NULL GROUP BY 1), "
     f"t AS (SELECT match_key AS branch, apertura_ts::DATE AS day, count(*) AS n, sum(total_num) AS s FROM ({TICKET_SALES_HISTORY_SQL}) GROUP BY 1, 2), "

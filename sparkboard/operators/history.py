@@ -36,3 +36,19 @@ def one_export_per_day(lines: DataFrame, export_files: DataFrame) -> DataFrame:
     speaker = F.max(F.when(~F.col("late"), F.struct("modified_at", "export_id"))).over(day)
     kept = dated.withColumn("speaker", speaker).where(F.col("late") | (F.col("export_id") == F.col("speaker.export_id")))
     return kept.select(*lines.columns, "late")
+
+
+def like_for_like(history: DataFrame) -> DataFrame:
+    """Monthly sales of each branch next to those a year earlier, over the days that both years cover.
+
+    ``history`` has match_key, apertura_ts, total_num and late. A day is covered by
+    a line that isn't late, so a missing export never looks like lost sales; late
+    lines of a compared day count. 29 February has no counterpart.
+    """
+    daily = history.groupBy(F.col("match_key").alias("branch"), F.to_date("apertura_ts").alias("day")).agg(
+        F.count("*").alias("tickets"), F.sum("total_num").alias("total"), F.bool_or(~F.col("late")).alias("covered")).where("covered").drop("covered")
+    earlier = daily.where("date_format(day, 'MM-dd') <> '02-29'").select(
+        "branch", F.add_months("day", 12).alias("day"), F.col("tickets").alias("previous_tickets"), F.col("total").alias("previous_total"))
+    months = daily.join(earlier, ["branch", "day"]).groupBy("branch", F.date_format("day", "yyyy-MM").alias("month")).agg(
+        F.count("*").alias("days"), *[F.sum(c).alias(c) for c in ("tickets", "total", "previous_tickets", "previous_total")])
+    return months.withColumn("ratio", F.when(F.col("previous_total") > 0, F.col("total") / F.col("previous_total")))

@@ -28,3 +28,13 @@ def test_a_day_comes_from_one_export(spark):
     assert sorted((r.export_id, r.row_no, r.late) for r in kept.collect()) == [
         (1, 2, False), (1, 3, False), (1, 4, True), (2, 3, False), (3, 1, False), (3, 2, True)]
     assert history.one_export_per_day(lines.limit(0), files).count() == 0
+
+
+def test_only_days_of_both_years_are_compared(spark):
+    rows = [("a", datetime(2024, 2, 28), 10.0, False), ("a", datetime(2024, 2, 29), 99.0, False), ("a", datetime(2024, 3, 1), 4.0, False),
+            ("a", datetime(2024, 3, 2), 7.0, True), ("a", datetime(2024, 3, 3), None, False),
+            ("a", datetime(2025, 2, 28), 15.0, False), ("a", datetime(2025, 3, 1), 1.0, False), ("a", datetime(2025, 3, 1, 9), 2.0, True),
+            ("a", datetime(2025, 3, 2), 50.0, False), ("a", datetime(2025, 3, 3), 3.0, False), ("b", datetime(2025, 3, 1), 5.0, False)]
+    lines = spark.createDataFrame(rows, "match_key string, apertura_ts timestamp_ntz, total_num double, late boolean")
+    assert sorted(tuple(r) for r in history.like_for_like(lines).collect()) == [
+        ("a", "2025-02", 1, 1, 15.0, 1, 10.0, 1.5), ("a", "2025-03", 2, 3, 6.0, 2, 4.0, 1.5)]
