@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sparkboard.functions.text import category_label
 from sparkboard.jobs import common
 from sparkboard.operators import profile
-from sparkboard.sources import exports
+from sparkboard.session import new_work_dir
+from sparkboard.sources import exports, versions
 
 
 def _product_lines_with_order(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,21 +25,35 @@ def profile_product_columns(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def distinct_preview(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct values, by first appearance, of the text-voted product columns with at most 20."""
+    """Distinct values, by first appearance, of the text-voted product columns with at most 20.
+
+    Columns that a sketch shows to be far larger are left out before any value is grouped.
+    """
     df = _product_lines_with_order(spark, base_dir)
     types = profile.profile_text_columns(df, exports.PRODUCT_TEXT_COLUMNS, "coalesce(`dayfirst`, true)")
     text_columns = [r["column_name"] for r in types.where(F.col("logical_type") == "text").collect()]
-    ordered = [c for c in exports.PRODUCT_TEXT_COLUMNS if c in text_columns]
+    sizes = profile.sketched_cardinality(profile.column_sketches(df, text_columns, "export_id"), text_columns) if text_columns else types.limit(0)
+    large = {r["column_name"] for r in sizes.collect() if r["distinct_estimate"] > 2 * profile.PREVIEW_LIMIT}
+    ordered = [c for c in exports.PRODUCT_TEXT_COLUMNS if c in text_columns and c not in large]
     return profile.distinct_preview(df, ordered, ["export_id", "row_no"])
 
 
-def approx_column_cardinality(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct values of every text column of both split tables."""
+def approx_column_cardinality(spark: SparkSession, base_dir: str, sketch_dir: str | None = None) -> DataFrame:
+    """Estimated distinct values of every text column of both split tables.
+
+    Each export's sketches are stored in ``sketch_dir`` (a new folder if not given),
+    so a later run with the same folder reads only the lines of new exports.
+    """
+    folder = sketch_dir or new_work_dir(spark, "column_sketches")
     parts = []
     for table, columns in (("product_lines", exports.PRODUCT_TEXT_COLUMNS),
                            ("ticket_rows", exports.TICKET_TEXT_COLUMNS)):
-        df = exports.read_table(spark, base_dir, table)
-        parts.append(profile.cardinality(df, columns).select(F.lit(table).alias("table_name"), "*"))
+        schema = "export_id bigint, " + ", ".join(f"{c} binary" for c in columns)
+        known = versions.read_written(spark, f"{folder}/{table}", schema).select("export_id")
+        new = exports.read_table(spark, base_dir, table).join(known, "export_id", "left_anti")
+        profile.column_sketches(new, columns, "export_id").write.mode("append").parquet(f"{folder}/{table}")
+        stored = versions.read_written(spark, f"{folder}/{table}", schema)
+        parts.append(profile.sketched_cardinality(stored, columns).select(F.lit(table).alias("table_name"), "*"))
     return parts[0].unionByName(parts[1])
 
 

@@ -76,31 +76,21 @@ def distinct_preview(df: DataFrame, columns: list[str], order_by: list[str],
     return kept.select("column_name", "value", rank.cast("int").alias("first_seen"))
 
 
-def cardinality(df: DataFrame, columns: list[str], relative_error: float = 0.01,
-                exact_below: int = 40) -> DataFrame:
-    """Estimated distinct trimmed, non-blank values per column.
-
-    The columns are unpivoted and grouped by column, so each group keeps one
-    HyperLogLog++ sketch (``approx_count_distinct``). Columns whose estimate
-    is small are then counted exactly in a second pass that only moves their
-    few distinct values.
-    """
-    cells = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), strip_whitespace(q(c).cast("string")).alias("value"))
-        for c in columns])).alias("c")).select("c.*").where(F.col("value") != F.lit(""))
-    estimates = {r["column_name"]: int(r["estimate"]) for r in cells.groupBy("column_name").agg(
-        F.approx_count_distinct("value", relative_error).alias("estimate")).collect()}
-    out = {c: estimates.get(c, 0) for c in columns}
-    small = [c for c in columns if out[c] <= exact_below]
-    if small:
-        exact = (cells.where(F.col("column_name").isin(small)).distinct()
-                 .groupBy("column_name").count().collect())
-        for c in small:
-            out[c] = 0
-        for row in exact:
-            out[row["column_name"]] = int(row["count"])
-    return df.sparkSession.createDataFrame([(c, out[c]) for c in columns],
-                                           "column_name string, distinct_estimate bigint")
+#: Sketches of 2^14 registers: a standard error of 0.8%, and exact counts for small columns.
+SKETCH_BITS = 14
+
+
+def column_sketches(df: DataFrame, columns: list[str], by: str) -> DataFrame:
+    """One row per value of ``by``, with a mergeable sketch of each column's distinct trimmed, non-blank values."""
+    values = [F.nullif(strip_whitespace(q(c).cast("string")), F.lit("")) for c in columns]
+    return df.groupBy(by).agg(*[F.hll_sketch_agg(v, SKETCH_BITS).alias(c) for v, c in zip(values, columns)])
+
+
+def sketched_cardinality(sketches: DataFrame, columns: list[str]) -> DataFrame:
+    """Estimated distinct values per column over all ``sketches``."""
+    merged = sketches.agg(*[F.hll_sketch_estimate(F.hll_union_agg(c)).alias(c) for c in columns])
+    return merged.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.coalesce(c, F.lit(0)).cast("bigint").alias("distinct_estimate")) for c in columns])))
 
 
 # Counters kept per partition by the frequent-items summary; with k counters

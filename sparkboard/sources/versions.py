@@ -22,6 +22,7 @@ removing them is left to the storage's own retention.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from sparkboard.sources import exports
 TYPED_PRODUCT_COLUMNS = ["export_id", "row_no", "producto", "apertura_ts", "cantidad_num",
                          "precio_num", "subtotal_num", "total_num"]
 DATA_SCHEMA = ("export_id bigint, row_no int, producto string, apertura_ts timestamp_ntz, cantidad_num double, "
-               "precio_num double, subtotal_num double, total_num double, batch string")
+               "precio_num double, subtotal_num double, total_num double")
 MANIFEST_SCHEMA = ("export_id bigint, modified_at timestamp_ntz, size_bytes bigint, is_current boolean, "
                    "batch string, run int")
 
@@ -57,7 +58,7 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet files under ``path``; no rows where nothing was written yet."""
     return spark.read.schema(schema).parquet(path) if _path_exists(spark, path) else spark.createDataFrame([], schema)
 
@@ -69,36 +70,48 @@ def _listed(manifest: DataFrame) -> DataFrame:
             .select("export_id", "newest.modified_at", "newest.size_bytes", "newest.batch"))
 
 
-def read_refreshed(spark: SparkSession, table_dir: str) -> DataFrame:
+def latest_run(spark: SparkSession, table_dir: str) -> int:
+    """The number of the last run that changed the table; 0 before the first."""
+    return read_written(spark, f"{table_dir}/manifest", MANIFEST_SCHEMA).agg(F.max("run")).first()[0] or 0
+
+
+def read_refreshed(spark: SparkSession, table_dir: str, schema: str = DATA_SCHEMA) -> DataFrame:
     """The table as of the latest run: rows of its current versions."""
-    listed = _listed(_read(spark, f"{table_dir}/manifest", MANIFEST_SCHEMA))
-    data = _read(spark, f"{table_dir}/data", DATA_SCHEMA)
-    return data.join(listed, ["export_id", "batch"], "left_semi").select(*TYPED_PRODUCT_COLUMNS)
+    listed = _listed(read_written(spark, f"{table_dir}/manifest", MANIFEST_SCHEMA))
+    data = read_written(spark, f"{table_dir}/data", f"{schema}, batch string")
+    return data.join(listed, ["export_id", "batch"], "left_semi").select(*[c for c in data.columns if c != "batch"])
 
 
-def refresh_typed_products(spark: SparkSession, product_lines: DataFrame, export_files: DataFrame,
-                           table_dir: str) -> DataFrame:
-    """Brings the typed product table in ``table_dir`` up to date and returns it.
+def refresh_exports(export_files: DataFrame, table_dir: str, convert: Callable[[DataFrame], DataFrame],
+                    schema: str) -> DataFrame:
+    """Brings the table in ``table_dir`` up to the current versions of ``export_files`` and returns it.
 
-    Only current versions whose id, time and size no earlier run has recorded
-    are converted. A run with nothing new writes nothing.
+    ``convert`` gets the export ids whose version, time and size no earlier run has
+    recorded, and returns their rows in ``schema``. A run with nothing new writes nothing.
     """
-    current = current_versions(export_files.where(F.col("source_kind") == "productos")).select(
+    spark = export_files.sparkSession
+    current = current_versions(export_files).select(
         F.col("current_export_id").alias("export_id"), F.col("current_modified_at").alias("modified_at"),
         F.col("current_size_bytes").alias("size_bytes"))
-    manifest = _read(spark, f"{table_dir}/manifest", MANIFEST_SCHEMA)
-    listed = _listed(manifest)
+    listed = _listed(read_written(spark, f"{table_dir}/manifest", MANIFEST_SCHEMA))
     same = [current[c].eqNullSafe(listed[c]) for c in ("export_id", "modified_at", "size_bytes")]
     todo = current.join(listed, same, "left_anti")
     gone = listed.join(current, "export_id", "left_anti")
     batch = f"b{uuid.uuid4().hex}"
     changes = (todo.withColumns({"is_current": F.lit(True), "batch": F.lit(batch)})
                .unionByName(gone.withColumn("is_current", F.lit(False))))
-    if changes.isEmpty():
-        return read_refreshed(spark, table_dir)
-    lines = product_lines.join(todo, "export_id", "left_semi")
-    typed = exports.typed_product_lines(lines, export_files).select(*TYPED_PRODUCT_COLUMNS)
-    typed.write.parquet(f"{table_dir}/data/batch={batch}")
-    run = (manifest.agg(F.max("run")).first()[0] or 0) + 1
-    changes.write.mode("append").parquet(f"{table_dir}/manifest/run={run}")
-    return read_refreshed(spark, table_dir)
+    if not changes.isEmpty():
+        convert(todo.select("export_id")).write.parquet(f"{table_dir}/data/batch={batch}")
+        run = latest_run(spark, table_dir) + 1
+        changes.write.mode("append").parquet(f"{table_dir}/manifest/run={run}")
+    return read_refreshed(spark, table_dir, schema)
+
+
+def refresh_typed_products(spark: SparkSession, product_lines: DataFrame, export_files: DataFrame,
+                           table_dir: str) -> DataFrame:
+    """Brings the typed product table in ``table_dir`` up to date and returns it."""
+    def convert(todo: DataFrame) -> DataFrame:
+        lines = product_lines.join(todo, "export_id", "left_semi")
+        return exports.typed_product_lines(lines, export_files).select(*TYPED_PRODUCT_COLUMNS)
+
+    return refresh_exports(export_files.where(F.col("source_kind") == "productos"), table_dir, convert, DATA_SCHEMA)
