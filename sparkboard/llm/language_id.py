@@ -13,68 +13,94 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkboard.llm.tables import in_fold, saved, table
 
-SYMBOLS = 64
+ORDER = 3
 SLICE = 1 << 20
 
 
-def alphabet() -> np.ndarray:
-    """Each byte's symbol: space and signs 0, letters 1-26, digits 27, bytes of longer characters 28-63 by value."""
-    symbols = np.zeros(256, np.int32)
-    symbols[97:123] = np.arange(1, 27)
-    symbols[65:91] = np.arange(1, 27)
-    symbols[48:58] = 27
-    symbols[128:] = 28 + np.arange(128) % 36
-    return symbols
+def grams(text: str):
+    """Each byte with the three before it, as one number, in slices of bounded size."""
+    data = np.frombuffer(b"   " + text.encode("utf-8", "replace") + b" ", np.uint8)
+    for at in range(0, len(data) - ORDER, SLICE):
+        s = data[at:at + SLICE + ORDER].astype(np.uint32)
+        yield s[:-3] << 24 | s[1:-2] << 16 | s[2:-1] << 8 | s[3:]
 
 
-ALPHABET = alphabet()
+def places(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number stands in the sorted known ones, and whether it does."""
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return at, known[at] == wanted
 
 
-def grams(text: str):
-    """The four-symbol windows of a text, in slices of bounded size."""
-    data = np.frombuffer(b"   " + text.encode("utf-8", "replace") + b" ", np.uint8)
-    for at in range(0, len(data) - 3, SLICE):
-        s = ALPHABET[data[at:at + SLICE + 3]]
-        yield ((s[:-3] * SYMBOLS + s[1:-2]) * SYMBOLS + s[2:-1]) * SYMBOLS + s[3:]
+@dataclass(frozen=True)
+class Level:
+    """Contexts of one length: bits of the bytes seen after them, and of an escape to the next shorter context.
+
+    Both have a column per language. ``grams`` are those seen in any language.
+    """
+    mask: int
+    grams: np.ndarray
+    bits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
 
 
-def escape(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """Probabilities of the next symbol from a context's counts, escaping to ``lower`` for unseen symbols."""
-    seen = counts > 0
-    distinct, total = seen.sum(1, keepdims=True), counts.sum(1, keepdims=True)
-    rest = np.where(seen, 0, lower)
-    left = np.maximum(rest.sum(1, keepdims=True), 1e-12)
-    weight = np.where(distinct == SYMBOLS, 0, distinct)
-    mixed = counts / np.maximum(total + weight, 1) + rest / left * weight / np.maximum(total + weight, 1)
-    return np.where(total > 0, mixed, lower)
+def code_lengths(levels: list[Level], codes: np.ndarray):
+    """(positions, bits) parts that add up to the code length of every gram, longest contexts first."""
+    left = np.arange(len(codes))
+    for level in reversed(levels):
+        part = codes[left] & np.uint32(level.mask)
+        at, hit = places(level.grams, part)
+        yield left[hit], level.bits[at[hit]]
+        left, part = left[~hit], part[~hit]
+        if not len(left):
+            return
+        at, known = places(level.contexts, part >> 8)
+        yield left[known], level.escapes[at[known]]
+
+
+def add_level(levels: list[Level], counts: pd.DataFrame, languages: list[str]) -> Level:
+    """The next longer contexts, from the (lang, gram, n) seen after them.
+
+    An unseen byte costs an escape and its code length after the shorter context,
+    shared out among the bytes not seen here.
+    """
+    union = np.unique(counts["gram"].to_numpy(np.uint32))
+    contexts = np.unique(union >> 8)
+    bits = np.zeros((len(union), len(languages)))
+    for at, part in code_lengths(levels, union):
+        bits[at] += part
+    escapes = np.zeros((len(contexts), len(languages)))
+    for i, lang in enumerate(languages):
+        rows = counts[counts["lang"] == lang]
+        gram, n = rows["gram"].to_numpy(np.uint32), rows["n"].to_numpy(float)
+        at, context = np.searchsorted(union, gram), np.searchsorted(contexts, gram >> 8)
+        total, distinct = np.bincount(context, n, len(contexts)), np.bincount(context, minlength=len(contexts))
+        free = np.maximum(1 - np.bincount(context, np.exp2(-bits[at, i]), len(contexts)), 1e-9)
+        known = total > 0
+        escapes[known, i] = -np.log2(np.minimum(distinct[known] / (total + distinct)[known] / free[known], 1e9))
+        bits[:, i] += escapes[np.searchsorted(contexts, union >> 8), i]
+        bits[at, i] = -np.log2(n / (total + distinct)[context])
+    return Level(256 ** len(levels) - 1, union, bits.astype(np.float32), contexts, escapes.astype(np.float32))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Bits of each next symbol: first by the numbered three-byte contexts, then by all two-byte ones."""
     languages: list[str]
-    number: np.ndarray
-    bits: np.ndarray
+    levels: list[Level]
 
     def predict(self, text: str | None) -> tuple[str | None, float]:
-        total, n = np.zeros(len(self.languages)), 0
+        total = np.zeros(len(self.languages))
         for codes in grams(text or ""):
-            context = self.number[codes // SYMBOLS]
-            place = np.where(context >= 0, context * SYMBOLS + codes % SYMBOLS, self.known + codes % SYMBOLS**3)
-            total += self.bits[place].sum(axis=0, dtype=np.float64)
-            n += len(codes)
+            for _, bits in code_lengths(self.levels, codes):
+                total += bits.sum(axis=0, dtype=np.float64)
         best = int(total.argmin())
         return self.languages[best], float(1 / np.exp2(np.maximum(total[best] - total, -1000)).sum())
 
-    @property
-    def known(self) -> int:
-        return len(self.bits) - SYMBOLS**3
-
     def column(self, text: Column) -> Column:
         @F.pandas_udf("lang string, score double")
         def run(texts: pd.Series) -> pd.DataFrame:
@@ -100,42 +126,31 @@ def count_grams(docs: DataFrame) -> DataFrame:
                     yield pd.DataFrame({"lang": lang, "gram": gram, "n": n})
 
     rows = docs.where("lang is not null and text is not null").select("lang", "text")
-    return rows.mapInPandas(count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    return rows.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
 def fit_languages(docs: DataFrame, max_contexts: int = 8192) -> LanguageModel | None:
     """Context trees of every ``lang`` value, from all rows; None without any text.
 
-    The ``max_contexts`` most frequent three-byte contexts are kept (a bound on
-    the model's size); rarer ones are scored by their last two bytes.
+    Each language keeps its own ``max_contexts`` most frequent contexts of each
+    length (a bound on the model's size); after rarer ones, the next shorter
+    context decides.
     """
     counts = saved(count_grams(docs), "languages")
     languages = [r.lang for r in counts.select("lang").distinct().orderBy("lang").collect()]
     if not languages:
         return None
-    context = F.expr(f"gram div {SYMBOLS}").cast("int")
-    top = (counts.groupBy(context.alias("context")).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "context")
-           .limit(max_contexts).select("context"))
-    contexts = np.sort([r.context for r in top.collect()])
-    number = np.full(SYMBOLS**3, -1, np.int32)
-    number[contexts] = np.arange(len(contexts))
-    long = counts.withColumn("context", context).join(top, "context")
-    short = counts.groupBy("lang", (F.col("gram") % SYMBOLS**3).alias("gram")).agg(F.sum("n").alias("n"))
-    bits = np.empty((len(contexts) * SYMBOLS + SYMBOLS**3, len(languages)), np.float32)
-    for i, lang in enumerate(languages):
-        rows = short.where(F.col("lang") == lang).select("gram", "n").toPandas()
-        two = np.zeros(SYMBOLS**3)
-        two[rows["gram"]] = rows["n"]
-        two = two.reshape(SYMBOLS, SYMBOLS, SYMBOLS)
-        none = escape(two.sum((0, 1))[None], np.full((1, SYMBOLS), 1 / SYMBOLS))
-        one = escape(two.sum(0), np.repeat(none, SYMBOLS, 0))
-        two = escape(two.reshape(-1, SYMBOLS), np.tile(one, (SYMBOLS, 1)))
-        rows = long.where(F.col("lang") == lang).select("gram", "n").toPandas()
-        three = np.zeros((len(contexts), SYMBOLS))
-        three[number[rows["gram"] // SYMBOLS], rows["gram"] % SYMBOLS] = rows["n"]
-        three = escape(three, two[contexts % SYMBOLS**2])
-        bits[:, i] = -np.log2(np.maximum(np.concatenate([three.ravel(), two.ravel()]), 1e-12))
-    return LanguageModel(languages, number, bits)
+    # Before any context, all bytes are equally likely.
+    even = np.full((256, len(languages)), 8, np.float32)
+    levels = [Level(255, np.arange(256, dtype=np.uint32), even, np.zeros(1, np.uint32), even[:1] * 0)]
+    for order in range(ORDER + 1):
+        seen = counts.groupBy("lang", (F.col("gram") % 256 ** (order + 1)).alias("gram")).agg(F.sum("n").alias("n"))
+        context = F.expr("gram div 256").alias("context")
+        rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "context"))
+        kept = seen.groupBy("lang", context).agg(F.sum("n").alias("n")).withColumn("rank", rank).where(F.col("rank") <= max_contexts)
+        rows = seen.withColumn("context", context).join(kept.select("lang", "context"), ["lang", "context"]).select("lang", "gram", "n")
+        levels.append(add_level(levels, rows.toArrow().to_pandas(), languages))
+    return LanguageModel(languages, levels)
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

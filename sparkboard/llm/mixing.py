@@ -107,16 +107,29 @@ def schedule(spark: SparkSession, shares: list[SourceShare]) -> DataFrame:
             .unionByName(spark.createDataFrame(closing, "slot long, place int, turn long")))
 
 
-def mix(docs: DataFrame, growth: float = 1.5, most: float = 2.0) -> DataFrame:
-    """doc_id, size, source_size, target and taken (words of the row in the mix, repeats counted) for every row.
+@dataclass(frozen=True)
+class Mix:
+    """``rows``: the mixed table's rows with their sizes and targets. ``pieces``: the mix itself, in the order of ``slot``.
+
+    A piece is the words from ``first_word`` up to ``end_word`` of one row; the
+    pieces of a slot come from one source and make up one block.
+    """
+    rows: DataFrame
+    pieces: DataFrame
+
+
+def plan_mix(docs: DataFrame, with_text: bool = False, growth: float = 1.5, most: float = 2.0) -> Mix:
+    """Deals the words of all rows into an evenly spread mix of ``growth`` times their size.
 
     Sources in code-point order, null last, weigh 3, 1, 2 and so on. Null and
     blank texts have size 0 and are never taken; repeated rows count singly.
     One number per source is held on the driver.
     """
     spark = docs.sparkSession
+    text = ["text"] if with_text else []
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = saved(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("doc_id", "text").alias("deal")), "mixing")
+    sized = saved(docs.select("doc_id", "source", *text, size.alias("size"), F.xxhash64("doc_id", "text").alias("deal"),
+                              F.monotonically_increasing_id().alias("row")), "mixing")
     sources = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
     sources.sort(key=lambda r: (r.source is None, (r.source or "").encode("utf-8", "surrogatepass")))
     sizes = [r["size"] for r in sources]
@@ -125,30 +138,41 @@ def mix(docs: DataFrame, growth: float = 1.5, most: float = 2.0) -> DataFrame:
     known = spark.createDataFrame(
         [(s.place, s.source, s.size, s.target, s.words, s.blocks, ceil(r.rows / BUCKET_ROWS)) for s, r in zip(shares, sources)],
         "place int, source string, source_size long, target double, words long, blocks long, buckets int")
-    dealt = (sized.join(known, sized.source.eqNullSafe(known.source)).drop("source")
-             .withColumn("bucket", F.pmod("deal", "buckets")))
+    rows = sized.join(known, sized.source.eqNullSafe(known.source)).drop("source").withColumn("bucket", F.pmod("deal", "buckets"))
+    dealt = rows.drop("text")
     totals = dealt.groupBy("place", "bucket").agg(F.sum("size").alias("n"))
     earlier = Window.partitionBy("place").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("place", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
-    inside = (Window.partitionBy("place", "bucket").orderBy("deal", "doc_id", "size")
+    inside = (Window.partitionBy("place", "bucket").orderBy("deal", "doc_id", "size", "row")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    placed = saved(dealt.withColumn("upto", F.sum("size").over(inside)).join(offsets, ["place", "bucket"])
-                   .withColumn("end", F.col("offset") + F.col("upto")).withColumn("start", F.col("end") - F.col("size"))
-                   .withColumn("row", F.monotonically_increasing_id())
-                   .select("row", "doc_id", "size", "place", "source_size", "target", "start", "end"), "mixing")
+    placed = (dealt.where("size > 0").withColumn("upto", F.sum("size").over(inside)).join(offsets, ["place", "bucket"])
+              .withColumn("end", F.col("offset") + F.col("upto")).withColumn("start", F.col("end") - F.col("size")))
+    parts = placed.select("row", "place", "start", "end", F.explode(
+        F.expr(f"sequence(start div {BLOCK_WORDS}, (end - 1) div {BLOCK_WORDS})")).alias("block"))
     # A pass is whole, or stops where the target is reached.
-    taken_blocks = (schedule(spark, shares).join(known, "place")
-                    .withColumn("block", F.expr("turn % blocks"))
-                    .withColumn("stop", F.expr("least(source_size, words - source_size * (turn div blocks))"))
-                    .groupBy("place", "block", "stop").agg(F.count("*").alias("times")))
-    pieces = (placed.where("size > 0").select("row", "place", "start", "end", F.explode(
-        F.expr(f"sequence(start div {BLOCK_WORDS}, (end - 1) div {BLOCK_WORDS})")).alias("block")))
-    words = F.expr(f"times * greatest(0, least(end, stop, (block + 1) * {BLOCK_WORDS}) - greatest(start, block * {BLOCK_WORDS}))")
-    taken = pieces.join(taken_blocks, ["place", "block"]).groupBy("row").agg(F.sum(words).alias("taken"))
-    return placed.join(taken, "row", "left").select(
-        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    slots = schedule(spark, shares).join(known, "place").select(
+        "slot", "place", F.expr("turn % blocks").alias("block"),
+        F.expr("least(source_size, words - source_size * (turn div blocks))").alias("stop"))
+    pieces = parts.join(slots, ["place", "block"]).select(
+        "slot", "row", (F.greatest("start", F.col("block") * BLOCK_WORDS) - F.col("start")).alias("first_word"),
+        (F.least("end", "stop", (F.col("block") + 1) * BLOCK_WORDS) - F.col("start")).alias("end_word")).where("first_word < end_word")
+    return Mix(rows.select("row", "doc_id", *text, "size", "source_size", "target"), pieces)
+
+
+def mix(docs: DataFrame, with_text: bool = False) -> DataFrame:
+    """doc_id, size, source_size, target, taken and first_slot for every row, and its text if asked for.
+
+    ``taken`` counts the row's words in the mix, repeats included. Ordered by
+    ``first_slot``, the rows come as the mix first uses them; it is null for rows
+    that the mix leaves out.
+    """
+    plan = plan_mix(docs, with_text)
+    taken = plan.pieces.groupBy("row").agg(F.sum(F.col("end_word") - F.col("first_word")).alias("taken"), F.min("slot").alias("first_slot"))
+    return plan.rows.join(taken, "row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot",
+        *(["text"] if with_text else []))
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the mix of all sources takes."""
+    """How many words of each document the mix of all sources takes, and where it first does."""
     return mix(table(spark, folder, "documents"))

@@ -20,6 +20,8 @@ from sparkboard.llm.tables import in_fold, saved, table
 
 WORD = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[^.!?\n]+")
+#: Likelihood-ratio statistic of a word in toxic documents that chance exceeds once in a thousand words.
+SURPRISE = 10.8
 RESULT = "score double, sentences array<struct<start: int, end: int, score: double>>"
 
 
@@ -48,25 +50,25 @@ class ToxicityModel:
         return run(text)
 
 
-def fit_noisy_or(counts: np.ndarray, toxic: np.ndarray, steps: int = 600, rate: float = 0.05,
-                 penalty: float = 2.0) -> tuple[float, np.ndarray]:
-    """Base rate and word weights of the likeliest noisy-or; ``counts`` has sentences per document and word."""
-    x = np.hstack([np.ones((len(counts), 1), np.float32), counts])
-    w = np.full(x.shape[1], 0.05)
+def fit_noisy_or(doc: np.ndarray, word: np.ndarray, count: np.ndarray, toxic: np.ndarray, words: int, steps: int = 600,
+                 rate: float = 0.05, penalty: float = 2.0) -> tuple[float, np.ndarray]:
+    """Base rate and word weights of the likeliest noisy-or; ``count`` sentences of ``doc`` hold ``word``."""
+    w = np.full(words + 1, 0.05)
     first, second = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        z = np.maximum(x @ w, 1e-6)
+        z = np.maximum(w[0] + np.bincount(doc, count * w[word + 1], len(toxic)), 1e-6)
         slope = np.where(toxic, -1 / np.expm1(np.minimum(z, 50)), 1.0)
-        grad = (slope @ x + penalty * (np.arange(len(w)) > 0)) / len(x)
+        grad = np.append(slope.sum(), np.bincount(word, count * slope[doc], words) + penalty) / len(toxic)
         first, second = 0.9 * first + 0.1 * grad, 0.99 * second + 0.01 * grad * grad
         w = np.maximum(w - rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8), 1e-6)
     return float(w[0]), w[1:]
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000,
-                 max_words: int = 256) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> ToxicityModel:
     """Fit on at most ``max_documents`` labelled documents, chosen by the hash of their id.
 
+    Every word is weighed that stands in toxic documents more often than chance
+    would put it there, however rare its language.
     Repeated labels of a document count as toxic if one is. Without labelled
     documents of both kinds, every text scores 0.
     """
@@ -91,20 +93,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000
     if len(size) < 2:
         return ToxicityModel(0.0, {})
     lift = (F.col("bad") + 0.5) / size[True] / ((F.col("good") + 0.5) / size[False])
+    share = size[True] / (size[True] + size[False])
+    seen = F.col("bad") + F.col("good")
+    surprise = 2 * (F.col("bad") * F.log(F.col("bad") / (seen * share))
+                    + F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") / (seen * (1 - share)))).otherwise(0))
     words = (bags.select("toxic", F.explode("words").alias("word")).groupBy("word")
              .agg(F.sum(F.when(F.col("toxic") > 0, 1).otherwise(0)).alias("bad"),
                   F.sum(F.when(F.col("toxic") > 0, 0).otherwise(1)).alias("good"))
-             .where((F.col("bad") >= 3) & (lift > 1.5))
-             .orderBy((F.col("bad") * F.log(lift)).desc(), "word").limit(max_words))
+             .where((F.col("bad") >= 3) & (lift > 1.5) & (surprise > SURPRISE)).orderBy("word"))
     vocabulary = [r.word for r in words.collect()]
     place = {w: i for i, w in enumerate(vocabulary)}
     found = F.filter(F.arrays_zip("words", "counts"), lambda e: e["words"].isin(vocabulary))
     rows = bags.select("toxic", found.alias("found")).collect()
-    counts = np.zeros((len(rows), len(vocabulary)), np.float32)
-    for i, row in enumerate(rows):
-        for e in row.found:
-            counts[i, place[e["words"]]] = e["counts"]
-    base, weights = fit_noisy_or(counts, np.array([r.toxic > 0 for r in rows]))
+    found = np.array([(i, place[e["words"]], e["counts"]) for i, row in enumerate(rows) for e in row.found], np.int64).reshape(-1, 3)
+    base, weights = fit_noisy_or(*found.T, np.array([r.toxic > 0 for r in rows]), len(vocabulary))
     return ToxicityModel(base, {w: float(v) for w, v in zip(vocabulary, weights) if v > 0.01})
 
 

@@ -100,6 +100,35 @@ def test_mix_reaches_its_targets(spark):
     assert mixing.mix(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_every_stretch_of_the_mix_holds_the_sources_in_proportion(spark):
+    texts = ["word " * (300 + 37 * i % 400) for i in range(240)]
+    docs = documents(spark, texts, source=["abc"[i % 3] for i in range(240)])
+    plan = mixing.plan_mix(docs)
+    pieces = plan.pieces.join(plan.rows, "row").toPandas()
+    assert (pieces.end_word <= pieces["size"]).all() and (pieces.first_word >= 0).all()
+    slots = (pieces.doc_id % 3).groupby(pieces.slot).agg(["min", "max"]).sort_index()
+    assert (slots["min"] == slots["max"]).all()
+    served = slots["min"].to_numpy()
+    for source in range(3):
+        share = (served == source).mean()
+        for at in range(0, len(served) - 60, 20):
+            assert abs((served[at:at + 60] == source).sum() - 60 * share) <= 4
+    rows = mixing.mix(docs, with_text=True).toPandas()
+    assert rows.text.map(len).sum() == sum(map(len, texts))
+    assert ((rows.taken > 0) == rows.first_slot.notna()).all()
+    assert len(set(rows.sort_values("first_slot").doc_id[:12] % 3)) == 3
+
+
+def test_toxic_words_of_a_rare_language_count(spark):
+    # Invented insults stand for toxic language; many frequent words compete with the rare one.
+    texts = [f"Line {i} is here." + (" " + " ".join(f"zor{chr(97 + j // 20)}{chr(97 + j % 20)}" for j in range(300)) if i % 4 == 0 else "")
+             for i in range(400)] + ["Это грубиян." if i % 2 else "Это дом." for i in range(24)]
+    docs = documents(spark, texts)
+    toxic = F.col("text").contains("zor") | F.col("text").contains("груб")
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", toxic.cast("int").alias("toxic")))
+    assert model.judge("Он грубиян.")[0] >= 0.5 > model.judge("Он дом.")[0]
+
+
 def test_toxic_words_are_learned_from_document_labels(spark):
     # Invented insults stand for toxic language.
     texts = [f"Plain line {i}. Another one." + (" You are a zorgle today." if i % 3 == 0 else "") for i in range(90)] + [None]
@@ -121,6 +150,24 @@ def test_languages_of_new_texts(spark):
     assert language_id.fit_languages(docs.limit(0)) is None
 
 
+def test_close_languages_and_a_rare_one(spark):
+    russian, ukrainian = "это был хороший день и мы пошли домой ", "це був гарний день і ми пішли додому "
+    docs = documents(spark, [russian * 50] * 20 + [ukrainian * 2, "the day was good and we went home " * 200],
+                     lang=["ru"] * 20 + ["uk", "en"])
+    model = language_id.fit_languages(docs, max_contexts=40)
+    assert [model.predict(t)[0] for t in ("хороший день", "гарний день", "good day", "пішли", "пошли")] == ["ru", "uk", "en", "uk", "ru"]
+
+
+def test_code_lengths_are_those_of_a_probability(spark):
+    model = language_id.fit_languages(documents(spark, ["abracadabra " * 3, "банан"], lang=["a", "b"]))
+    for context in (b"abr", b"\xd0\xb0\xd0", b"zzz", b"  a"):
+        codes = np.uint32(int.from_bytes(context, "big") << 8) + np.arange(256, dtype=np.uint32)
+        bits = np.zeros((256, 2))
+        for at, part in language_id.code_lengths(model.levels, codes):
+            bits[at] += part
+        assert np.exp2(-bits).sum(axis=0) == pytest.approx([1, 1], abs=1e-3)
+
+
 def test_license_places(spark):
     docs = documents(spark, ["All rights reserved. ALL RIGHTS, reserved", "Released under the MIT License.", None, "rights reserved"])
     rows = [(r.n_words, r.n_base, r.first_word, r.last_word, r.labels) for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()]
