@@ -32,8 +32,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """How many words of each document the training mix takes."""
-    return mixing.mix(docs)
+    """The texts of the training mix, with how many words of each it takes and where it first does."""
+    return mixing.mix(docs, with_text=True)
 
 
 STAGES = [
