@@ -29,9 +29,9 @@ def _vote_type(date_share: Column, number_share: Column) -> Column:
 def profile_text_columns(df: DataFrame, columns: list[str], dayfirst_sql: str = "true") -> DataFrame:
     """Per column: rows, non-empty cells, date and number shares, voted type.
 
-    The columns are unpivoted into (column, cell) pairs and grouped by column,
-    so each parser appears once in the generated code however many columns
-    are profiled. Empty means NULL, '' or one space.
+    The columns are unpivoted into (column, cell) pairs and equal cells are counted
+    before any is parsed, so each distinct text is parsed once however often it
+    occurs. Empty means NULL, '' or one space.
     """
     spark = df.sparkSession
     cells = df.select(F.expr(dayfirst_sql).alias("dayfirst"), F.explode(F.array(*[
@@ -42,11 +42,16 @@ def profile_text_columns(df: DataFrame, columns: list[str], dayfirst_sql: str =
         F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("raw"),
         F.lit(None).cast("boolean").alias("dayfirst"), F.lit(False).alias("real")) for c in columns])))
     filled = F.col("real") & ~is_empty_cell(F.col("raw"))
-    counts = cells.unionByName(blanks).groupBy("column_name").agg(
-        F.count_if("real").alias("rows"),
-        F.count_if(filled).alias("non_empty"),
-        F.count_if(filled & parse_timestamp("`raw`", "`dayfirst`").isNotNull()).alias("dates"),
-        F.count_if(filled & parse_number_guessed("`raw`").isNotNull()).alias("numbers"))
+    texts = cells.unionByName(blanks).groupBy("column_name", "raw", "dayfirst", "real").agg(F.count("*").alias("n"))
+
+    def cells_that(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    counts = texts.groupBy("column_name").agg(
+        cells_that(F.col("real")).alias("rows"),
+        cells_that(filled).alias("non_empty"),
+        cells_that(filled & parse_timestamp("`raw`", "`dayfirst`").isNotNull()).alias("dates"),
+        cells_that(filled & parse_number_guessed("`raw`").isNotNull()).alias("numbers"))
     date_share = F.when(F.col("non_empty") > 0, F.col("dates") / F.col("non_empty"))
     number_share = F.when(F.col("non_empty") > 0, F.col("numbers") / F.col("non_empty"))
     return counts.select("column_name", "rows", "non_empty", date_share.alias("date_share"),
