@@ -156,16 +156,14 @@ def components(links: DataFrame) -> DataFrame:
         edges = saved(small.union(lowest.select("a", "m")).distinct(), "components")
 
 
-def grouped(docs: DataFrame, shingle_words: int, distance: int) -> DataFrame:
-    """Each row's doc_id and fingerprint, the fingerprint that stands for its group (root), and the group's smallest doc_id."""
-    marked = saved(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("code")), "simhash")
-    classes = marked.groupBy("code").agg(F.min("doc_id").alias("first_id"))
-    roots = components(close_links(classes.select("code"), distance))
-    placed = saved(classes.join(roots, classes.code == roots.node, "left")
-                   .select("code", "first_id", F.coalesce("root", "code").alias("root")), "simhash")
+def grouped(marked: DataFrame, distance: int) -> DataFrame:
+    """The rows of ``marked`` (doc_id, fingerprint and more), with the fingerprint that stands for their group (root) and its smallest doc_id."""
+    classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    roots = components(close_links(classes.select(F.col("fingerprint").alias("code")), distance))
+    placed = saved(classes.join(roots, classes.fingerprint == roots.node, "left")
+                   .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")), "simhash")
     named = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return marked.join(placed.join(named, "root").select("code", "root", "component_id"), "code").select(
-        "doc_id", F.col("code").alias("fingerprint"), "root", "component_id")
+    return marked.join(placed.join(named, "root").select("fingerprint", "root", "component_id"), "fingerprint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
@@ -174,25 +172,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
     Null and blank texts share fingerprint 0 and link like any other. Repeated
     rows stay; null ids never name a group, unless it has no other (then null).
     """
-    return grouped(docs, shingle_words, distance).drop("root")
+    marked = saved(docs.select("doc_id", fingerprint_column(F.col("text"), shingle_words).alias("fingerprint")), "simhash")
+    return grouped(marked, distance).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """The row with the smallest doc_id of each group, once; rows without an id stay as they are.
 
-    Different texts under one id are told apart by their fingerprints.
+    The rows are written with a number and their fingerprint first, so no text is read or hashed twice.
     """
-    groups = grouped(docs, shingle_words, distance).where("doc_id = component_id")
-    picked = saved(groups.groupBy(F.col("doc_id").alias("kept_id"), "root")
-                   .agg(F.min("fingerprint").alias("kept_code"), F.count("*").alias("n")), "simhash")
-    kept = picked.groupBy("kept_id").agg((F.sum("n") > 1).alias("kept_twice"))
-    found = docs.join(kept, docs["doc_id"] == kept["kept_id"])
-    once = found.where(~kept["kept_twice"]).select(docs["*"])
-    twice = found.where(kept["kept_twice"]).select(
-        F.struct(docs["*"]).alias("row"), "kept_id", fingerprint_column(docs["text"], shingle_words).alias("kept_code"))
-    twice = twice.join(picked.select("kept_id", "kept_code"), ["kept_id", "kept_code"], "left_semi")
-    twice = twice.dropDuplicates(["kept_id", "kept_code"]).select("row.*")
-    return once.unionByName(twice).unionByName(docs.where(docs["doc_id"].isNull()))
+    stored = saved(docs.select(F.monotonically_increasing_id().alias("number"), docs["doc_id"],
+                               fingerprint_column(docs["text"], shingle_words).alias("fingerprint"),
+                               F.struct(*[docs[c] for c in docs.columns]).alias("row")), "simhash")
+    marked = stored.where("doc_id is not null").select("number", "doc_id", "fingerprint")
+    groups = saved(grouped(marked, distance).select("number", "doc_id", "fingerprint", "root"), "simhash")
+    first = groups.groupBy("root").agg(F.min(F.struct("doc_id", "fingerprint", "number")).alias("kept")).select("kept.number")
+    copies = saved(groups.join(first, "number", "left_anti").select("number"), "simhash")
+    return stored.join(copies, "number", "left_anti").select("row.*")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
