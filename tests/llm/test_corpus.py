@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +46,13 @@ def test_near_duplicates_keep_one_of_each_group(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_columns_may_have_any_name(spark):
+    docs = documents(spark, [PASSAGE, PASSAGE, "alone here"]).selectExpr("*", *[f"1 as {c}" for c in (
+        "number", "fingerprint", "row", "root", "kept_id", "component_id")])
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [0, 2]
+
+
 def test_different_texts_under_one_id_are_kept(spark):
     other = "Other words stand in this one"
     docs = documents(spark, [PASSAGE, other, PASSAGE.upper(), PASSAGE, "alone here"]).withColumn(
@@ -82,13 +91,31 @@ def test_obfuscated_addresses_need_no_cue_word(spark):
         "Mail <EMAIL> now. " * 100, *["Seen: <EMAIL> today. " * 100] * 10, "sizes 200 300 4000 fit"]
 
 
-@pytest.mark.parametrize("strict", [{(1, 1, 0): 10_000}, {(1, 1, 1): 3000, (1, 1, 0): 6500, (1, 0, 0): 500}])
-@pytest.mark.parametrize("loose", [{(0, 1, 0): 1000}, {(0, 1, 0): 1, (0, 0, 0): 50_000}, {(0, 1, 0): 1000, (0, 1, 1): 100, (0, 0, 0): 10},
-                                   {(0, 1, 0): 1000, (0, 0, 1): 20, (0, 0, 0): 1000}, {(0, 0, 1): 20, (0, 0, 0): 300}])
-def test_candidates_with_a_vote_are_taken(strict, loose):
-    constant, *weights = pii.fit_weights([*strict.items(), *loose.items()])
-    taken = {votes: constant + sum(w * v for w, v in zip(weights, votes)) > 0 for votes in loose}
-    assert taken == {votes: any(votes) for votes in loose}
+def test_places_of_many_finds_match_python(spark):
+    # Made-up addresses, more than one slice of them.
+    text = " ".join(f"é{'x' * (i % 7)} u{i}@host{i % 13}.example," for i in range(1500))
+    found = pii.find_personal_data(documents(spark, [text])).first().spans
+    assert [(s.start, s.end) for s in found] == [m.span() for m in re.finditer(r"u\d+@host\d+\.example", text)]
+    assert pii.redact(documents(spark, [text])).first().text == re.sub(r"u\d+@host\d+\.example", "<EMAIL>", text)
+
+
+def test_a_labeler_that_contradicts_the_others_loses_its_say():
+    # Three labelers agree; the fourth votes for half of what they reject and against half of what they take.
+    votes = np.array([(v, v, v, w) for v in (1, -1) for w in (1, -1)] + [(-1, -1, 0, 1)])
+    right, belief = pii.reliabilities(votes, np.array([500.0, 500, 500, 500, 20]))
+    assert right[3] < 0.6 < 0.9 < min(right[:3])
+    assert (belief > 0.5).tolist() == [True, True, False, False, False]
+
+
+def test_candidates_are_judged_by_all_labelers(spark):
+    # Made-up numbers and secrets.
+    key = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"
+    texts = [f'token = "{key}" here', f"see commit {key} here", "Call (030) 555 0199 now", "call 200 300 400 kg of it", "sizes 200 300 4000 fit",
+             "a-long-page-name-of-2024 is a slug", None, ""]
+    docs = documents(spark, texts * 20)
+    assert [r.text for r in pii.redact(docs).orderBy("doc_id").collect()][:8] == [
+        'token = "<SECRET>" here', texts[1], "Call <PHONE> now", *texts[3:]]
+    assert pii.redact(docs.limit(0)).count() == 0
 
 
 def test_mix_reaches_its_targets(spark):
