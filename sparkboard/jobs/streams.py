@@ -2,7 +2,7 @@
 
 The library functions in ``sparkboard.streaming.jobs`` take the input
 folder, a file pattern and the checkpoint folders explicitly; these wrappers
-stream one table file of a folder through them once.
+stream one table of a folder through them once.
 """
 
 from __future__ import annotations
@@ -20,6 +20,15 @@ def _files(spark: SparkSession, base_dir: str) -> DataFrame:
     return exports.read_table(spark, base_dir, "export_files")
 
 
+def _table(base_dir: str, name: str) -> str:
+    """A pattern for the one table, be it a single file or a folder of part files.
+
+    A plain path to a stream's input must be a folder; a pattern may match a file too.
+    """
+    path = exports.table_path(base_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def stream_type_product_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     folders = StreamFolders.under(new_work_dir(spark, "stream_typed_product_lines"))
     return jobs.type_product_lines_stream(spark, base_dir, _files(spark, base_dir), folders,
@@ -34,8 +43,7 @@ def stream_daily_ticket_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_branch_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     folders = StreamFolders.under(new_work_dir(spark, "stream_branch_kpis"))
-    return jobs.branch_kpis_stream(spark, base_dir, _files(spark, base_dir), folders,
-                                   "ticket_rows.parquet")
+    return jobs.branch_kpis_stream(spark, _table(base_dir, "ticket_rows"), _files(spark, base_dir), folders)
 
 
 def stream_current_export_versions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 def read_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files in ``folder`` matching ``file_glob``, read as a stream.
+    """Parquet files in ``folder`` (or a pattern of folders and files) matching ``file_glob``, read as a stream.
 
     The schema is taken from the files present now; files that arrive later
     must share it.

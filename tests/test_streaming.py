@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from sparkboard.jobs import tickets
+from sparkboard.jobs import streams, tickets
 from sparkboard.session import checkpoint_root
 from sparkboard.sources import exports
 from sparkboard.streaming import jobs
@@ -74,3 +74,12 @@ def test_versions_stream_matches_batch(spark, small_dir):
     out = jobs.current_versions_stream(spark, f"{root}/inbox", StreamFolders.under(f"{root}/job"))
     batch = current_versions(files).select("file_name", "current_export_id", "current_modified_at", "versions")
     assert _rows(out) == _rows(batch)
+
+
+def test_streams_read_tables_kept_as_folders_of_part_files(spark, small_dir):
+    folder = f"{checkpoint_root(spark)}/parts-{uuid.uuid4().hex}"
+    for name in ("product_lines", "ticket_rows", "export_files"):
+        exports.read_table(spark, small_dir, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (streams.stream_branch_kpis,):
+        found = _rows(job(spark, folder))
+        assert found and found == _rows(job(spark, small_dir))
