@@ -48,7 +48,7 @@ def stream_branch_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_current_export_versions(spark: SparkSession, base_dir: str) -> DataFrame:
     folders = StreamFolders.under(new_work_dir(spark, "stream_current_export_versions"))
-    return jobs.current_versions_stream(spark, base_dir, folders, "export_files.parquet")
+    return jobs.current_versions_stream(spark, _table(base_dir, "export_files"), folders)
 
 
 # Reference SQL (DuckDB) for the tests: a stream's final result equals the
