@@ -37,8 +37,7 @@ def stream_type_product_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_daily_ticket_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     folders = StreamFolders.under(new_work_dir(spark, "stream_daily_ticket_totals"))
-    return jobs.daily_ticket_totals_stream(spark, base_dir, _files(spark, base_dir), folders,
-                                           "ticket_rows.parquet")
+    return jobs.daily_ticket_totals_stream(spark, _table(base_dir, "ticket_rows"), _files(spark, base_dir), folders)
 
 
 def stream_branch_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
