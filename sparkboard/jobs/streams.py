@@ -31,8 +31,7 @@ def _table(base_dir: str, name: str) -> str:
 
 def stream_type_product_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     folders = StreamFolders.under(new_work_dir(spark, "stream_typed_product_lines"))
-    return jobs.type_product_lines_stream(spark, base_dir, _files(spark, base_dir), folders,
-                                          "product_lines.parquet")
+    return jobs.type_product_lines_stream(spark, _table(base_dir, "product_lines"), _files(spark, base_dir), folders)
 
 
 def stream_daily_ticket_totals(spark: SparkSession, base_dir: str) -> DataFrame:

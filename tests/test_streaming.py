@@ -80,7 +80,7 @@ def test_streams_read_tables_kept_as_folders_of_part_files(spark, small_dir):
     folder = f"{checkpoint_root(spark)}/parts-{uuid.uuid4().hex}"
     for name in ("product_lines", "ticket_rows", "export_files"):
         exports.read_table(spark, small_dir, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
-    for job in (streams.stream_branch_kpis, streams.stream_current_export_versions,
-                streams.stream_daily_ticket_totals):
+    for job in (streams.stream_type_product_lines, streams.stream_daily_ticket_totals, streams.stream_branch_kpis,
+                streams.stream_current_export_versions):
         found = _rows(job(spark, folder))
         assert found and found == _rows(job(spark, small_dir))
