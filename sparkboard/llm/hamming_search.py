@@ -19,8 +19,10 @@ from sparkboard.llm.tables import saved, table
 
 SEGMENTS, WIDTH = 4, 16
 BLOCK_ROWS = 1 << 16
-QUERY_ROWS = 1 << 12
+QUERY_ROWS = 1 << 13
+LEAST_QUERIES = 1 << 6
 PROBES = 1 << 20
+PAIRS = 1 << 22
 
 
 def sign_code(vector: Column) -> Column:
@@ -57,61 +59,86 @@ class SegmentTables:
             yield np.repeat(np.repeat(np.arange(len(queries)), len(masks)), many), self.rows[number][at]
 
     def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(query, row, distance) holding at least the k nearest rows of each query, ties at the k-th included."""
-        none = np.empty(0, np.int64)
-        found, done, active = none, [], np.arange(len(queries))
+        """(query, row, distance) holding at least the k nearest rows of each query, ties at the k-th included.
+
+        Takes a byte of memory for each query and row.
+        """
+        seen = np.zeros((len(queries), len(self.codes)), bool)
+        done, active = [], np.arange(len(queries))
         for radius in range(WIDTH + 1):
             masks = np.array([sum(1 << b for b in c) for c in combinations(range(WIDTH), radius)], np.int64)
             step = max(1, PROBES // len(masks))
-            fresh = [found]
             for at in range(0, len(active), step):
                 part = active[at:at + step]
                 for query, row in self.candidates(queries[part], masks):
-                    fresh.append(part[query] * len(self.codes) + row)
-            found = np.unique(np.concatenate(fresh))
-            query, row = np.divmod(found, len(self.codes))
-            distance = np.bitwise_count(queries[query] ^ self.codes[row]).astype(np.int64)
+                    seen[part[query], row] = True
+            query, row = np.nonzero(seen[active])
+            distance = np.bitwise_count(queries[active[query]] ^ self.codes[row]).astype(np.int64)
             covered = distance <= SEGMENTS * (radius + 1) - 1
-            enough = np.bincount(query[covered], minlength=len(queries)) >= min(k, len(self.codes))
-            over = enough[query] | (radius == WIDTH)
-            done.append((query[over & covered], row[over & covered], distance[over & covered]))
-            found, active = found[~over], active[~enough[active]]
+            over = np.bincount(query[covered], minlength=len(active)) >= min(k, len(self.codes))
+            over |= radius == WIDTH
+            told = over[query] & covered
+            done.append((active[query[told]], row[told], distance[told]))
+            active = active[~over]
             if not len(active):
                 break
         return tuple(np.concatenate(parts) for parts in zip(*done))
 
 
+def nearest_codes(asked: np.ndarray, codes: np.ndarray, first: np.ndarray, k: int) -> pd.DataFrame:
+    """The k codes nearest to each asked one, ties to the smaller ``first``; a slice of the asked ones at a time."""
+    tables, found = SegmentTables(codes.view(np.uint64)), []
+    step = max(1, PAIRS // len(codes))
+    for at in range(0, len(asked), step):
+        part = asked[at:at + step]
+        query, row, distance = tables.nearest(part.view(np.uint64), k)
+        order = np.lexsort((first[row], distance, query))
+        query, row, distance = query[order], row[order], distance[order]
+        begin = np.searchsorted(query, np.arange(len(part)))
+        kept = np.arange(len(query)) - begin[query] < k
+        found.append(pd.DataFrame({"asked": part[query[kept]], "code": codes[row[kept]], "distance": distance[kept], "first": first[row[kept]]}))
+    return pd.concat(found)
+
+
 def top_k(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """query_id, neighbor_id, distance and rank of the k nearest other ids; ties go to the smaller id.
 
     Both inputs have (id, code). Null ids and codes are left out; a repeated id
-    counts once, with its smallest code. Queries meet all rows in blocks of bounded size.
+    counts once, with its smallest code. Each distinct code is searched once: of the
+    ids that share it, the k + 1 smallest are all that can be among the nearest.
+    Asked codes meet all others in blocks of bounded size.
     """
-    codes = saved(codes.where("id is not null").groupBy("id").agg(F.min("code").alias("code")).where("code is not null"), "hamming")
-    queries = queries.where("id is not null").groupBy("id").agg(F.min("code").alias("code")).where("code is not null")
-    blocks = codes.count() // BLOCK_ROWS + 1
-    parts = queries.count() // QUERY_ROWS + 1
-    rows = codes.select("id", "code", F.pmod(F.xxhash64("id", "code"), F.lit(blocks)).alias("block"),
+    most = k + 1  # a query may be its own nearest row
+    codes, queries = [f.where("id is not null").groupBy("id").agg(F.min("code").alias("code")).where("code is not null") for f in (codes, queries)]
+    place = F.row_number().over(Window.partitionBy("code").orderBy("id"))
+    known = saved(codes.withColumn("place", place).where(F.col("place") <= most).groupBy("code")
+                  .agg(F.min("id").alias("first"), F.collect_list("id").alias("ids")), "hamming")
+    queries = saved(queries, "hamming")
+    asked = queries.select(F.col("code").alias("asked")).distinct()
+    tasks = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    many = asked.count()
+    blocks = known.count() // BLOCK_ROWS + 1
+    parts = max(many // QUERY_ROWS, min(tasks // blocks, many // LEAST_QUERIES)) + 1
+    tasks = min(tasks, blocks * parts)
+    rows = known.select("code", "first", F.pmod(F.xxhash64("code"), F.lit(blocks)).alias("block"),
                         F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
-    asked = queries.select("id", "code", F.pmod(F.xxhash64("id", "code"), F.lit(parts)).cast("int").alias("part"),
-                           F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
+    asked = asked.select("asked", F.pmod(F.xxhash64("asked"), F.lit(parts)).cast("int").alias("part"),
+                         F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({"query_id": [], "neighbor_id": [], "distance": []})
-        ids, own = right["id"].to_numpy(), left["id"].to_numpy()
-        # One more than k: a query is its own nearest row.
-        query, row, distance = SegmentTables(right["code"].to_numpy().view(np.uint64)).nearest(
-            left["code"].to_numpy().view(np.uint64), k + 1)
-        pairs = pd.DataFrame({"query_id": own[query], "neighbor_id": ids[row], "distance": distance})
-        pairs = pairs[pairs.query_id != pairs.neighbor_id].sort_values(["query_id", "distance", "neighbor_id"])
-        return pairs.drop_duplicates(["query_id", "neighbor_id"]).groupby("query_id").head(k)
-
-    near = asked.groupBy("block", "part").cogroup(rows.groupBy("block", "part")).applyInPandas(
-        search, "query_id long, neighbor_id long, distance int")
-    near = near.groupBy("query_id", "neighbor_id").agg(F.min("distance").alias("distance"))
-    order = Window.partitionBy("query_id").orderBy("distance", "neighbor_id")
-    return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            return pd.DataFrame({"asked": [], "code": [], "distance": [], "first": []})
+        return nearest_codes(left["asked"].to_numpy(), right["code"].to_numpy(), right["first"].to_numpy(), most)
+
+    # Few bytes but much work: a fixed number of partitions keeps them from being merged into one task.
+    asked, rows = [f.repartition(tasks, "block", "part").groupBy("block", "part") for f in (asked, rows)]
+    near = asked.cogroup(rows).applyInPandas(search, "asked long, code long, distance int, first long")
+    near = near.withColumn("place", F.row_number().over(Window.partitionBy("asked").orderBy("distance", "first"))).where(F.col("place") <= most)
+    ids = near.join(known.select("code", "ids"), "code").select("asked", "distance", F.explode("ids").alias("neighbor_id"))
+    best = ids.groupBy("asked").agg(F.slice(F.array_sort(F.collect_list(F.struct("distance", "neighbor_id"))), 1, most).alias("best"))
+    others = F.filter("best", lambda n: n["neighbor_id"] != F.col("id"))
+    return (queries.join(best, F.col("code") == F.col("asked")).select("id", F.posexplode(F.slice(others, 1, k)).alias("pos", "n"))
+            .select(F.col("id").alias("query_id"), "n.neighbor_id", "n.distance", (F.col("pos") + 1).alias("rank")))
 
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
