@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -227,6 +228,32 @@ def test_nearest_codes_match_brute_force():
         assert np.array_equal(np.sort(distance[query == q])[:5], true)
 
 
+def test_memory_of_a_search_does_not_grow_with_the_queries(monkeypatch):
+    # All codes share a segment, so every query meets every row.
+    monkeypatch.setattr(hamming_search, "PAIRS", 1 << 18)
+    codes = np.unique(np.random.default_rng(6).integers(0, 1 << 47, 20_000)) << 16
+    tracemalloc.start()
+    found = hamming_search.nearest_codes(codes[:1000], codes, np.arange(len(codes)), 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 3000 and (found.groupby("asked").distance.min() == 0).all()
+    assert peak < 60e6
+
+
+def test_neighbours_among_many_copies_match_brute_force(spark):
+    rng = np.random.default_rng(7)
+    codes = [int(c) for c in rng.integers(-1 << 63, 1 << 63 - 1, 40)]
+    rows = [(i, codes[0] if i % 3 == 0 else codes[i % 40] ^ (1 << i % 5)) for i in range(200)]
+    known = dict(rows)
+    frame = spark.createDataFrame(rows + [rows[9], (None, 5), (500, None)], "id long, code long")
+    found = hamming_search.top_k(frame, frame.where("id % 20 = 0"), k=6).collect()
+    expected = set()
+    for q in range(0, 200, 20):
+        near = sorted((((known[q] ^ c) & (1 << 64) - 1).bit_count(), i) for i, c in rows if i != q)[:6]
+        expected |= {(q, i, d, rank) for rank, (d, i) in enumerate(near, 1)}
+    assert len(found) == 60 and {tuple(r) for r in found} == expected
+
+
 def test_token_counts_match_the_tokenizer_library():
     vocabulary = [("▁", -3.0), ("▁a", -2.0), ("a", -2.5), ("b", -2.5), ("ab", -5.0), ("▁ab", -4.5), ("ba", -4.0)]
     library = Tokenizer(models.Unigram([("<unk>", 0.0)] + vocabulary, 0))
