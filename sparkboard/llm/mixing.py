@@ -103,7 +103,7 @@ def schedule(spark: SparkSession, shares: list[SourceShare]) -> DataFrame:
     closing = [(s.place, turn) for s in shares for turn in range(reached.get(s.place, 0), s.slots)]
     closing = [(total + i, place, turn) for i, (place, turn) in enumerate(closing)]
     wanted = spark.createDataFrame([(s.place, s.slots) for s in shares], "place int, slots long")
-    return (dealt.join(wanted, "place").where("turn < slots").select("slot", "place", "turn")
+    return (dealt.join(F.broadcast(wanted), "place").where("turn < slots").select("slot", "place", "turn")
             .unionByName(spark.createDataFrame(closing, "slot long, place int, turn long")))
 
 
@@ -138,7 +138,8 @@ def plan_mix(docs: DataFrame, with_text: bool = False, growth: float = 1.5, most
     known = spark.createDataFrame(
         [(s.place, s.source, s.size, s.target, s.words, s.blocks, ceil(r.rows / BUCKET_ROWS)) for s, r in zip(shares, sources)],
         "place int, source string, source_size long, target double, words long, blocks long, buckets int")
-    rows = sized.join(known, sized.source.eqNullSafe(known.source)).drop("source").withColumn("bucket", F.pmod("deal", "buckets"))
+    # The shares are few: broadcast, they spare the texts a shuffle.
+    rows = sized.join(F.broadcast(known), sized.source.eqNullSafe(known.source)).drop("source").withColumn("bucket", F.pmod("deal", "buckets"))
     dealt = rows.drop("text")
     totals = dealt.groupBy("place", "bucket").agg(F.sum("size").alias("n"))
     earlier = Window.partitionBy("place").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -150,10 +151,11 @@ def plan_mix(docs: DataFrame, with_text: bool = False, growth: float = 1.5, most
     parts = placed.select("row", "place", "start", "end", F.explode(
         F.expr(f"sequence(start div {BLOCK_WORDS}, (end - 1) div {BLOCK_WORDS})")).alias("block"))
     # A pass is whole, or stops where the target is reached.
-    slots = schedule(spark, shares).join(known, "place").select(
+    slots = schedule(spark, shares).join(F.broadcast(known), "place").select(
         "slot", "place", F.expr("turn % blocks").alias("block"),
         F.expr("least(source_size, words - source_size * (turn div blocks))").alias("stop"))
-    pieces = parts.join(slots, ["place", "block"]).select(
+    # Spark takes the slots, which grow with the corpus, for as small as the counts they come from; the hint keeps them off the driver.
+    pieces = parts.join(slots.hint("merge"), ["place", "block"]).select(
         "slot", "row", (F.greatest("start", F.col("block") * BLOCK_WORDS) - F.col("start")).alias("first_word"),
         (F.least("end", "stop", (F.col("block") + 1) * BLOCK_WORDS) - F.col("start")).alias("end_word")).where("first_word < end_word")
     return Mix(rows.select("row", "doc_id", *text, "size", "source_size", "target"), pieces)

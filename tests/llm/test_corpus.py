@@ -147,6 +147,12 @@ def test_every_stretch_of_the_mix_holds_the_sources_in_proportion(spark):
     assert len(set(rows.sort_values("first_slot").doc_id[:12] % 3)) == 3
 
 
+def test_the_slots_of_the_mix_are_not_broadcast(spark):
+    pieces = mixing.plan_mix(documents(spark, ["word " * 300] * 9)).pieces
+    plan = pieces._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"SortMergeJoin \[place#\d+, block#\d+L?\]", plan)
+
+
 def test_toxic_words_of_a_rare_language_count(spark):
     # Invented insults stand for toxic language; many frequent words compete with the rare one.
     texts = [f"Line {i} is here." + (" " + " ".join(f"zor{chr(97 + j // 20)}{chr(97 + j % 20)}" for j in range(300)) if i % 4 == 0 else "")
