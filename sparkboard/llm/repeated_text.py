@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkboard.llm.tables import saved, table
+from sparkboard.llm.tables import saved, saved_by, table
 
 LENGTH, ANCHOR = 50, 20
 BLOCK_BYTES = 1 << 21
@@ -33,7 +33,6 @@ SEVERAL = np.int64(-1)
 LAST = (1 << 63) - 1
 REPORT = "bucket long, block long, anchor array<int>, run array<long>, first array<long>"
 ANSWER = {"anchor": "int", "run": "long", "first": "long", "open": "boolean"}
-JUDGED = ["bucket", "block", "anchor", "run", "first", "copied", "open"]
 BLOCK = "block long, ids array<long>, stops array<long>, text binary, size long"
 
 
@@ -163,10 +162,15 @@ def dealt(block: int, found: pd.DataFrame, buckets: int) -> pd.DataFrame:
     order = np.lexsort((found["first"], bucket))
     numbers, cuts = np.unique(bucket[order], return_index=True)
     found = found.assign(anchor=upper(found["anchor"]))
-    lists = {n: np.split(found[n].to_numpy()[order], cuts[1:]) if len(numbers) else [] for n in ("anchor", "run", "first")}
+    lists = {n: split(found[n].to_numpy()[order], cuts) for n in ("anchor", "run", "first")}
     return pd.DataFrame({"bucket": numbers, "block": block, **lists})
 
 
+def split(values: np.ndarray, cuts: np.ndarray) -> pd.Series:
+    """The lists that begin at ``cuts``; a column of lists even if there are none."""
+    return pd.Series(np.split(values, cuts[1:]) if len(cuts) else [], dtype=object)
+
+
 def upper(anchors: pd.Series) -> np.ndarray:
     return (anchors.to_numpy(np.int64) >> 32).astype(np.int32)
 
@@ -185,7 +189,7 @@ def compared(group: pd.DataFrame) -> pd.DataFrame:
     news = several | (rows["first"].to_numpy() > first)
     rows = rows.assign(first=first, open=several)[news].sort_values("block")
     blocks, cuts = np.unique(rows["block"], return_index=True)
-    lists = {n: np.split(rows[n].to_numpy(), cuts[1:]) if len(blocks) else [] for n in ANSWER}
+    lists = {n: split(rows[n].to_numpy(), cuts) for n in ANSWER}
     return pd.DataFrame({"block": blocks, **lists})
 
 
@@ -218,19 +222,25 @@ def report(buckets: int):
     return run
 
 
-def judge(buckets: int):
-    """For each block, the stretches of copied and of open starts (in a row without bucket), and the open starts as runs."""
+def judge(batches):
+    """For each block, the stretches of copied and of unsure starts."""
+    for batch in batches:
+        for row in batch.itertuples():
+            found = with_answers(runs(zstandard.decompress(row.text), row.stops), row.ids, row)
+            copied = row.ids[found["doc"]] > found["first"]
+            sides = [found[copied], found[~copied & found["open"]]]
+            sides = [ranges(np.sort(spelled_out(s["begin"].to_numpy(), s["end"].to_numpy()))) for s in sides]
+            yield pd.DataFrame([(row.block, list(sides[0]), list(sides[1]))], columns=["block", "copied", "unsure"])
+
+
+def report_starts(buckets: int):
+    """The unsure starts of each block, as runs."""
     def run(batches):
         for batch in batches:
             for row in batch.itertuples():
-                text = zstandard.decompress(row.text)
-                found = with_answers(runs(text, row.stops), row.ids, row)
-                copied = row.ids[found["doc"]] > found["first"]
-                sides = [found[copied], found[~copied & found["open"]]]
-                sides = [ranges(np.sort(spelled_out(s["begin"].to_numpy(), s["end"].to_numpy()))) for s in sides]
-                yield pd.DataFrame([(None, row.block, None, None, None, list(sides[0]), list(sides[1]))], columns=JUDGED)
-                starts = starts_as_runs(text, spelled_out(*sides[1]), row.stops)
-                yield dealt(row.block, first_in_block(starts, row.ids), buckets).assign(copied=None, open=None)
+                if len(row.unsure[0]):
+                    starts = starts_as_runs(zstandard.decompress(row.text), spelled_out(*row.unsure), row.stops)
+                    yield dealt(row.block, first_in_block(starts, row.ids), buckets)
     return run
 
 
@@ -270,16 +280,15 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     Texts under ``LENGTH`` bytes stay whole.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.coalesce("doc_id", F.lit(LAST)).cast("long").alias("doc_id"), "text")
-    blocks = saved(rows.mapInPandas(packed, BLOCK), "repeats")
+    blocks = saved_by(rows.mapInPandas(packed, BLOCK), "repeats", "block")
     size = blocks.agg(F.sum("size")).first()[0] or 0
     buckets = size // (LENGTH - ANCHOR) * 2 // BUCKET_RUNS + 1
     blocks = blocks.drop("size")
     runs_told = answered(blocks.mapInPandas(report(buckets), REPORT))
-    known = saved(blocks.join(runs_told, "block", "left").mapInPandas(
-        judge(buckets), f"{REPORT}, copied array<array<long>>, open array<array<long>>"), "repeats", free_shuffles=True)
-    starts_told = answered(known.where("bucket is not null").select("bucket", "block", "anchor", "run", "first"))
-    sure = known.where("bucket is null").select("block", "copied", F.col("open").alias("unsure"))
-    done = blocks.join(sure, "block").join(starts_told, "block", "left").mapInPandas(
+    judged = blocks.join(runs_told, "block", "left").mapInPandas(judge, "block long, copied array<array<long>>, unsure array<array<long>>")
+    blocks = blocks.join(saved(judged, "repeats", free_shuffles=True), "block")
+    starts_told = answered(blocks.mapInPandas(report_starts(buckets), REPORT))
+    done = blocks.join(starts_told, "block", "left").mapInPandas(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return done.withColumn("doc_id", F.nullif("doc_id", F.lit(LAST)))
 

@@ -53,6 +53,22 @@ def test_one_passage_between_many_different_texts(spark):
     assert found_rows(spark, docs, 3) == expected_rows(docs)
 
 
+def test_short_texts_alone_have_nothing_to_compare(spark):
+    docs = [(1, "short"), (2, "short"), (3, None)]
+    assert found_rows(spark, docs, 1) == expected_rows(docs)
+
+
+def test_texts_are_not_shuffled(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        done = repeated_text.remove_repeated_text(spark.createDataFrame([(1, "text " * 40)], "doc_id long, text string"))
+        assert "Bucketed: true" in done._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_very_long_texts(spark):
     pick = random.Random(1)
     text = "".join(pick.choices("abcdefgh ", k=repeated_text.SLICE + 5000))
