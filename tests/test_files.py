@@ -52,3 +52,11 @@ def test_catalogued_files_are_read_by_layout(spark):
         (3, "Total_2", "2"), (3, "producto", "x"), (3, "total", "1")]
     assert sorted(tuple(r) for r in read.malformed.collect()) == [(1, 'Taco "al; pastor";12,5'), (1, "a;b;c"), (1, "short")]
     assert files.scan_export_files(spark, folder, catalogue.limit(0)).cells.count() == 0
+    own = files.read_layout(spark, folder, ";", "utf-8", 2, [2])
+    assert [path.split("/")[-2] for path in own.inputFiles()] == ["export_id=2"]
+
+
+def test_no_file_delivered(spark, tmp_path):
+    catalogue = spark.createDataFrame([(1, ";", "utf-8", ["total"])], "export_id bigint, delimiter string, encoding string, header array<string>")
+    read = files.scan_export_files(spark, str(tmp_path), catalogue)
+    assert read.cells.count() == read.malformed.count() == 0
