@@ -51,7 +51,8 @@ def convert_raw_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     types = raw_text.vote_column_types(split, files)
     cells = raw_text.convert_cells(split, types, files)
     path = new_work_dir(spark, "converted_exports")
-    cells.write.mode("errorifexists").partitionBy("export_id").parquet(path)
+    # Each export's cells are brought together first, so that its folder holds few files; very large exports stay divided.
+    cells.hint("rebalance", "export_id").write.mode("errorifexists").partitionBy("export_id").parquet(path)
     written = spark.read.parquet(path)
     return written.select("export_id", "line_no", "column_name", "logical_type", "raw_value",
                           "number_value", "date_value")

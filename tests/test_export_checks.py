@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
+from sparkboard.jobs import raw_exports
 from sparkboard.operators import export_checks, usage
 from sparkboard.sources import raw_text
 from sparkboard.specs import Chart, Dashboard, DateRange, Kpi
@@ -65,3 +66,16 @@ def test_types_follow_use(spark):
     found = usage.types_by_usage(df, ["total", "day", "name", "flag"], board, "true", "mark")
     assert sorted(tuple(r) for r in found.collect()) == [
         ("day", "text", "date", 2), ("flag", "text", "number", 1), ("name", "number", "number", 1), ("total", "text", "number", 1)]
+
+
+def test_an_export_is_written_as_one_file(spark, tmp_path):
+    """Made-up raw files whose lines lie in several partitions."""
+    text = [(i, n, "total;apertura" if n == 1 else f"{n};0{n}/01/2025") for i in (1, 2) for n in range(1, 9)]
+    lines = spark.createDataFrame(text, "export_id bigint, line_no int, line string").repartition(5)
+    lines.write.parquet(f"{tmp_path}/export_text.parquet")
+    files = catalogue(spark).withColumns({n: F.lit(None).cast(t) for n, t in (
+        ("source_kind", "string"), ("encoding", "string"), ("period_end", "timestamp_ntz"), ("modified_at", "timestamp_ntz"), ("size_bytes", "bigint"))})
+    files.write.parquet(f"{tmp_path}/export_files.parquet")
+    read = raw_exports.convert_raw_exports(spark, str(tmp_path))
+    assert read.count() == 28
+    assert len(read.inputFiles()) == 2
