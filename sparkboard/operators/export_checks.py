@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkboard.functions.dates import normalize_datetime_text, parse_timestamp
-from sparkboard.functions.numbers import parse_number_guessed
+from sparkboard.functions.dates import DATE_START, normalize_datetime_text, parse_timestamp
+from sparkboard.functions.numbers import AMOUNT_TEXT, parse_number_guessed
 from sparkboard.functions.text import match_key, remove_whitespace
 
 DAY_FIRST, MONTH_FIRST = r"^(1[3-9]|2[0-9]|3[01])/[0-9]{1,2}/[0-9]{4}", r"^[0-9]{1,2}/(1[3-9]|2[0-9]|3[01])/[0-9]{4}"
@@ -62,14 +62,17 @@ def format_conflicts(cells: DataFrame, export_files: DataFrame) -> DataFrame:
 
     ``cells`` has export_id and cell. Only cells that show something are parsed.
     """
-    text = normalize_datetime_text("`cell`")
-    shown = cells.select("export_id", "cell", shown_decimal_mark(F.col("cell")).alias("mark"),
-                         F.when(text.rlike(DAY_FIRST), "day").when(text.rlike(MONTH_FIRST), "month").alias("order"))
+    text, cell = normalize_datetime_text("`cell`"), F.col("cell")
+    amount = (cell.contains(".") | cell.contains(",")) & cell.rlike(AMOUNT_TEXT)
+    dated = cell.rlike(DATE_START)
+    shown = cells.where(amount | dated).select(
+        "export_id", "cell", F.when(amount, shown_decimal_mark(cell)).alias("mark"),
+        F.when(dated, F.when(text.rlike(DAY_FIRST), "day").when(text.rlike(MONTH_FIRST), "month")).alias("order"))
     number = F.when(F.col("mark").isin(".", ","), parse_number_guessed("`cell`").isNotNull())
     date = F.when(F.col("order").isNotNull(), parse_timestamp("`cell`", "true").isNotNull())
     counts = {"comma_cells": (F.col("mark") == ",") & number, "point_cells": (F.col("mark") == ".") & number,
               "day_first_cells": (F.col("order") == "day") & date, "month_first_cells": (F.col("order") == "month") & date}
-    votes = shown.where("mark in ('.', ',') or order is not null").groupBy("export_id").agg(*[F.count_if(c).alias(n) for n, c in counts.items()])
+    votes = shown.groupBy("export_id").agg(*[F.count_if(c).alias(n) for n, c in counts.items()])
     found = export_files.select("export_id", "decimal_mark", "dayfirst").join(votes, "export_id", "left").fillna(0, list(counts))
     comma, point, day, month = [F.col(n) for n in counts]
     return found.select("export_id", *counts, F.when(F.col("decimal_mark") == ",", point > comma).otherwise(comma > point).alias("mark_conflict"),

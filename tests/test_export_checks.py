@@ -68,6 +68,13 @@ def test_types_follow_use(spark):
         ("day", "text", "date", 2), ("flag", "text", "number", 1), ("name", "number", "number", 1), ("total", "text", "number", 1)]
 
 
+def test_formats_are_looked_for_in_likely_cells_only(spark):
+    cells = spark.createDataFrame([(1, "a long name - with no amount, no date.")], "export_id bigint, cell string")
+    plan = export_checks.format_conflicts(cells, catalogue(spark))._jdf.queryExecution().optimizedPlan().toString()
+    # One test of the text for amounts and one for dates stand in the filter, before anything is parsed.
+    assert [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line and "regexp_extract" not in line]
+
+
 def test_an_export_is_written_as_one_file(spark, tmp_path):
     """Made-up raw files whose lines lie in several partitions."""
     text = [(i, n, "total;apertura" if n == 1 else f"{n};0{n}/01/2025") for i in (1, 2) for n in range(1, 9)]
