@@ -1,7 +1,8 @@
 """The detail tables behind saved views, written once and read page by page.
 
 Each source's rows are tagged with the views that select them, dealt into ranges
-of (view, order) and written in order. A small index says where each view's rows
+of their order, and written view by view in each range. A row travels once for each
+column that views sort by, not for each view. A small index says where each view's rows
 begin in each range, so a row's position follows from its place in the file order
 without sorting a view in one task, and a page deep in a view reads only the rows
 it shows.
@@ -57,6 +58,20 @@ def sort_column(ds: Dataset, view: SavedView) -> str:
     return column if column is not None and ds.kind(column) == "date" else TIME_COLUMN
 
 
+def placed_rows(ds: Dataset, views: list[SavedView], dayfirst: bool = True) -> DataFrame:
+    """The rows that each view selects, in ranges of their order and by view in each range, with their ``place``."""
+    plans = view_plans(ds, views, dayfirst)
+    sorts = {}
+    for v in views:
+        sorts.setdefault(sort_column(ds, v), []).append(F.when(plans[v.view_id].predicate, F.lit(v.view_id).cast("bigint")))
+    tags = [F.struct(F.lit(i).alias("sort"), ds.ts(column).alias("sort_time"), F.array_compact(F.array(*ids)).alias("view_ids"))
+            for i, (column, ids) in enumerate(sorts.items())]
+    tagged = ds.df.select(F.explode(F.array(*tags)).alias("v"), *ds.columns).where(F.size("v.view_ids") > 0).select("v.*", *ds.columns)
+    order = [F.col("sort_time").desc_nulls_last(), *[F.col(c) for c in ds.order_by]]
+    dealt = tagged.repartitionByRange("sort", *order).select(F.explode("view_ids").alias("view_id"), "sort_time", *ds.columns)
+    return dealt.sortWithinPartitions("view_id", *order).withColumn("place", F.monotonically_increasing_id())
+
+
 def write_view_tables(ds: Dataset, views: list[SavedView], folder: str, dayfirst: bool = True) -> ViewTable:
     """Writes every row that each view selects, newest first, with the source's original columns.
 
@@ -64,13 +79,8 @@ def write_view_tables(ds: Dataset, views: list[SavedView], folder: str, dayfirst
     Repeated rows stay.
     """
     spark = ds.df.sparkSession
-    plans = view_plans(ds, views, dayfirst)
-    tags = [F.when(plans[v.view_id].predicate, F.struct(F.lit(v.view_id).cast("bigint").alias("view_id"), ds.ts(sort_column(ds, v)).alias("sort_time")))
-            for v in views]
-    tagged = ds.df.select(F.explode(F.array_compact(F.array(*tags))).alias("v"), *ds.columns).select("v.*", *ds.columns)
-    order = [F.col("view_id"), F.col("sort_time").desc_nulls_last(), *[F.col(c) for c in ds.order_by]]
-    placed = tagged.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id())
-    placed.write.parquet(f"{folder}/rows")
+    placed = placed_rows(ds, views, dayfirst)
+    placed.write.option("compression", "zstd").parquet(f"{folder}/rows")
     rows = spark.read.schema(placed.schema).parquet(f"{folder}/rows")
     earlier = Window.partitionBy("view_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     index = (rows.groupBy("view_id", F.shiftright("place", RANGE_BITS).alias("range"))

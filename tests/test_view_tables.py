@@ -39,3 +39,8 @@ def test_positions_and_pages_match_single_views(spark, tmp_path):
             shown = [(r.export_id, r.row_no) for r in table.page(view, page).collect()]
             assert shown == [(r.export_id, r.row_no) for r in expected[(page - 1) * 100:page * 100]]
             assert shown == [(r.export_id, r.row_no) for r in own if r.page == page]
+
+
+def test_a_row_is_shuffled_once_for_all_its_views(spark):
+    plan = view_tables.placed_rows(made_up_products(spark, 20), VIEWS)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("explode(view_ids") < plan.index("RepartitionByExpression")
