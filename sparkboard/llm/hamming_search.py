@@ -1,14 +1,14 @@
 """Exact nearest neighbours of binary codes by multi-index hashing.
 
 A code is cut into segments, and each segment has its own table. A query looks
-up segments at growing radii: once radius r is done in all m segments, every code
-within m * (r + 1) - 1 bits has been seen, so the search stops when the k-th
-distance found is no larger.
+up segments at growing radii: once radius r is done in the first j + 1 of m
+segments, every code within m * r + j bits has been seen, so the search stops when
+the k-th distance found is no larger.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 from sparkboard.llm.tables import saved, table
 
 SEGMENTS, WIDTH = 4, 16
-BLOCK_ROWS = 1 << 16
-QUERY_ROWS = 1 << 13
+BITS = SEGMENTS * WIDTH
+BLOCK_ROWS = 1 << 19
+QUERY_ROWS = 1 << 16
 LEAST_QUERIES = 1 << 6
-PROBES = 1 << 20
-PAIRS = 1 << 22
+COPIES = 1 << 4
+SAMPLE = 1 << 12
+ASKED = 1 << 10
+PROBES = 1 << 18
+PAIRS = 1 << 18
 
 
 def sign_code(vector: Column) -> Column:
@@ -35,71 +39,114 @@ def sign_code(vector: Column) -> Column:
 
 
 def segment(codes: np.ndarray, number: int) -> np.ndarray:
-    return ((codes >> np.uint64(number * WIDTH)) & np.uint64((1 << WIDTH) - 1)).astype(np.int64)
+    return (codes >> np.uint64(number * WIDTH)).astype(np.uint16)
+
+
+def masks(radius: int) -> np.ndarray:
+    """All segments with ``radius`` bits set."""
+    return np.array([sum(1 << b for b in c) for c in combinations(range(WIDTH), radius)], np.uint16)
+
+
+def slices(sizes: np.ndarray, most: int):
+    """Stretches of neighbours whose sizes add up to about ``most``; a larger one stands alone."""
+    ends, at = np.cumsum(sizes), 0
+    while at < len(sizes):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, "right")))
+        yield slice(at, to)
+        at = to
 
 
 class SegmentTables:
-    """For each segment, the rows of a block in order of its value, and where each value begins."""
+    """For each segment, the rows of a block in order of its value, their codes, and where each value begins."""
 
     def __init__(self, codes: np.ndarray):
         self.codes = codes
-        self.rows, self.begins = [], []
+        self.rows, self.sorted, self.begins = [], [], []
         for number in range(SEGMENTS):
             values = segment(codes, number)
-            self.rows.append(np.argsort(values, kind="stable"))
+            self.rows.append(np.argsort(values, kind="stable").astype(np.int32))
+            self.sorted.append(codes[self.rows[-1]])
             self.begins.append(np.concatenate([[0], np.cumsum(np.bincount(values, minlength=1 << WIDTH))]))
 
-    def candidates(self, queries: np.ndarray, masks: np.ndarray):
-        """(query, row) pairs whose segment differs by one of ``masks``."""
-        for number in range(SEGMENTS):
-            values = (segment(queries, number)[:, None] ^ masks).ravel()
-            begin, end = self.begins[number][values], self.begins[number][values + 1]
-            many = end - begin
-            at = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many) + np.repeat(begin, many)
-            yield np.repeat(np.repeat(np.arange(len(queries)), len(masks)), many), self.rows[number][at]
+    def candidates(self, queries: np.ndarray, limits: np.ndarray, number: int, flips: np.ndarray):
+        """(query, row, difference) of the pairs within ``limits`` bits whose segment ``number`` differs by one of ``flips``."""
+        step = max(1, PROBES // len(flips))
+        for at in range(0, len(queries), step):
+            values = segment(queries[at:at + step], number)[:, None] ^ flips
+            begin = self.begins[number][values]
+            many = self.begins[number][values.astype(np.int64) + 1] - begin
+            sizes = many.sum(1)
+            for part in slices(sizes, PAIRS):
+                size, own = many[part].ravel(), slice(at + part.start, at + part.stop)
+                place = np.arange(size.sum()) + np.repeat(begin[part].ravel() - np.cumsum(size) + size, size)
+                difference = self.sorted[number][place] ^ np.repeat(queries[own], sizes[part])
+                near = np.flatnonzero(np.bitwise_count(difference) <= np.repeat(limits[own], sizes[part]))
+                query = np.searchsorted(np.cumsum(sizes[part]), near, "right") + own.start
+                yield query, self.rows[number][place[near]], difference[near]
 
     def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(query, row, distance) holding at least the k nearest rows of each query, ties at the k-th included.
-
-        Takes a byte of memory for each query and row.
-        """
-        seen = np.zeros((len(queries), len(self.codes)), bool)
-        done, active = [], np.arange(len(queries))
-        for radius in range(WIDTH + 1):
-            masks = np.array([sum(1 << b for b in c) for c in combinations(range(WIDTH), radius)], np.int64)
-            step = max(1, PROBES // len(masks))
-            for at in range(0, len(active), step):
-                part = active[at:at + step]
-                for query, row in self.candidates(queries[part], masks):
-                    seen[part[query], row] = True
-            query, row = np.nonzero(seen[active])
-            distance = np.bitwise_count(queries[active[query]] ^ self.codes[row]).astype(np.int64)
-            covered = distance <= SEGMENTS * (radius + 1) - 1
-            over = np.bincount(query[covered], minlength=len(active)) >= min(k, len(self.codes))
-            over |= radius == WIDTH
-            told = over[query] & covered
-            done.append((active[query[told]], row[told], distance[told]))
-            active = active[~over]
+        """(query, row, distance) of the k nearest rows of each query in order, ties to the smaller row."""
+        k = min(k, len(self.codes))
+        limits = np.full(len(queries), BITS, np.uint8)
+        if len(self.codes) > SAMPLE >= k:  # The k-th distance among some rows is a first limit.
+            for part in slices(np.full(len(queries), SAMPLE), PAIRS):
+                some = np.bitwise_count(queries[part, None] ^ self.codes[:SAMPLE])
+                limits[part] = np.partition(some, k - 1)[:, k - 1]
+        counts = np.zeros((len(queries), BITS + 1), np.int32)
+        found, size, active = [], 0, np.arange(len(queries))
+        for radius, number in product(range(WIDTH + 1), range(SEGMENTS)):
+            for query, row, difference in self.candidates(queries[active], limits[active], number, masks(radius)):
+                # Each pair counts where it is met first.
+                new = np.ones(len(query), bool)
+                for other in range(SEGMENTS):
+                    if other != number:
+                        new &= np.bitwise_count(segment(difference, other)) >= radius + (other < number)
+                query, row, distance = active[query[new]], row[new], np.bitwise_count(difference[new])
+                np.add.at(counts, (query, distance), 1)
+                found.append((query, row, distance))
+                size += len(query)
+                if size > PAIRS:
+                    found = [best(found, k)]
+                    size = len(found[0][0])
+            enough = np.cumsum(counts[active], 1) >= k
+            limits[active] = np.where(enough[:, -1], np.minimum(limits[active], enough.argmax(1)), limits[active])
+            active = active[~enough[:, min(BITS, SEGMENTS * radius + number)]]
             if not len(active):
                 break
-        return tuple(np.concatenate(parts) for parts in zip(*done))
+        return best(found, k)
+
+
+def best(found: list[tuple], k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k nearest rows of each query among (query, row, distance), ties to the smaller row."""
+    query, row, distance = (np.concatenate(parts) for parts in zip(*found))
+    order = np.lexsort((row, distance, query))
+    query = query[order]
+    kept = np.arange(len(query)) - np.searchsorted(query, query) < k
+    return query[kept], row[order[kept]], distance[order[kept]]
 
 
 def nearest_codes(asked: np.ndarray, codes: np.ndarray, first: np.ndarray, k: int) -> pd.DataFrame:
     """The k codes nearest to each asked one, ties to the smaller ``first``; a slice of the asked ones at a time."""
+    order = np.argsort(first)
+    codes, first = codes[order], first[order]
     tables, found = SegmentTables(codes.view(np.uint64)), []
-    step = max(1, PAIRS // len(codes))
-    for at in range(0, len(asked), step):
-        part = asked[at:at + step]
+    for at in range(0, len(asked), ASKED):
+        part = asked[at:at + ASKED]
         query, row, distance = tables.nearest(part.view(np.uint64), k)
-        order = np.lexsort((first[row], distance, query))
-        query, row, distance = query[order], row[order], distance[order]
-        begin = np.searchsorted(query, np.arange(len(part)))
-        kept = np.arange(len(query)) - begin[query] < k
-        found.append(pd.DataFrame({"asked": part[query[kept]], "code": codes[row[kept]], "distance": distance[kept], "first": first[row[kept]]}))
+        found.append(pd.DataFrame({"asked": part[query], "code": codes[row], "distance": distance.astype(np.int32), "first": first[row]}))
     return pd.concat(found)
 
 
+def blocks_and_parts(known: int, asked: int, tasks: int) -> tuple[int, int]:
+    """How many blocks of known codes and parts of asked ones meet each other.
+
+    Each part needs its own copy of the known codes. So parts are large, and more of
+    them than their size asks for are made only up to ``COPIES``, to keep all tasks busy.
+    """
+    blocks = known // BLOCK_ROWS + 1
+    return blocks, max(asked // QUERY_ROWS, min(tasks // blocks, asked // LEAST_QUERIES, COPIES - 1)) + 1
+
+
 def top_k(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """query_id, neighbor_id, distance and rank of the k nearest other ids; ties go to the smaller id.
 
@@ -116,9 +163,7 @@ def top_k(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     queries = saved(queries, "hamming")
     asked = queries.select(F.col("code").alias("asked")).distinct()
     tasks = int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    many = asked.count()
-    blocks = known.count() // BLOCK_ROWS + 1
-    parts = max(many // QUERY_ROWS, min(tasks // blocks, many // LEAST_QUERIES)) + 1
+    blocks, parts = blocks_and_parts(known.count(), asked.count(), tasks)
     tasks = min(tasks, blocks * parts)
     rows = known.select("code", "first", F.pmod(F.xxhash64("code"), F.lit(blocks)).alias("block"),
                         F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))

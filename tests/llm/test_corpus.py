@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tracemalloc
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -246,6 +247,27 @@ def test_memory_of_a_search_does_not_grow_with_the_queries(monkeypatch):
     assert peak < 60e6
 
 
+def test_nearest_among_many_ties_are_the_first_ones():
+    rng = np.random.default_rng(8)
+    near = [sum(1 << b for b in bits) for n in range(4) for bits in combinations(range(0, 64, 2), n)]
+    codes = rng.permutation(np.array(near, np.uint64)).view(np.int64)
+    first = rng.permutation(len(codes))
+    found = hamming_search.nearest_codes(codes[:20], codes, first, 50)
+    assert len(codes) > hamming_search.SAMPLE and len(found) == 20 * 50
+    for code in codes[:20]:
+        distance = np.bitwise_count((codes ^ code).view(np.uint64))
+        order = np.lexsort((first, distance))[:50]
+        own = found[found.asked == code]
+        assert list(own["first"]) == list(first[order]) and list(own.distance) == list(distance[order])
+
+
+def test_few_copies_of_the_known_codes_are_shuffled():
+    for known in (600_000, 3_000_000, 20_000_000):
+        blocks, parts = hamming_search.blocks_and_parts(known, known // 20, 200)
+        assert parts <= 16 and blocks * parts >= 16
+        assert known / blocks <= 1 << 19 and known / 20 / parts <= 1 << 16
+
+
 def test_neighbours_among_many_copies_match_brute_force(spark):
     rng = np.random.default_rng(7)
     codes = [int(c) for c in rng.integers(-1 << 63, 1 << 63 - 1, 40)]
