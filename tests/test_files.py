@@ -56,6 +56,23 @@ def test_catalogued_files_are_read_by_layout(spark):
     assert [path.split("/")[-2] for path in own.inputFiles()] == ["export_id=2"]
 
 
+def test_many_files_are_listed_by_few_tasks(spark):
+    folder, many = f"{checkpoint_root(spark)}/csv-{uuid.uuid4().hex}", 80
+    lines = spark.range(many).selectExpr("id AS export_id", "explode(array('total', string(id))) AS value")
+    lines.coalesce(1).write.partitionBy("export_id").text(folder)
+    catalogue = spark.range(many).selectExpr("id AS export_id", "';' AS delimiter", "'utf-8' AS encoding", "array('total') AS header")
+    before, tracker = spark.conf.get(files.LISTING_TASKS), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(folder, "scan")
+    try:
+        cells = files.scan_export_files(spark, folder, catalogue).cells
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(folder) for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages if stage) < many
+    assert sorted(tuple(r) for r in cells.collect()) == sorted((i, "total", str(i)) for i in range(many))
+    assert spark.conf.get(files.LISTING_TASKS) == before
+
+
 def test_no_file_delivered(spark, tmp_path):
     catalogue = spark.createDataFrame([(1, ";", "utf-8", ["total"])], "export_id bigint, delimiter string, encoding string, header array<string>")
     read = files.scan_export_files(spark, str(tmp_path), catalogue)
