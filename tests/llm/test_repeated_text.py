@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
+
+import numpy as np
 
 from sparkboard.llm import repeated_text
 
@@ -75,3 +78,35 @@ def test_very_long_texts(spark):
     edge = text[repeated_text.SLICE - 70:repeated_text.SLICE + 70]
     found = {r[0]: r[1:4] for r in found_rows(spark, [(1, text), (2, f"<{edge}>"), (3, text[:-9] + "END")], 2)}
     assert found == {1: (len(text), 0, 0), 2: (142, 140, 1), 3: (len(text) - 6, len(text) - 9, 1)}
+
+
+def test_texts_longer_than_a_block(spark):
+    pick = random.Random(4)
+    text = "".join(pick.choices("abcdefgh ", k=repeated_text.BLOCK_BYTES + 5000))
+    edge = text[40 * repeated_text.SLICE - 70:40 * repeated_text.SLICE + 70]
+    found = {r[0]: r[1:4] for r in found_rows(spark, [(1, text), (2, f"<{edge}>"), (3, text[:-9] + "END")], 2)}
+    assert found == {1: (len(text), 0, 0), 2: (142, 140, 1), 3: (len(text) - 6, len(text) - 9, 1)}
+
+
+def test_one_short_string_in_very_many_surroundings(spark):
+    pick = random.Random(6)
+    filler = ["".join(pick.choices("abcdefghijklmnop", k=40)) for _ in range(120)]
+    common = "=" * 30
+    docs = [(i, common.join(pick.choices(filler, k=40))) for i in range(30)]
+    assert found_rows(spark, docs, 3) == expected_rows(docs)
+
+
+def test_runs_need_little_memory_beside_the_text():
+    text = np.random.default_rng(3).integers(97, 123, 1 << 20, np.uint8).tobytes()
+    tracemalloc.start()
+    try:
+        repeated_text.runs(text, np.array([len(text)]))
+        assert tracemalloc.get_traced_memory()[1] < 16 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
+def test_equal_runs_lie_together_though_others_share_their_key():
+    run = np.array([1, 2, 1, 3, 2, 1] * 50)
+    order, new = repeated_text.side_by_side(np.full(len(run), 7 << 32), run)
+    assert run[order][new].tolist() == [1, 2, 3]
